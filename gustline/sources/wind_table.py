@@ -1,0 +1,107 @@
+"""A keyed wind table that deliveries are merged into, batch by batch.
+
+The merge rule (keep the usable delivery with the latest ``received_at``, ties
+to the larger u100, then v100) is a maximum over an ordering, so applying a
+batch twice changes nothing and batches commute.  That makes the table safe to
+restart: a batch that was written but not yet logged is simply merged again.
+
+Layout under the table folder:
+
+``parts/valid_date=D/version=V/``  rows of date D as of version V
+``log/``                           one row per committed batch: batch id,
+                                   commit sequence number, version and the
+                                   dates it rewrote
+
+A batch rewrites only the dates it touches, into a new version folder, and
+becomes visible once its log row is written.  Readers take, for each date,
+the version of the latest commit; the version is a partition column, so the scan
+reads only those folders (dynamic partition pruning on a broadcast join).
+Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from gustline.sources.wind import CELL_KEY, WIND_COLUMNS, delivery_order, usable_wind
+
+LOG_SCHEMA = "batch_id bigint, seq bigint, version string, dates array<date>"
+PARTS_SCHEMA = ("site_id bigint, valid_time timestamp, latitude double, longitude double, u100 double, "
+                "v100 double, received_at timestamp, valid_date date, version string")
+
+
+def _best(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy(*CELL_KEY).orderBy(*delivery_order())
+    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
+class WindTable:
+    """The keyed wind table stored at ``path`` (a folder on shared storage)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def committed(self, batch_id: int) -> bool:
+        return self.log().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def _current_versions(self) -> DataFrame:
+        per_date = self.log().select("seq", "version", F.explode("dates").alias("valid_date"))
+        w = Window.partitionBy("valid_date").orderBy(F.col("seq").desc())
+        return (per_date.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+                .select("valid_date", "version"))
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch, with ``wind_speed_ms``."""
+        try:
+            parts = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self.path}/parts")
+        except AnalysisException:
+            parts = self.spark.createDataFrame([], PARTS_SCHEMA)
+        rows = parts.join(F.broadcast(self._current_versions()), ["valid_date", "version"])
+        return rows.select(*WIND_COLUMNS,
+                           F.sqrt(F.col("u100") ** 2 + F.col("v100") ** 2).alias("wind_speed_ms"))
+
+    def merge(self, deliveries: DataFrame, batch_id: int) -> bool:
+        """Merge one batch of deliveries; returns False if the batch was already committed.
+
+        Unusable rows never reach the table.  Only the dates present in the
+        batch are read back and rewritten.
+        """
+        if self.committed(batch_id):
+            return False
+        incoming = _best(usable_wind(deliveries).select(*WIND_COLUMNS)) \
+            .withColumn("valid_date", F.to_date("valid_time"))
+        last = self.log().agg(F.max("seq")).first()[0]
+        seq = (last or 0) + 1
+        version = f"{seq:012d}-{uuid.uuid4().hex[:8]}"
+        staged = f"{self.path}/staging/{version}"
+        incoming.write.mode("errorifexists").parquet(staged)
+        incoming = self.spark.read.parquet(staged)
+        dates = incoming.select("valid_date").distinct()
+        current = self.read().withColumn("valid_date", F.to_date("valid_time")) \
+            .join(F.broadcast(dates), "valid_date", "left_semi").select(*WIND_COLUMNS, "valid_date")
+        merged = _best(current.unionByName(incoming)).withColumn("version", F.lit(version))
+        (merged.repartition("valid_date").write.mode("append")
+         .partitionBy("valid_date", "version").parquet(f"{self.path}/parts"))
+        entry = dates.agg(F.collect_list("valid_date").alias("dates")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(seq).cast("long").alias("seq"),
+            F.lit(version).alias("version"),
+            "dates")
+        entry.write.mode("append").parquet(f"{self.path}/log")
+        return True
+
+
+def received_batches(wind: DataFrame, batch_days: int = 7) -> DataFrame:
+    """Tag each delivery with the id of its ``received_at`` batch (``batch_days`` wide)."""
+    return wind.withColumn(
+        "_batch", F.floor(F.unix_seconds("received_at") / F.lit(batch_days * 86400)).cast("long"))
