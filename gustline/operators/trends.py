@@ -9,13 +9,19 @@ values are joined back.  Only sufficient statistics travel, never a key's rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The solver runs in Python workers; shipping this module by value lets
+# workers run it without the package being installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_DEGREE = 3
 _COEFS = [f"c{k}" for k in range(MAX_DEGREE + 1)]
 
