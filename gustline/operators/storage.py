@@ -11,7 +11,9 @@ is a prefix scan over such triples:
 1. rows are grouped per key into time blocks (a UTC day by default) and each
    block is folded into its triple ``(a, lo, hi)``;
 2. a block's opening level is the key's start level pushed through the
-   triples of the earlier blocks (a small per-key window over block triples);
+   triples of the earlier blocks: block triples are composed into group
+   triples (about a month each), a per-key window over the few group triples
+   gives group openings, and each group pushes its opening through its blocks;
 3. blocks are replayed from their opening levels, in parallel.
 
 The same block arrays serve any number of tank capacities (a what-if join),
@@ -36,30 +38,61 @@ _CLAMP = "least(greatest({x}, 0D), _cap)"
 def block_arrays(flows: DataFrame, keys: list[str], block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Per key and time block, the block's ``(ts, inflow_kg)`` rows sorted by time."""
     block = F.floor(F.unix_seconds("ts") / F.lit(block_hours * 3600)).cast("long")
-    return flows.groupBy(*keys, block.alias("block")).agg(
+    present = F.col("ts").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return flows.filter(present).groupBy(*keys, block.alias("block")).agg(
         F.array_sort(F.collect_list(F.struct("ts", "inflow_kg"))).alias("rows"))
 
 
-def _with_openings(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``_open``: the level at the start of each block.
+# Compose triple t, then triple m (SQL fragment): the result is again a triple.
+_COMPOSE = ("named_struct('a', {t}.a + {m}.a, "
+            "'lo', least(greatest({t}.lo + {m}.a, {m}.lo), {m}.hi), "
+            "'hi', least(greatest({t}.hi + {m}.a, {m}.lo), {m}.hi))")
+# Push level x through triple t.
+_APPLY = "least(greatest({x} + {t}.a, {t}.lo), {t}.hi)"
+GROUP_BLOCKS = 32
 
-    Needs ``_cap``, ``_demand`` and ``_start`` columns on ``blocks``.
-    """
+
+def _with_triple(blocks: DataFrame) -> DataFrame:
+    """Add ``_triple``: the block folded into one clamp function (needs ``_cap``, ``_demand``)."""
     net = _NET.format(lvl="t.a")
-    triple = F.expr(
+    return blocks.withColumn("_triple", F.expr(
         "aggregate(rows, named_struct('a', 0D, 'lo', 0D, 'hi', _cap), (t, r) -> named_struct("
         f"'a', {net}, "
         f"'lo', {_CLAMP.format(x=_NET.format(lvl='t.lo'))}, "
-        f"'hi', {_CLAMP.format(x=_NET.format(lvl='t.hi'))}))")
-    with_triple = blocks.withColumn("_triple", triple)
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    small = with_triple.select(*keys, "block", "_start",
-                               F.struct(F.col("block").alias("b"), "_triple").alias("_bt"))
-    opens = small.withColumn("_prev", F.array_sort(F.collect_list("_bt").over(earlier))).select(
-        *keys, "block",
-        F.expr("aggregate(_prev, _start, (x, p) -> least(greatest(x + p._triple.a, p._triple.lo), "
-               "p._triple.hi))").alias("_open"))
-    return with_triple.join(opens, [*keys, "block"])
+        f"'hi', {_CLAMP.format(x=_NET.format(lvl='t.hi'))}))"))
+
+
+def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLOCKS) -> DataFrame:
+    """Opening level of every block: ``keys, block, _open``.
+
+    ``triples`` holds ``keys, block, _start, _cap, _triple`` (no row arrays).
+    Block triples are composed into group triples (``group_blocks`` blocks
+    each); group openings come from a per-key window over the few group
+    triples, and block openings from pushing a group's opening through its own
+    blocks.  Per key the work is linear in the number of blocks and quadratic
+    only in the number of groups.
+    """
+    members = (triples
+               .withColumn("_group", F.floor(F.col("block") / group_blocks))
+               .groupBy(*keys, "_group")
+               .agg(F.array_sort(F.collect_list(F.struct(F.col("block"), F.col("_triple").alias("t"))))
+                    .alias("_members"),
+                    F.first("_start").alias("_start"), F.first("_cap").alias("_cap")))
+    groups = members.withColumn("_gtriple", F.expr(
+        "aggregate(_members, named_struct('a', 0D, 'lo', 0D, 'hi', _cap), "
+        f"(acc, m) -> {_COMPOSE.format(t='acc', m='m.t')})"))
+    earlier = Window.partitionBy(*keys).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn(
+        "_prev", F.array_sort(F.collect_list(F.struct("_group", "_gtriple")).over(earlier)))
+    groups = groups.withColumn("_gopen", F.expr(
+        f"aggregate(_prev, _start, (x, p) -> {_APPLY.format(x='x', t='p._gtriple')})"))
+    return groups.select(*keys, F.inline(F.expr(
+        "aggregate(_members, named_struct('x', _gopen, "
+        "'out', CAST(array() AS ARRAY<STRUCT<block: BIGINT, _open: DOUBLE>>)), "
+        f"(s, m) -> named_struct('x', {_APPLY.format(x='s.x', t='m.t')}, "
+        "'out', concat(s.out, array(named_struct('block', m.block, '_open', s.x))))).out")))
 
 
 def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_key: list[str],
@@ -74,7 +107,8 @@ def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_k
         F.broadcast(params.select(*param_key, F.col("cap_kg").alias("_cap"),
                                   F.col("demand_kg_h").alias("_demand"),
                                   F.col("start_kg").alias("_start"))), param_key)
-    opened = _with_openings(blocks, keys)
+    triples = _with_triple(blocks).select(*keys, "block", "_start", "_cap", "_triple")
+    opened = blocks.join(_openings(triples, keys).hint("shuffle_hash"), [*keys, "block"])
     net = _NET.format(lvl="s.level")
     replay = F.expr(
         f"aggregate(rows, named_struct('level', _open, 'out', CAST(array() AS {_LEDGER_TYPE})), "
@@ -90,16 +124,21 @@ def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: DataFrame
     """Total unmet demand and hours per key and tank capacity (a what-if sweep).
 
     ``capacities``: ``capacity_t`` rows; each capacity starts half full.
-    ``params``: ``param_key, demand_kg_h``.  The block arrays are built once
-    and joined to the capacities, so the hourly rows are never multiplied.
+    ``params``: ``param_key, demand_kg_h``.  The block arrays are built and
+    shuffled once; only their small per-capacity triples and openings are
+    expanded and moved, and the openings are joined back on the key the block
+    arrays are already partitioned by.
     """
     blocks = block_arrays(flows, keys, block_hours).join(
         F.broadcast(params.select(*param_key, F.col("demand_kg_h").alias("_demand"))), param_key)
-    swept = (blocks.crossJoin(F.broadcast(capacities.select("capacity_t")))
+    caps = F.broadcast(capacities.select("capacity_t"))
+    swept = (blocks.crossJoin(caps)
              .withColumn("_cap", F.col("capacity_t") * 1000.0)
              .withColumn("_start", F.col("_cap") / 2.0))
     skeys = [*keys, "capacity_t"]
-    opened = _with_openings(swept, skeys)
+    triples = _with_triple(swept).select(*skeys, "block", "_start", "_cap", "_triple")
+    opened = (blocks.join(_openings(triples, skeys).hint("shuffle_hash"), [*keys, "block"])
+              .withColumn("_cap", F.col("capacity_t") * 1000.0))
     net = _NET.format(lvl="s.level")
     fold = F.expr(
         "aggregate(rows, named_struct('level', _open, 'unmet', 0D), "

@@ -37,6 +37,7 @@ def grid_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curtailed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farm hours with ramp power, region stress, output after curtailment and loss."""
     sites = read_table(spark, data_dir, "farm_sites")
     return C.curtailed_power(ramp_hours(spark, data_dir), sites, grid_stress(spark, data_dir))
 

@@ -91,6 +91,7 @@ def breakeven_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rows expanded by every scenario with the price-dispatch columns."""
     return D.price_dispatch(hourly_facts(spark, data_dir), scenarios(spark, data_dir))
 
 
