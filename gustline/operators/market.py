@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.generation import with_ramp_power
+from gustline.functions.physics import ramp_power
 
 HOURLY_COLUMNS = ["site_id", "ts", "zone_id", "wind_speed_ms", "price_eur_mwh", "power_mw"]
 
@@ -15,10 +15,10 @@ def hourly_table(speeds: DataFrame, sites: DataFrame, prices: DataFrame) -> Data
 
     Inner joins: sites without a farm record and hours without a price drop.
     """
-    s = with_ramp_power(speeds, sites.select("site_id", "capacity_mw"))
-    zones = sites.select("site_id", "zone_id")
+    s = (speeds.join(sites.select("site_id", "zone_id", "capacity_mw"), "site_id")
+         .withColumn("power_mw", ramp_power("wind_speed_ms", "capacity_mw")))
     p = prices.select("zone_id", "ts", "price_eur_mwh")
-    return s.join(zones, "site_id").join(p, ["zone_id", "ts"]).select(*HOURLY_COLUMNS)
+    return s.join(p, ["zone_id", "ts"]).select(*HOURLY_COLUMNS)
 
 
 def baseline_revenue(hourly: DataFrame) -> DataFrame:

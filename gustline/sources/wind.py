@@ -5,9 +5,10 @@ delivered twice, revised later, or carry null/NaN components.  The clean table
 holds one row per (site_id, valid_time, latitude, longitude): the usable row
 with the latest ``received_at``, ties to the larger u100, then the larger v100.
 
-Duplicates and revisions are rare, so a map-side partial aggregate would not
-shrink the shuffle; one hash exchange on the key followed by a sorted window
-keeps the plan to a single shuffle.
+The de-duplication is a ``row_number() == 1`` window on the cell key.  Spark
+plans it with a partial top-1 per map partition before the exchange, so even a
+key delivered millions of times (a hot group of copies) reaches the shuffle as
+one row per map partition and never loads a single task.
 """
 
 from __future__ import annotations
@@ -36,15 +37,8 @@ def delivery_order() -> list:
     return [F.col("received_at").desc(), F.col("u100").desc(), F.col("v100").desc()]
 
 
-def latest_deliveries(usable: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
-    """One row per cell key: the preferred usable delivery, plus its speed.
-
-    ``cluster_by`` hash-partitions the rows first on a prefix of the key, so a
-    following aggregate on that prefix reuses the same partitioning instead of
-    shuffling again.
-    """
-    if cluster_by:
-        usable = usable.repartition(*cluster_by)
+def latest_deliveries(usable: DataFrame) -> DataFrame:
+    """One row per cell key: the preferred usable delivery, plus its speed."""
     w = Window.partitionBy(*CELL_KEY).orderBy(*delivery_order())
     return (usable.withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1)
@@ -79,8 +73,10 @@ def spatial_mean_speed(wind: DataFrame) -> DataFrame:
     """Hourly speed per site as the mean of its cells' speeds.
 
     Magnitude first, mean second.  Returns ``site_id, ts, wind_speed_ms, n_cells``.
+    The mean is a hash aggregate with a map-side partial step, so an hour with
+    very many cells is combined before it is shuffled.
     """
-    latest = latest_deliveries(usable_wind(wind), cluster_by=["site_id", "valid_time"])
+    latest = latest_deliveries(usable_wind(wind))
     return (latest.groupBy("site_id", F.col("valid_time").alias("ts"))
             .agg(F.avg("wind_speed_ms").alias("wind_speed_ms"),
                  F.count(F.lit(1)).alias("n_cells")))
