@@ -195,6 +195,24 @@ def appraisal(uplift: DataFrame, scen: DataFrame) -> DataFrame:
             .join(V.internal_rate_of_return(flows), KEYS))
 
 
+def fleet_scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet totals per scenario: revenue, hydrogen, uplift and how many farms pay back.
+
+    The portfolio view of the economics job: one row per scenario with the
+    number of farms, their summed baseline and hybrid revenue, hydrogen and
+    uplift, and the number of farms whose electrolyzer NPV is positive.
+    """
+    scen = scenarios(spark, data_dir)
+    per_site = appraisal(D.hybrid_uplift(D.price_dispatch(hourly_facts(spark, data_dir), scen)), scen)
+    return per_site.groupBy("scenario_id").agg(
+        F.count(F.lit(1)).alias("n_sites"),
+        F.sum("baseline_revenue_eur").alias("baseline_revenue_eur"),
+        F.sum("hybrid_revenue_eur").alias("hybrid_revenue_eur"),
+        F.sum("h2_kg").alias("h2_kg"),
+        F.sum("uplift_eur").alias("uplift_eur"),
+        F.count_if(F.col("npv_eur") > 0).alias("n_profitable"))
+
+
 def economics_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole economics job for every farm and scenario.
 
@@ -355,3 +373,20 @@ SELECT s.site_id, s.scenario_id, last_day(s.month_start) AS month_end,
        coalesce(m.g, 0.0) / 1e6 AS grid_meur, coalesce(m.h, 0.0) / 1e6 AS h2_meur,
        coalesce(m.b, 0.0) / 1e6 AS baseline_meur
 FROM spine s LEFT JOIN m USING (site_id, scenario_id, month_start)"""
+
+FLEET_SCENARIO_SUMMARY_SQL = f"""WITH {DISPATCH_SQL}, npv AS (
+  SELECT site_id, scenario_id, sum(cash_flow_eur / pow(1 + wacc, year)) AS npv_eur
+  FROM flows GROUP BY site_id, scenario_id)
+SELECT u.scenario_id, count(*) AS n_sites, sum(u.baseline_revenue_eur) AS baseline_revenue_eur,
+       sum(u.hybrid_revenue_eur) AS hybrid_revenue_eur, sum(u.h2_kg) AS h2_kg, sum(u.uplift_eur) AS uplift_eur,
+       count(*) FILTER (WHERE n.npv_eur > 0) AS n_profitable
+FROM uplift u JOIN npv n USING (site_id, scenario_id) GROUP BY u.scenario_id"""
+
+NOTABLE_MONTHS_SQL = MONTHLY_REVENUE_SQL.replace(
+    "SELECT s.site_id, s.scenario_id, last_day(s.month_start) AS month_end,",
+    "SELECT s.site_id, s.scenario_id, last_day(s.month_start) AS month_end, s.month_start,", 1)
+NOTABLE_MONTHS_SQL = f"""WITH r AS ({NOTABLE_MONTHS_SQL})
+SELECT site_id, scenario_id, month_end, grid_meur + h2_meur AS hybrid_meur,
+       grid_meur + h2_meur - baseline_meur AS uplift_meur,
+       grid_meur + h2_meur - baseline_meur > 0.1 AS uplift_flag, h2_meur > 0.1 AS h2_flag
+FROM r"""

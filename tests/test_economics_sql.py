@@ -26,6 +26,8 @@ CASES = [
     (E.net_present_value, E.NET_PRESENT_VALUE_SQL),
     (E.top_sites_by_npv, E.TOP_SITES_BY_NPV_SQL),
     (E.monthly_revenue, E.MONTHLY_REVENUE_SQL),
+    (E.notable_months, E.NOTABLE_MONTHS_SQL),
+    (E.fleet_scenario_summary, E.FLEET_SCENARIO_SUMMARY_SQL),
 ]
 
 
