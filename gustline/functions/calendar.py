@@ -22,11 +22,6 @@ def month_label(ts: Column | str) -> Column:
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "MMM")
 
 
-def utc_date(ts: Column | str) -> Column:
-    """Calendar date of an instant in UTC (the session zone is pinned to UTC)."""
-    return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
-
-
 def local_wall_time(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """Wall-clock time of an instant in ``zone``, as a timestamp without zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

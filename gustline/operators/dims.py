@@ -19,9 +19,3 @@ def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Broadcast ``dim`` if it has at most ``max_rows`` rows, else return it as is."""
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
-
-
-def site_dims(sites: DataFrame) -> DataFrame:
-    """Farm attributes the jobs need, one row per site."""
-    return sites.select("site_id", "zone_id", "region_id", "curve_id",
-                        "capacity_mw", "n_turbines")
