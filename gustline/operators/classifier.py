@@ -54,6 +54,7 @@ def stratified_split(labels: DataFrame, keys: list[str], label: str = "label",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
         F.ceil(F.sum("_c").over(whole) * F.lit(test_fraction)).alias("_k"))
     inner = Window.partitionBy("_stratum", "_bucket").orderBy("_h", *keys)
+    # offsets has at most (strata x buckets) rows whatever the data size.
     ranked = x.join(F.broadcast(offsets), ["_stratum", "_bucket"]) \
         .withColumn("_rank", F.col("_offset") + F.row_number().over(inner))
     return ranked.withColumn("is_test", F.col("_rank") <= F.col("_k")).drop(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.operators.dims import checked_broadcast
+
 KEYS = ("site_id", "scenario_id")
 
 
@@ -31,7 +33,7 @@ def electrolyzer_costs(scenarios: DataFrame) -> DataFrame:
 def _with_costs(uplift: DataFrame, scenarios: DataFrame) -> DataFrame:
     costs = electrolyzer_costs(scenarios).join(
         scenarios.select("scenario_id", "wacc", "lifetime_years", "h2_price_eur_kg"), "scenario_id")
-    return uplift.join(F.broadcast(costs), "scenario_id")
+    return uplift.join(checked_broadcast(costs), "scenario_id")
 
 
 def simple_payback(uplift: DataFrame, scenarios: DataFrame) -> DataFrame:

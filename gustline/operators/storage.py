@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.operators.dims import checked_broadcast
+
 BLOCK_HOURS = 24
 
 _LEDGER_TYPE = ("ARRAY<STRUCT<ts: TIMESTAMP, inflow_kg: DOUBLE, storage_level_kg: DOUBLE, "
@@ -104,7 +106,7 @@ def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_k
     Returns ``keys, ts, inflow_kg, storage_level_kg, unmet_demand_kg, overflow_kg``.
     """
     blocks = block_arrays(flows, keys, block_hours).join(
-        F.broadcast(params.select(*param_key, F.col("cap_kg").alias("_cap"),
+        checked_broadcast(params.select(*param_key, F.col("cap_kg").alias("_cap"),
                                   F.col("demand_kg_h").alias("_demand"),
                                   F.col("start_kg").alias("_start"))), param_key)
     triples = _with_triple(blocks).select(*keys, "block", "_start", "_cap", "_triple")
@@ -118,21 +120,22 @@ def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_k
     return opened.select(*keys, F.inline(replay.getField("out")))
 
 
-def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: DataFrame,
+def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[float],
                       keys: list[str], param_key: list[str],
                       block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Total unmet demand and hours per key and tank capacity (a what-if sweep).
 
-    ``capacities``: ``capacity_t`` rows; each capacity starts half full.
+    ``capacities``: tank sizes in tonnes; each starts half full.  Every block
+    is expanded once per size by a generator column (no join).
     ``params``: ``param_key, demand_kg_h``.  The block arrays are built and
     shuffled once; only their small per-capacity triples and openings are
     expanded and moved, and the openings are joined back on the key the block
     arrays are already partitioned by.
     """
     blocks = block_arrays(flows, keys, block_hours).join(
-        F.broadcast(params.select(*param_key, F.col("demand_kg_h").alias("_demand"))), param_key)
-    caps = F.broadcast(capacities.select("capacity_t"))
-    swept = (blocks.crossJoin(caps)
+        checked_broadcast(params.select(*param_key, F.col("demand_kg_h").alias("_demand"))), param_key)
+    sizes = F.array(*[F.lit(float(c)) for c in capacities])
+    swept = (blocks.withColumn("capacity_t", F.explode(sizes))
              .withColumn("_cap", F.col("capacity_t") * 1000.0)
              .withColumn("_start", F.col("_cap") / 2.0))
     skeys = [*keys, "capacity_t"]
@@ -153,7 +156,7 @@ def reliability(ledger: DataFrame, keys: list[str], demand: DataFrame, param_key
     """Share of demand met per key: over the observed hours and over ``period_hours``."""
     agg = ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("hours"),
                                     F.sum("unmet_demand_kg").alias("shortfall_kg"))
-    x = agg.join(F.broadcast(demand.select(*param_key, "demand_kg_h")), param_key)
+    x = agg.join(checked_broadcast(demand.select(*param_key, "demand_kg_h")), param_key)
     total = F.col("demand_kg_h") * F.col("hours")
     ref = F.col("demand_kg_h") * float(period_hours)
     return x.select(

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from gustline.operators.dims import checked_broadcast
 from gustline.sources.wind import CELL_KEY, WIND_COLUMNS, delivery_order, usable_wind
 
 LOG_SCHEMA = "batch_id bigint, seq bigint, version string, dates array<date>"
@@ -67,7 +68,7 @@ class WindTable:
             parts = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self.path}/parts")
         except AnalysisException:
             parts = self.spark.createDataFrame([], PARTS_SCHEMA)
-        rows = parts.join(F.broadcast(self._current_versions()), ["valid_date", "version"])
+        rows = parts.join(checked_broadcast(self._current_versions()), ["valid_date", "version"])
         return rows.select(*WIND_COLUMNS,
                            F.sqrt(F.col("u100") ** 2 + F.col("v100") ** 2).alias("wind_speed_ms"))
 
@@ -89,7 +90,7 @@ class WindTable:
         incoming = self.spark.read.parquet(staged)
         dates = incoming.select("valid_date").distinct()
         current = self.read().withColumn("valid_date", F.to_date("valid_time")) \
-            .join(F.broadcast(dates), "valid_date", "left_semi").select(*WIND_COLUMNS, "valid_date")
+            .join(checked_broadcast(dates), "valid_date", "left_semi").select(*WIND_COLUMNS, "valid_date")
         merged = _best(current.unionByName(incoming)).withColumn("version", F.lit(version))
         (merged.repartition("valid_date").write.mode("append")
          .partitionBy("valid_date", "version").parquet(f"{self.path}/parts"))

@@ -52,7 +52,7 @@ def test_reliability_never_falls_with_capacity(spark):
     rnd = random.Random(3)
     inflows = [rnd.choice([0.0, 400.0, 1500.0]) for _ in range(300)]
     demand = spark.createDataFrame([(1, 700.0, 0.95)], "scenario_id long, demand_kg_h double, target_reliability double")
-    t = ST.sizing_table(_flows(spark, inflows), demand, ST.capacity_grid(spark)).orderBy("capacity_t").collect()
+    t = ST.sizing_table(_flows(spark, inflows), demand, ST.capacity_grid()).orderBy("capacity_t").collect()
     rel = [r.reliability_pct for r in t]
     assert len(rel) == 16 and all(a <= b + 1e-9 for a, b in zip(rel, rel[1:]))
 
