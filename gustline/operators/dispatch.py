@@ -59,6 +59,29 @@ def _drop_params(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
+def price_take(power: Column, price: Column) -> Column:
+    """Electrolyzer MW under price dispatch (needs the scenario columns of ``expand_scenarios``).
+
+    Nothing if the price is at or above the gross breakeven or the power is
+    below the minimum load; otherwise ``min(power, size)``.
+    """
+    sell_all = (price >= F.col("_gross_be")) | (power < F.col("_min_load"))
+    return F.when(sell_all, F.lit(0.0)).otherwise(F.least(power, F.col("_size")))
+
+
+def congestion_take(lost: Column, actual: Column, price: Column) -> tuple[Column, Column]:
+    """``(recovered_mw, from_grid_mw)`` under congestion-first dispatch, before the run check.
+
+    Curtailed power goes to the electrolyzer first, up to its size; below the
+    gross breakeven it also draws ``min(max(actual, 0), size - recovered)``.
+    """
+    recovered = F.least(lost, F.col("_size"))
+    from_grid = F.when(price < F.col("_gross_be"),
+                       F.least(F.greatest(actual, F.lit(0.0)),
+                               F.col("_size") - recovered)).otherwise(F.lit(0.0))
+    return recovered, from_grid
+
+
 def price_dispatch(hourly: DataFrame, scenarios: DataFrame,
                    power: str = "power_mw", price: str = "price_eur_mwh") -> DataFrame:
     """Price-gated dispatch against the gross breakeven.
@@ -70,9 +93,7 @@ def price_dispatch(hourly: DataFrame, scenarios: DataFrame,
     """
     x = expand_scenarios(hourly, scenarios)
     p, pr = F.col(power), F.col(price)
-    sell_all = (pr >= F.col("_gross_be")) | (p < F.col("_min_load"))
-    el = F.when(sell_all, F.lit(0.0)).otherwise(F.least(p, F.col("_size")))
-    x = x.withColumn("electrolyzer_mw", el)
+    x = x.withColumn("electrolyzer_mw", price_take(p, pr))
     x = x.withColumn("h2_kg", F.col("electrolyzer_mw") * 1000.0 / F.col("_kwh_per_kg"))
     x = x.withColumns({
         "grid_revenue_eur": (p - F.col("electrolyzer_mw")) * pr,
@@ -123,10 +144,7 @@ def congestion_first_dispatch(curtailed: DataFrame, scenarios: DataFrame,
     """
     x = expand_scenarios(curtailed, scenarios)
     pr = F.col(price)
-    recovered = F.least(F.col("lost_mw"), F.col("_size"))
-    from_grid = F.when(pr < F.col("_gross_be"),
-                       F.least(F.greatest(F.col("actual_mw"), F.lit(0.0)),
-                               F.col("_size") - recovered)).otherwise(F.lit(0.0))
+    recovered, from_grid = congestion_take(F.col("lost_mw"), F.col("actual_mw"), pr)
     x = x.withColumns({"_rec": recovered, "_from_grid": from_grid})
     run = (F.col("_rec") + F.col("_from_grid")) >= F.col("_min_load")
     x = x.withColumns({
@@ -167,3 +185,46 @@ def strategy_totals(dispatched: DataFrame) -> DataFrame:
                  F.sum("sell_only_eur").alias("sell_only_eur"),
                  F.sum("net_eur").alias("hybrid_eur"))
             .withColumn("delta_eur", F.col("hybrid_eur") - F.col("sell_only_eur")))
+
+
+def curtailment_recovery(curtailed: DataFrame, scenarios: DataFrame, keys: list[str],
+                         price: str = "price_eur_mwh") -> DataFrame:
+    """Curtailed energy the electrolyzer recovers, per key and scenario.
+
+    ``curtailed`` holds hourly ``power_mw`` (potential), ``actual_mw``
+    (deliverable after curtailment), ``lost_mw`` and the price.  Each hour is
+    expanded by the scenarios once and both rules are evaluated side by side:
+    congestion-first dispatch (curtailed power first, then arbitrage) and
+    price-only dispatch of the deliverable output, which can never use
+    curtailed power.  The expanded rows are only aggregated (map-side partial
+    sums), never shuffled whole.
+
+    Returns ``keys, scenario_id, hours, potential_mwh, lost_mwh, recovered_mwh,
+    recovered_pct, recovered_h2_kg, congestion_first_uplift_eur,
+    price_only_uplift_eur, recovery_gain_eur``.
+    """
+    x = expand_scenarios(curtailed, scenarios)
+    pr, actual = F.col(price), F.col("actual_mw")
+    recovered, from_grid = congestion_take(F.col("lost_mw"), actual, pr)
+    run = (recovered + from_grid) >= F.col("_min_load")
+    rec = F.when(run, recovered).otherwise(F.lit(0.0))
+    el_cf = F.when(run, recovered + from_grid).otherwise(F.lit(0.0))
+    sold_cf = F.when(run, actual - from_grid).otherwise(actual)
+    h2_eur_per_mwh = F.lit(1000.0) / F.col("_kwh_per_kg") * F.col("_h2_price")
+    uplift_cf = sold_cf * pr + el_cf * h2_eur_per_mwh - actual * pr
+    el_po = price_take(actual, pr)
+    uplift_po = (actual - el_po) * pr + el_po * h2_eur_per_mwh - actual * pr
+    agg = x.groupBy(*keys, "scenario_id").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("power_mw").alias("potential_mwh"),
+        F.sum("lost_mw").alias("lost_mwh"),
+        F.sum(rec).alias("recovered_mwh"),
+        F.sum(rec * 1000.0 / F.col("_kwh_per_kg")).alias("recovered_h2_kg"),
+        F.sum(uplift_cf).alias("congestion_first_uplift_eur"),
+        F.sum(uplift_po).alias("price_only_uplift_eur"))
+    return agg.select(
+        *keys, "scenario_id", "hours", "potential_mwh", "lost_mwh", "recovered_mwh",
+        F.when(F.col("lost_mwh") != 0, 100.0 * F.col("recovered_mwh") / F.col("lost_mwh"))
+        .alias("recovered_pct"),
+        "recovered_h2_kg", "congestion_first_uplift_eur", "price_only_uplift_eur",
+        (F.col("congestion_first_uplift_eur") - F.col("price_only_uplift_eur")).alias("recovery_gain_eur"))

@@ -54,17 +54,37 @@ def monthly_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.curtailment_totals(x, ["site_id", "month"])
 
 
-def congestion_first_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curtailed power to the electrolyzer first, price arbitrage second, per scenario."""
+def priced_curtailed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curtailed farm hours with the day-ahead price of the farm's zone."""
     sites = read_table(spark, data_dir, "farm_sites").select("site_id", "zone_id")
     prices = zone_prices(spark, data_dir).select("zone_id", "ts", "price_eur_mwh")
-    rows = curtailed_rows(spark, data_dir).drop("zone_id").join(sites, "site_id") \
+    return curtailed_rows(spark, data_dir).drop("zone_id").join(sites, "site_id") \
         .join(prices, ["zone_id", "ts"])
+
+
+def congestion_first_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curtailed power to the electrolyzer first, price arbitrage second, per scenario."""
+    rows = priced_curtailed_rows(spark, data_dir)
     return D.congestion_first_dispatch(rows, scenarios(spark, data_dir)).select(
         "site_id", "ts", "scenario_id", "recovered_mw", "electrolyzer_mw", "h2_kg",
         "grid_revenue_eur", "baseline_eur", "uplift_eur")
 
 
+def curtailment_recovery_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curtailed energy recovered per farm, scenario and UTC month.
+
+    Answers how much of the grid-ordered curtailment an electrolyzer turns
+    into hydrogen when it takes curtailed power first, and what that is worth
+    against price-only dispatch of the deliverable output (which never sees
+    curtailed power).  ``month`` is the first day of the UTC month, so the
+    same month of different years stays apart.
+    """
+    rows = priced_curtailed_rows(spark, data_dir).withColumn("month", F.trunc("ts", "month"))
+    out = D.curtailment_recovery(rows, scenarios(spark, data_dir), ["site_id", "month"])
+    return out.select("site_id", "scenario_id", "month",
+                      *[c for c in out.columns if c not in ("site_id", "scenario_id", "month")])
+
+
 def congestion_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole congestion job.
 
@@ -167,3 +187,38 @@ SELECT site_id, ts, scenario_id,
          + CASE WHEN run THEN rec + fg ELSE 0.0 END * 1000.0 / kwh_per_kg * h2_price_eur_kg
          - actual_mw * price_eur_mwh AS uplift_eur
 FROM d"""
+
+CURTAILMENT_RECOVERY_MONTHLY_SQL = f"""WITH {CURTAILED_SQL}, {PRICES_SQL},
+c AS (
+  SELECT k.site_id, s.scenario_id, CAST(date_trunc('month', k.ts) AS DATE) AS month,
+         k.power_mw, k.actual_mw, k.power_mw - k.actual_mw AS lost, p.price_eur_mwh AS pr,
+         s.kwh_per_kg, s.h2_price_eur_kg, s.electrolyzer_mw AS size,
+         s.electrolyzer_mw * s.min_load_frac AS min_load,
+         (1000.0 / s.kwh_per_kg) * s.h2_price_eur_kg AS gross_be
+  FROM curtailed k JOIN prices p ON p.zone_id = k.zone_id AND p.ts = k.ts CROSS JOIN h2_scenarios s
+),
+d AS (
+  SELECT *, least(lost, size) AS rec0,
+         CASE WHEN pr < gross_be THEN least(greatest(actual_mw, 0.0), size - least(lost, size))
+              ELSE 0.0 END AS fg,
+         CASE WHEN pr >= gross_be OR actual_mw < min_load THEN 0.0
+              ELSE least(actual_mw, size) END AS el_price_only
+  FROM c
+),
+e AS (
+  SELECT *, rec0 + fg >= min_load AS run,
+         CASE WHEN rec0 + fg >= min_load THEN rec0 ELSE 0.0 END AS rec,
+         CASE WHEN rec0 + fg >= min_load
+              THEN (actual_mw - fg) * pr + (rec0 + fg) * 1000.0 / kwh_per_kg * h2_price_eur_kg - actual_mw * pr
+              ELSE 0.0 END AS up_cf,
+         (actual_mw - el_price_only) * pr + el_price_only * 1000.0 / kwh_per_kg * h2_price_eur_kg
+           - actual_mw * pr AS up_po
+  FROM d
+)
+SELECT site_id, scenario_id, month, count(*) AS hours, sum(power_mw) AS potential_mwh,
+       sum(lost) AS lost_mwh, sum(rec) AS recovered_mwh,
+       CASE WHEN sum(lost) <> 0 THEN 100.0 * sum(rec) / sum(lost) END AS recovered_pct,
+       sum(rec * 1000.0 / kwh_per_kg) AS recovered_h2_kg,
+       sum(up_cf) AS congestion_first_uplift_eur, sum(up_po) AS price_only_uplift_eur,
+       sum(up_cf) - sum(up_po) AS recovery_gain_eur
+FROM e GROUP BY site_id, scenario_id, month"""

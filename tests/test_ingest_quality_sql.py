@@ -19,6 +19,7 @@ CASES = [
     (C.monthly_curtailment, C.MONTHLY_CURTAILMENT_SQL),
     (C.congestion_study, C.CONGESTION_STUDY_SQL),
     (C.congestion_first_dispatch, C.CONGESTION_FIRST_DISPATCH_SQL),
+    (C.curtailment_recovery_monthly, C.CURTAILMENT_RECOVERY_MONTHLY_SQL),
     (Q.coverage_profile, Q.COVERAGE_PROFILE_SQL),
     (Q.late_delivery_report, Q.LATE_DELIVERY_REPORT_SQL),
     (Q.wind_speed_distribution, Q.WIND_SPEED_DISTRIBUTION_SQL),

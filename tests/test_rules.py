@@ -162,3 +162,24 @@ def test_irr_without_root_and_zero_wacc(spark):
     zero = scen(spark, mw=0.0)
     up0 = spark.createDataFrame([(1, 1, 0.0)], "site_id long, scenario_id long, uplift_eur double")
     assert V.internal_rate_of_return(V.cash_flows(up0, zero)).first().irr is None
+
+
+def test_curtailment_recovery_worked_example(spark):
+    # (potential, deliverable, price): a congested cheap hour, an expensive hour without
+    # curtailment, curtailment below the minimum load, and a negative output at a negative price.
+    rows = [(100.0, 60.0, 50.0), (30.0, 30.0, 200.0), (10.0, 7.0, 120.0), (50.0, -5.0, -10.0)]
+    t0 = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(1, t0 + dt.timedelta(hours=i), p, a, p - a, pr) for i, (p, a, pr) in enumerate(rows)],
+        "site_id long, ts timestamp, power_mw double, actual_mw double, lost_mw double, price_eur_mwh double")
+    r = D.curtailment_recovery(df, scen(spark), ["site_id"]).collect()[0]
+    h2_value = 1000.0 / 52.2 * 5.0
+    assert r.hours == 4 and close(r.potential_mwh, 190.0) and close(r.lost_mwh, 98.0)
+    # 40 MWh of hour 1 and 50 MWh (the electrolyzer size) of hour 4; hour 3 stays below 5 MW.
+    assert close(r.recovered_mwh, 90.0) and close(r.recovered_pct, 100.0 * 90.0 / 98.0)
+    assert close(r.recovered_h2_kg, 90.0 * 1000.0 / 52.2)
+    # Hour 1: 40 curtailed + 10 drawn from the 60 deliverable; hour 4: 50 curtailed.
+    assert close(r.congestion_first_uplift_eur, (50 * 50.0 + 50 * h2_value - 60 * 50.0) + 50 * h2_value)
+    # Price-only runs only in hour 1 (50 of the 60 deliverable); hour 4 is below minimum load.
+    assert close(r.price_only_uplift_eur, 10 * 50.0 + 50 * h2_value - 60 * 50.0)
+    assert close(r.recovery_gain_eur, r.congestion_first_uplift_eur - r.price_only_uplift_eur)
