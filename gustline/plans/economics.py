@@ -14,6 +14,8 @@ from gustline.functions.calendar import month_label
 from gustline.operators import dispatch as D
 from gustline.operators import finance as V
 from gustline.operators import market as M
+from gustline.operators import scenarios as SV
+from gustline.operators.dims import checked_broadcast
 from gustline.plans.common import (CLEAN_WIND_SQL, CURVE_SQL, HOURLY_SQL, curve_hours, ramp_sql, first_cell_speeds, hourly_facts, mean_speeds,
                                    ramp_hours, scenarios)
 from gustline.session import new_run_dir
@@ -236,6 +238,41 @@ def economics_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/summary")
 
 
+
+def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uplift and NPV per farm as each scenario parameter is varied one at a time.
+
+    For every farm and base scenario: the base case and one row per varied
+    parameter (hydrogen price, electrolyzer size, CAPEX per kW) and factor,
+    with the uplift over selling everything, the NPV, and both as changes
+    against the base case -- the sensitivity table behind an investment
+    decision.  Variants that change the dispatch are dispatched like
+    scenarios (the hourly table is expanded by a checked broadcast of the
+    variant table and only aggregated); CAPEX variants reuse the base case's
+    uplift, since CAPEX does not change the dispatch.
+    """
+    variants = SV.scenario_variants(scenarios(spark, data_dir))
+    dispatched = variants.filter(~F.col("parameter").isin(*SV.APPRAISAL_ONLY))
+    uplift = D.hybrid_uplift(D.price_dispatch(hourly_facts(spark, data_dir), dispatched))
+    source = F.when(F.col("parameter").isin(*SV.APPRAISAL_ONLY),
+                    F.col("base_scenario_id") * SV.ID_STRIDE).otherwise(F.col("scenario_id"))
+    vmap = checked_broadcast(variants.select(F.col("scenario_id").alias("_variant"),
+                                             source.alias("_source")))
+    uplift = (uplift.withColumnRenamed("scenario_id", "_source").join(vmap, "_source")
+              .drop("_source").withColumnRenamed("_variant", "scenario_id"))
+    npv = V.net_present_value(V.cash_flows(uplift, variants))
+    labels = checked_broadcast(variants.select("scenario_id", "base_scenario_id", "parameter",
+                                               "factor", "value"))
+    rows = uplift.select(*KEYS, "uplift_eur").join(npv.select(*KEYS, "npv_eur"), KEYS).join(labels, "scenario_id")
+    base = rows.filter(F.col("parameter") == "base").select(
+        "site_id", "base_scenario_id", F.col("uplift_eur").alias("_base_uplift"),
+        F.col("npv_eur").alias("_base_npv"))
+    return rows.join(base, ["site_id", "base_scenario_id"]).select(
+        "site_id", F.col("base_scenario_id").alias("scenario_id"), "parameter", "factor", "value",
+        "uplift_eur", "npv_eur",
+        (F.col("uplift_eur") - F.col("_base_uplift")).alias("uplift_change_eur"),
+        (F.col("npv_eur") - F.col("_base_npv")).alias("npv_change_eur"))
+
 # ---- SQL statements of the same results (DuckDB dialect), used to check the jobs ----
 
 
@@ -390,3 +427,36 @@ SELECT site_id, scenario_id, month_end, grid_meur + h2_meur AS hybrid_meur,
        grid_meur + h2_meur - baseline_meur AS uplift_meur,
        grid_meur + h2_meur - baseline_meur > 0.1 AS uplift_flag, h2_meur > 0.1 AS h2_flag
 FROM r"""
+
+# The variants are listed by hand here, independently of the Spark code that builds them.
+_VARIANT_SPECS = ", ".join(
+    ["('base', 1.0, 0)"]
+    + [f"('{p}', {f}, {10 * (i + 1) + j + 1})"
+       for i, p in enumerate(("h2_price_eur_kg", "electrolyzer_mw", "capex_eur_kw"))
+       for j, f in enumerate((0.8, 0.9, 1.1, 1.2))])
+
+SCENARIO_SENSITIVITY_SQL = f"""WITH sensitivity_variants AS (
+  SELECT s.* REPLACE (
+           CASE WHEN v.parameter = 'h2_price_eur_kg' THEN s.h2_price_eur_kg * v.factor
+                ELSE s.h2_price_eur_kg END AS h2_price_eur_kg,
+           CASE WHEN v.parameter = 'electrolyzer_mw' THEN s.electrolyzer_mw * v.factor
+                ELSE s.electrolyzer_mw END AS electrolyzer_mw,
+           CASE WHEN v.parameter = 'capex_eur_kw' THEN s.capex_eur_kw * v.factor
+                ELSE s.capex_eur_kw END AS capex_eur_kw,
+           s.scenario_id * 100 + v.code AS scenario_id),
+         s.scenario_id AS base_scenario_id, v.parameter, v.factor,
+         CASE v.parameter WHEN 'h2_price_eur_kg' THEN s.h2_price_eur_kg * v.factor
+                          WHEN 'electrolyzer_mw' THEN s.electrolyzer_mw * v.factor
+                          WHEN 'capex_eur_kw' THEN s.capex_eur_kw * v.factor END AS value
+  FROM h2_scenarios s CROSS JOIN (VALUES {_VARIANT_SPECS}) v(parameter, factor, code)
+), {DISPATCH_SQL.replace("h2_scenarios", "sensitivity_variants")},
+npv AS (
+  SELECT site_id, scenario_id, sum(cash_flow_eur / pow(1 + wacc, year)) AS npv_eur FROM flows GROUP BY ALL
+),
+r AS (
+  SELECT u.site_id, v.base_scenario_id, v.parameter, v.factor, v.value, u.uplift_eur, n.npv_eur
+  FROM uplift u JOIN npv n USING (site_id, scenario_id) JOIN sensitivity_variants v USING (scenario_id)
+)
+SELECT r.site_id, r.base_scenario_id AS scenario_id, r.parameter, r.factor, r.value, r.uplift_eur, r.npv_eur,
+       r.uplift_eur - b.uplift_eur AS uplift_change_eur, r.npv_eur - b.npv_eur AS npv_change_eur
+FROM r JOIN r b ON b.site_id = r.site_id AND b.base_scenario_id = r.base_scenario_id AND b.parameter = 'base'"""

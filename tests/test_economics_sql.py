@@ -28,6 +28,7 @@ CASES = [
     (E.monthly_revenue, E.MONTHLY_REVENUE_SQL),
     (E.notable_months, E.NOTABLE_MONTHS_SQL),
     (E.fleet_scenario_summary, E.FLEET_SCENARIO_SUMMARY_SQL),
+    (E.scenario_sensitivity, E.SCENARIO_SENSITIVITY_SQL),
 ]
 
 

@@ -183,3 +183,22 @@ def test_curtailment_recovery_worked_example(spark):
     # Price-only runs only in hour 1 (50 of the 60 deliverable); hour 4 is below minimum load.
     assert close(r.price_only_uplift_eur, 10 * 50.0 + 50 * h2_value - 60 * 50.0)
     assert close(r.recovery_gain_eur, r.congestion_first_uplift_eur - r.price_only_uplift_eur)
+
+
+def test_scenario_variants_vary_one_parameter(spark):
+    from gustline.operators import scenarios as SV
+    base = scen(spark, sid=3).unionByName(scen(spark, sid=7, price=6.7, mw=0.0))
+    got = SV.scenario_variants(base).collect()
+    per = 1 + len(SV.SENSITIVITY_PARAMETERS) * len(SV.SENSITIVITY_FACTORS)
+    assert len(got) == 2 * per and len({r.scenario_id for r in got}) == 2 * per
+    originals = {r.scenario_id: r for r in base.collect()}
+    for r in got:
+        o = originals[r.base_scenario_id]
+        changed = [p for p in SV.SENSITIVITY_PARAMETERS if not close(r[p], o[p])]
+        if r.parameter == "base":
+            assert r.factor == 1.0 and r.value is None and changed == []
+        else:
+            # A zero-sized electrolyzer stays zero whatever the factor.
+            assert changed == ([r.parameter] if o[r.parameter] != 0 else [])
+            assert close(r[r.parameter], o[r.parameter] * r.factor) and close(r.value, r[r.parameter])
+        assert r.wacc == o.wacc and r.kwh_per_kg == o.kwh_per_kg
