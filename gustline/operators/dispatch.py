@@ -45,6 +45,7 @@ def scenario_params(scenarios: DataFrame) -> DataFrame:
         F.col("var_om_eur_kg").alias("_var_om"),
         F.col("strict_decision").alias("_strict"),
         F.col("allow_grid_import").alias("_allow_import"),
+        F.col("store_threshold_eur_mwh").alias("_store_threshold"),
         gross_breakeven(F.col("h2_price_eur_kg"), F.col("kwh_per_kg")).alias("_gross_be"),
         net_breakeven(F.col("h2_price_eur_kg"), F.col("var_om_eur_kg"),
                       F.col("kwh_per_kg")).alias("_net_be"))
@@ -102,6 +103,20 @@ def price_dispatch(hourly: DataFrame, scenarios: DataFrame,
     return _drop_params(x)
 
 
+def decision_take(power: Column, price: Column, decision: Column) -> Column:
+    """Electrolyzer MW under an order-gated rule (needs the columns of ``expand_scenarios``).
+
+    ``min(power, size)`` when the decision is 1, and (strict_decision or price
+    <= net breakeven), and (that take reaches the minimum load or grid import
+    is allowed); otherwise nothing.
+    """
+    take = F.least(power, F.col("_size"))
+    run = ((decision == 1)
+           & (F.col("_strict") | (price <= F.col("_net_be")))
+           & ((take >= F.col("_min_load")) | F.col("_allow_import")))
+    return F.when(run, take).otherwise(F.lit(0.0))
+
+
 def decision_dispatch(hourly: DataFrame, scenarios: DataFrame,
                       power: str = "power_mw", price: str = "price_eur_mwh",
                       decision: str = "store_decision") -> DataFrame:
@@ -113,11 +128,7 @@ def decision_dispatch(hourly: DataFrame, scenarios: DataFrame,
     """
     x = expand_scenarios(hourly, scenarios)
     p, pr = F.col(power), F.col(price)
-    take = F.least(p, F.col("_size"))
-    run = ((F.col(decision) == 1)
-           & (F.col("_strict") | (pr <= F.col("_net_be")))
-           & ((take >= F.col("_min_load")) | F.col("_allow_import")))
-    x = x.withColumn("electrolyzer_mw", F.when(run, take).otherwise(F.lit(0.0)))
+    x = x.withColumn("electrolyzer_mw", decision_take(p, pr, F.col(decision)))
     x = x.withColumns({
         "sold_mw": p - F.col("electrolyzer_mw"),
         "h2_kg": F.col("electrolyzer_mw") * 1000.0 / F.col("_kwh_per_kg"),
@@ -228,3 +239,38 @@ def curtailment_recovery(curtailed: DataFrame, scenarios: DataFrame, keys: list[
         .alias("recovered_pct"),
         "recovered_h2_kg", "congestion_first_uplift_eur", "price_only_uplift_eur",
         (F.col("congestion_first_uplift_eur") - F.col("price_only_uplift_eur")).alias("recovery_gain_eur"))
+
+
+def order_label_agreement(ordered: DataFrame, scenarios: DataFrame, keys: list[str],
+                          power: str = "farm_power_mw", price: str = "price_eur_mwh",
+                          decision: str = "store_decision") -> DataFrame:
+    """How often operator orders agree with the price-threshold label, and what it is worth.
+
+    ``ordered`` holds hours with a valid 0/1 order.  Per scenario the label is
+    STORE (1) when the price is below the scenario's STORE threshold.  Both
+    the order and the label gate the same dispatch rule, so their net revenue
+    differs only in hours where they disagree; ``order_minus_label_eur`` is
+    what following the operators earned (positive) or lost (negative) against
+    the label.  One scenario expansion, then a grouped sum.
+    """
+    x = expand_scenarios(ordered, scenarios)
+    p, pr, order = F.col(power), F.col(price), F.col(decision)
+    label = F.when(pr < F.col("_store_threshold"), F.lit(1)).otherwise(F.lit(0))
+
+    def net(el: Column) -> Column:
+        h2 = el * 1000.0 / F.col("_kwh_per_kg")
+        return (p - el) * pr + h2 * F.col("_h2_price") - h2 * F.col("_var_om")
+
+    net_order, net_label = net(decision_take(p, pr, order)), net(decision_take(p, pr, label))
+    agg = x.groupBy(*keys, "scenario_id").agg(
+        F.count(F.lit(1)).alias("ordered_hours"),
+        F.count_if(order == label).alias("agree_hours"),
+        F.count_if((order == 1) & (label == 0)).alias("store_order_sell_label_hours"),
+        F.count_if((order == 0) & (label == 1)).alias("sell_order_store_label_hours"),
+        F.sum(net_order).alias("order_net_eur"),
+        F.sum(net_label).alias("label_net_eur"))
+    return agg.select(
+        *keys, "scenario_id", "ordered_hours", "agree_hours",
+        (100.0 * F.col("agree_hours") / F.col("ordered_hours")).alias("agreement_pct"),
+        "store_order_sell_label_hours", "sell_order_store_label_hours", "order_net_eur",
+        "label_net_eur", (F.col("order_net_eur") - F.col("label_net_eur")).alias("order_minus_label_eur"))

@@ -166,6 +166,21 @@ def stride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         "site_id", "scenario_id", "ts", "cum_sell_only_eur", "cum_hybrid_eur")
 
 
+def order_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per farm, scenario and UTC month: agreement of operator orders with the price label.
+
+    Counts the ordered hours, those where the operator's STORE/SELL order
+    matches the scenario's price-threshold label and both kinds of
+    disagreement, and values the disagreements as the net revenue of
+    order-gated dispatch minus that of label-gated dispatch.  ``month`` is the
+    first day of the UTC month.
+    """
+    rows = ordered_rows(spark, data_dir).withColumn("month", F.trunc("ts", "month"))
+    out = D.order_label_agreement(rows, scenarios(spark, data_dir), ["site_id", "month"])
+    return out.select("site_id", "scenario_id", "month",
+                      *[c for c in out.columns if c not in ("site_id", "scenario_id", "month")])
+
+
 def strategy_comparison_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole comparison job.
 
@@ -281,3 +296,38 @@ STRATEGY_COMPARISON_STUDY_SQL = f"""WITH {DECISION_DISPATCH_SQL}
 SELECT site_id, scenario_id, count(*) AS hours, sum(sell_only_eur) AS sell_only_eur,
        sum(net_eur) AS hybrid_eur, sum(net_eur) - sum(sell_only_eur) AS delta_eur
 FROM dd GROUP BY ALL"""
+
+ORDER_LABEL_AGREEMENT_SQL = f"""WITH {LABELS_SQL}, {ORDERS_SQL},
+ordered AS (
+  SELECT l.site_id, l.ts, l.farm_power_mw, l.price_eur_mwh, o.store_decision
+  FROM labels l JOIN latest_orders o ON o.site_id = l.site_id
+   AND l.ts = CAST(o.order_date AS TIMESTAMP) + o.hour * INTERVAL 1 HOUR
+  WHERE coalesce(o.valid, false)
+),
+x AS (
+  SELECT o.site_id, CAST(date_trunc('month', o.ts) AS DATE) AS month, s.scenario_id, o.farm_power_mw AS p,
+         o.price_eur_mwh AS pr, o.store_decision AS ord,
+         CASE WHEN o.price_eur_mwh < s.store_threshold_eur_mwh THEN 1 ELSE 0 END AS lab,
+         s.strict_decision OR o.price_eur_mwh <= ((s.h2_price_eur_kg - s.var_om_eur_kg) / s.kwh_per_kg) * 1000.0
+           AS price_ok,
+         least(o.farm_power_mw, s.electrolyzer_mw) >= s.electrolyzer_mw * s.min_load_frac OR s.allow_grid_import
+           AS load_ok,
+         least(o.farm_power_mw, s.electrolyzer_mw) AS take,
+         s.kwh_per_kg, s.h2_price_eur_kg, s.var_om_eur_kg
+  FROM ordered o CROSS JOIN h2_scenarios s
+),
+y AS (
+  SELECT *, CASE WHEN ord = 1 AND price_ok AND load_ok THEN take ELSE 0.0 END AS el_o,
+            CASE WHEN lab = 1 AND price_ok AND load_ok THEN take ELSE 0.0 END AS el_l
+  FROM x
+)
+SELECT site_id, scenario_id, month, count(*) AS ordered_hours, count(*) FILTER (WHERE ord = lab) AS agree_hours,
+       100.0 * count(*) FILTER (WHERE ord = lab) / count(*) AS agreement_pct,
+       count(*) FILTER (WHERE ord = 1 AND lab = 0) AS store_order_sell_label_hours,
+       count(*) FILTER (WHERE ord = 0 AND lab = 1) AS sell_order_store_label_hours,
+       sum((p - el_o) * pr + el_o * 1000.0 / kwh_per_kg * (h2_price_eur_kg - var_om_eur_kg)) AS order_net_eur,
+       sum((p - el_l) * pr + el_l * 1000.0 / kwh_per_kg * (h2_price_eur_kg - var_om_eur_kg)) AS label_net_eur,
+       sum((p - el_o) * pr + el_o * 1000.0 / kwh_per_kg * (h2_price_eur_kg - var_om_eur_kg))
+         - sum((p - el_l) * pr + el_l * 1000.0 / kwh_per_kg * (h2_price_eur_kg - var_om_eur_kg))
+         AS order_minus_label_eur
+FROM y GROUP BY site_id, scenario_id, month"""

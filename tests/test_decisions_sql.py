@@ -16,6 +16,7 @@ CASES = [
     (DC.cumulative_revenue, DC.CUMULATIVE_REVENUE_SQL),
     (DC.stride_sample, DC.STRIDE_SAMPLE_SQL),
     (DC.strategy_comparison_study, DC.STRATEGY_COMPARISON_STUDY_SQL),
+    (DC.order_label_agreement, DC.ORDER_LABEL_AGREEMENT_SQL),
 ]
 
 
