@@ -23,11 +23,20 @@ one place.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.operators.dims import checked_broadcast
 
+# The sweep's block walk runs in Python workers; shipping this module by value
+# lets workers run it without the package being installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BLOCK_HOURS = 24
 
 _LEDGER_TYPE = ("ARRAY<STRUCT<ts: TIMESTAMP, inflow_kg: DOUBLE, storage_level_kg: DOUBLE, "
@@ -66,20 +75,27 @@ def _with_triple(blocks: DataFrame) -> DataFrame:
         f"'hi', {_CLAMP.format(x=_NET.format(lvl='t.hi'))}))"))
 
 
-def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLOCKS) -> DataFrame:
-    """Opening level of every block: ``keys, block, _open``.
+def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLOCKS,
+              carry: dict[str, str] | None = None) -> DataFrame:
+    """Opening level of every block: ``keys, block, _open`` (and the ``carry`` columns).
 
-    ``triples`` holds ``keys, block, _start, _cap, _triple`` (no row arrays).
+    ``triples`` holds ``keys, block, _start, _cap, _triple`` (no row arrays),
+    plus the ``carry`` columns (name to SQL type), which are passed through
+    per block.
     Block triples are composed into group triples (``group_blocks`` blocks
     each); group openings come from a per-key window over the few group
     triples, and block openings from pushing a group's opening through its own
     blocks.  Per key the work is linear in the number of blocks and quadratic
     only in the number of groups.
     """
+    carry = carry or {}
+    out_type = ", ".join(["block: BIGINT", "_open: DOUBLE", *[f"{c}: {t}" for c, t in carry.items()]])
+    out_fields = "".join(f", '{c}', m.{c}" for c in carry)
     members = (triples
                .withColumn("_group", F.floor(F.col("block") / group_blocks))
                .groupBy(*keys, "_group")
-               .agg(F.array_sort(F.collect_list(F.struct(F.col("block"), F.col("_triple").alias("t"))))
+               .agg(F.array_sort(F.collect_list(F.struct(F.col("block"), F.col("_triple").alias("t"),
+                                                          *[F.col(c) for c in carry])))
                     .alias("_members"),
                     F.first("_start").alias("_start"), F.first("_cap").alias("_cap")))
     groups = members.withColumn("_gtriple", F.expr(
@@ -92,9 +108,9 @@ def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLO
         f"aggregate(_prev, _start, (x, p) -> {_APPLY.format(x='x', t='p._gtriple')})"))
     return groups.select(*keys, F.inline(F.expr(
         "aggregate(_members, named_struct('x', _gopen, "
-        "'out', CAST(array() AS ARRAY<STRUCT<block: BIGINT, _open: DOUBLE>>)), "
+        f"'out', CAST(array() AS ARRAY<STRUCT<{out_type}>>)), "
         f"(s, m) -> named_struct('x', {_APPLY.format(x='s.x', t='m.t')}, "
-        "'out', concat(s.out, array(named_struct('block', m.block, '_open', s.x))))).out")))
+        f"'out', concat(s.out, array(named_struct('block', m.block, '_open', s.x{out_fields}))))).out")))
 
 
 def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_key: list[str],
@@ -120,35 +136,86 @@ def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_k
     return opened.select(*keys, F.inline(replay.getField("out")))
 
 
+def block_summaries(inflows: list, demand: np.ndarray, caps_kg: np.ndarray):
+    """Per block and tank capacity: the clamp triple and the unmet demand from empty and full.
+
+    ``inflows``: one array of hourly inflows (kg, time order) per block;
+    ``demand``: kg/h per block; ``caps_kg``: the capacities.  The walk runs
+    hour by hour over all blocks and capacities of the batch at once, so the
+    Python work per batch is one loop over the hours of a block.  Returns
+    ``a`` (per block) and ``lo, hi, u0, ucap`` (blocks x capacities).
+    """
+    n, m = len(inflows), len(caps_kg)
+    lens = np.fromiter((len(x) for x in inflows), dtype=np.int64, count=n)
+    width = int(lens.max()) if n else 0
+    d = np.zeros((n, width))
+    for i, x in enumerate(inflows):
+        d[i, :lens[i]] = x
+    d -= demand[:, None]
+    present = np.arange(width)[None, :] < lens[:, None]
+    cap = np.broadcast_to(caps_kg[None, :], (n, m))
+    lo, hi = np.zeros((n, m)), cap.copy()
+    u0, ucap = np.zeros((n, m)), np.zeros((n, m))
+    for j in range(width):
+        step, on = d[:, j:j + 1], present[:, j:j + 1]
+        n_lo, n_hi = lo + step, hi + step
+        u0 += np.where(on, np.maximum(-n_lo, 0.0), 0.0)
+        ucap += np.where(on, np.maximum(-n_hi, 0.0), 0.0)
+        lo = np.where(on, np.minimum(np.maximum(n_lo, 0.0), cap), lo)
+        hi = np.where(on, np.minimum(np.maximum(n_hi, 0.0), cap), hi)
+    return np.where(present, d, 0.0).sum(axis=1), lo, hi, u0, ucap
+
+
+def _summary_udf(caps_kg: list[float]):
+    caps = np.asarray(caps_kg, dtype=float)
+
+    @F.pandas_udf("a double, lo array<double>, hi array<double>, u0 array<double>, ucap array<double>")
+    def summarize(inflows: pd.Series, demand: pd.Series) -> pd.DataFrame:
+        a, lo, hi, u0, ucap = block_summaries(list(inflows), demand.to_numpy(dtype=float), caps)
+        return pd.DataFrame({"a": a, "lo": list(lo), "hi": list(hi), "u0": list(u0), "ucap": list(ucap)})
+
+    return summarize
+
+
 def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[float],
                       keys: list[str], param_key: list[str],
                       block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Total unmet demand and hours per key and tank capacity (a what-if sweep).
 
-    ``capacities``: tank sizes in tonnes; each starts half full.  Every block
-    is expanded once per size by a generator column (no join).
-    ``params``: ``param_key, demand_kg_h``.  The block arrays are built and
-    shuffled once; only their small per-capacity triples and openings are
-    expanded and moved, and the openings are joined back on the key the block
-    arrays are already partitioned by.
+    ``capacities``: tank sizes in tonnes; each starts half full.
+    ``params``: ``param_key, demand_kg_h``.  ``inflow_kg`` must not be NULL.
+
+    A block's total unmet demand, as a function of its opening level ``x`` in
+    ``[0, cap]``, is ``max(U0 - x, Ucap)`` with ``U0`` the unmet from an empty
+    tank and ``Ucap`` from a full one: a higher opening level saves one unit of
+    shortfall per unit until the level path reaches the ceiling before the
+    floor, after which the paths are the same.  So one walk over each block's
+    rows gives, for every size, its clamp triple, ``U0`` and ``Ucap``; the
+    openings come from the triples as in the ledger, and no block is replayed.
+
+    The walk is a vectorized Pandas UDF over Arrow batches of block arrays
+    (all sizes at once); the block arrays are built by one shuffle, and only
+    small per-size summaries are shuffled after that.
     """
     blocks = block_arrays(flows, keys, block_hours).join(
         checked_broadcast(params.select(*param_key, F.col("demand_kg_h").alias("_demand"))), param_key)
-    sizes = F.array(*[F.lit(float(c)) for c in capacities])
-    swept = (blocks.withColumn("capacity_t", F.explode(sizes))
-             .withColumn("_cap", F.col("capacity_t") * 1000.0)
-             .withColumn("_start", F.col("_cap") / 2.0))
+    caps_kg = [float(c) * 1000.0 for c in capacities]
+    summarize = _summary_udf(caps_kg)
+    summ = blocks.select(*keys, "block", F.size("rows").alias("_n"), summarize(
+        F.transform("rows", lambda r: r["inflow_kg"]), F.col("_demand")).alias("_s"))
+    per_size = F.transform(F.sequence(F.lit(0), F.lit(len(caps_kg) - 1)), lambda i: F.struct(
+        F.array(*[F.lit(float(c)) for c in capacities])[i].alias("capacity_t"),
+        F.array(*[F.lit(c) for c in caps_kg])[i].alias("_cap"),
+        F.struct(F.col("_s.a").alias("a"), F.col("_s.lo")[i].alias("lo"),
+                 F.col("_s.hi")[i].alias("hi")).alias("_triple"),
+        F.col("_s.u0")[i].alias("_u0"), F.col("_s.ucap")[i].alias("_ucap")))
     skeys = [*keys, "capacity_t"]
-    triples = _with_triple(swept).select(*skeys, "block", "_start", "_cap", "_triple")
-    opened = (blocks.join(_openings(triples, skeys).hint("shuffle_hash"), [*keys, "block"])
-              .withColumn("_cap", F.col("capacity_t") * 1000.0))
-    net = _NET.format(lvl="s.level")
-    fold = F.expr(
-        "aggregate(rows, named_struct('level', _open, 'unmet', 0D), "
-        f"(s, r) -> named_struct('level', {_CLAMP.format(x=net)}, "
-        f"'unmet', s.unmet + greatest(-{net}, 0D)))")
-    return (opened.select(*skeys, fold.getField("unmet").alias("_u"), F.size("rows").alias("_n"))
-            .groupBy(*skeys).agg(F.sum("_u").alias("unmet_kg"), F.sum("_n").cast("long").alias("hours")))
+    triples = (summ.select(*keys, "block", "_n", F.inline(per_size))
+               .withColumn("_start", F.col("_cap") / 2.0))
+    opened = _openings(triples, skeys, carry={"_n": "INT", "_u0": "DOUBLE", "_ucap": "DOUBLE"})
+    unmet = F.greatest(F.col("_u0") - F.col("_open"), F.col("_ucap"))
+    return opened.groupBy(*skeys).agg(F.sum(unmet).alias("unmet_kg"),
+                                      F.sum("_n").cast("long").alias("hours"))
 
 
 def reliability(ledger: DataFrame, keys: list[str], demand: DataFrame, param_key: list[str],

@@ -63,3 +63,36 @@ def test_reliability_never_falls_with_capacity(spark):
                          ids=["storage_balance", "supply_reliability", "storage_sizing_study"])
 def test_matches_recursive_sql(spark, sf001, duck001, job, sql):
     assert assert_same_rows(job(spark, sf001), duck001, sql, rel=1e-6) > 0
+
+
+@pytest.mark.parametrize("block_hours", [1, 7, 24, 168])
+def test_sweep_matches_step_by_step_walk(spark, block_hours):
+    import random
+    rnd = random.Random(11)
+    t0 = dt.datetime(2024, 1, 1)
+    series = {
+        (1, 1): [rnd.choice([0.0, 0.0, 350.0, 900.0, 2400.0, 30000.0]) for _ in range(500)],
+        (2, 1): [rnd.choice([0.0, 700.0, 1400.0]) for _ in range(300)],
+        (3, 1): [5000.0],
+    }
+    rows = []
+    for (site, sc), xs in series.items():
+        # Site 2 skips a day of hours: the walk runs over the rows present, in time order.
+        hours = [i if site != 2 or i < 100 else i + 24 for i in range(len(xs))]
+        rows += [(site, sc, t0 + dt.timedelta(hours=h), x) for h, x in zip(hours, xs)]
+    flows = spark.createDataFrame(rows, "site_id long, scenario_id long, ts timestamp, inflow_kg double")
+    demand = spark.createDataFrame([(1, 700.0)], "scenario_id long, demand_kg_h double")
+    caps = [0.0, 0.5, 10.0, 40.0]
+    got = {(r.site_id, r.capacity_t): r for r in S.unmet_by_capacity(
+        flows, demand, caps, ["site_id", "scenario_id"], ["scenario_id"], block_hours).collect()}
+    assert len(got) == len(series) * len(caps)
+    for (site, _), xs in series.items():
+        for c in caps:
+            cap = c * 1000.0
+            level, unmet = cap / 2.0, 0.0
+            for x in xs:
+                n = level + x - 700.0
+                unmet += max(-n, 0.0)
+                level = min(max(n, 0.0), cap)
+            r = got[(site, c)]
+            assert r.hours == len(xs) and close(r.unmet_kg, unmet, abs_=1e-6)
