@@ -16,9 +16,11 @@ is a prefix scan over such triples:
    gives group openings, and each group pushes its opening through its blocks;
 3. blocks are replayed from their opening levels, in parallel.
 
-The same block arrays serve any number of tank capacities (a what-if join),
-and no step holds more than one block's rows, or one key's block triples, in
-one place.
+Steps 1 and 3 walk a block's hours in order; they run as vectorized Pandas
+UDFs over Arrow batches of block arrays, stepping all blocks of a batch (and
+all tank sizes of a sweep) at once.  Step 2 is Spark work over small triples.
+The same block arrays serve any number of tank capacities, and no step holds
+more than one block's rows, or one key's group triples, in one place.
 """
 
 from __future__ import annotations
@@ -33,17 +35,12 @@ from pyspark.sql import functions as F
 
 from gustline.operators.dims import checked_broadcast
 
-# The sweep's block walk runs in Python workers; shipping this module by value
+# The block walks run in Python workers; shipping this module by value
 # lets workers run it without the package being installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_HOURS = 24
 
-_LEDGER_TYPE = ("ARRAY<STRUCT<ts: TIMESTAMP, inflow_kg: DOUBLE, storage_level_kg: DOUBLE, "
-                "unmet_demand_kg: DOUBLE, overflow_kg: DOUBLE>>")
-# One step of the ledger on level ``lvl`` with row ``r`` (SQL fragments).
-_NET = "({lvl} + r.inflow_kg - _demand)"
-_CLAMP = "least(greatest({x}, 0D), _cap)"
 
 
 def block_arrays(flows: DataFrame, keys: list[str], block_hours: int = BLOCK_HOURS) -> DataFrame:
@@ -65,16 +62,6 @@ _APPLY = "least(greatest({x} + {t}.a, {t}.lo), {t}.hi)"
 GROUP_BLOCKS = 32
 
 
-def _with_triple(blocks: DataFrame) -> DataFrame:
-    """Add ``_triple``: the block folded into one clamp function (needs ``_cap``, ``_demand``)."""
-    net = _NET.format(lvl="t.a")
-    return blocks.withColumn("_triple", F.expr(
-        "aggregate(rows, named_struct('a', 0D, 'lo', 0D, 'hi', _cap), (t, r) -> named_struct("
-        f"'a', {net}, "
-        f"'lo', {_CLAMP.format(x=_NET.format(lvl='t.lo'))}, "
-        f"'hi', {_CLAMP.format(x=_NET.format(lvl='t.hi'))}))"))
-
-
 def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLOCKS,
               carry: dict[str, str] | None = None) -> DataFrame:
     """Opening level of every block: ``keys, block, _open`` (and the ``carry`` columns).
@@ -113,57 +100,110 @@ def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLO
         f"'out', concat(s.out, array(named_struct('block', m.block, '_open', s.x{out_fields}))))).out")))
 
 
+def _ledger_udfs():
+    """The ledger's two block walks as Pandas UDFs: clamp triples, and the replay."""
+
+    @F.pandas_udf("a double, lo double, hi double")
+    def triples(inflows: pd.Series, demand: pd.Series, cap: pd.Series) -> pd.DataFrame:
+        c = cap.to_numpy(dtype=float)
+        a, lo, hi, _, _ = block_summaries(list(inflows), demand.to_numpy(dtype=float), c[:, None])
+        return pd.DataFrame({"a": a, "lo": lo[:, 0], "hi": hi[:, 0]})
+
+    @F.pandas_udf("level array<double>, unmet array<double>, overflow array<double>")
+    def replay(inflows: pd.Series, demand: pd.Series, cap: pd.Series, opening: pd.Series) -> pd.DataFrame:
+        level, unmet, overflow = block_replay(list(inflows), demand.to_numpy(dtype=float),
+                                              cap.to_numpy(dtype=float), opening.to_numpy(dtype=float))
+        return pd.DataFrame({"level": level, "unmet": unmet, "overflow": overflow})
+
+    return triples, replay
+
+
 def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_key: list[str],
                    block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Hour-by-hour ledger per key.
 
-    ``flows``: ``keys, ts, inflow_kg`` with ``ts`` unique per key.
+    ``flows``: ``keys, ts, inflow_kg`` with ``ts`` unique per key and
+    ``inflow_kg`` not NULL.
     ``params``: ``param_key, cap_kg, demand_kg_h, start_kg``.
     Returns ``keys, ts, inflow_kg, storage_level_kg, unmet_demand_kg, overflow_kg``.
+
+    Blocks are folded into clamp triples and replayed from their openings by
+    vectorized Pandas UDFs over Arrow batches of block arrays; the openings
+    are plain Spark work over the small triples.
     """
     blocks = block_arrays(flows, keys, block_hours).join(
         checked_broadcast(params.select(*param_key, F.col("cap_kg").alias("_cap"),
                                   F.col("demand_kg_h").alias("_demand"),
                                   F.col("start_kg").alias("_start"))), param_key)
-    triples = _with_triple(blocks).select(*keys, "block", "_start", "_cap", "_triple")
+    fold, replay = _ledger_udfs()
+    inflows = F.transform("rows", lambda r: r["inflow_kg"])
+    triples = blocks.select(*keys, "block", "_start", "_cap",
+                            fold(inflows, F.col("_demand"), F.col("_cap")).alias("_triple"))
     opened = blocks.join(_openings(triples, keys).hint("shuffle_hash"), [*keys, "block"])
-    net = _NET.format(lvl="s.level")
-    replay = F.expr(
-        f"aggregate(rows, named_struct('level', _open, 'out', CAST(array() AS {_LEDGER_TYPE})), "
-        f"(s, r) -> named_struct('level', {_CLAMP.format(x=net)}, 'out', concat(s.out, array(named_struct("
-        f"'ts', r.ts, 'inflow_kg', r.inflow_kg, 'storage_level_kg', {_CLAMP.format(x=net)}, "
-        f"'unmet_demand_kg', greatest(-{net}, 0D), 'overflow_kg', greatest({net} - _cap, 0D))))))")
-    return opened.select(*keys, F.inline(replay.getField("out")))
+    walked = opened.select(*keys, "rows", replay(inflows, F.col("_demand"), F.col("_cap"),
+                                                 F.col("_open")).alias("_w"))
+    return walked.select(*keys, F.inline(F.transform("rows", lambda r, i: F.struct(
+        r["ts"].alias("ts"), r["inflow_kg"].alias("inflow_kg"),
+        F.col("_w.level")[i].alias("storage_level_kg"),
+        F.col("_w.unmet")[i].alias("unmet_demand_kg"),
+        F.col("_w.overflow")[i].alias("overflow_kg")))))
+
+
+def _padded(inflows: list) -> tuple[np.ndarray, np.ndarray]:
+    """Ragged per-block inflow arrays as a zero-padded matrix and its mask of present hours."""
+    n = len(inflows)
+    lens = np.fromiter((len(x) for x in inflows), dtype=np.int64, count=n)
+    width = int(lens.max()) if n else 0
+    x = np.zeros((n, width))
+    for i, row in enumerate(inflows):
+        x[i, :lens[i]] = row
+    return x, np.arange(width)[None, :] < lens[:, None]
 
 
 def block_summaries(inflows: list, demand: np.ndarray, caps_kg: np.ndarray):
     """Per block and tank capacity: the clamp triple and the unmet demand from empty and full.
 
     ``inflows``: one array of hourly inflows (kg, time order) per block;
-    ``demand``: kg/h per block; ``caps_kg``: the capacities.  The walk runs
-    hour by hour over all blocks and capacities of the batch at once, so the
-    Python work per batch is one loop over the hours of a block.  Returns
-    ``a`` (per block) and ``lo, hi, u0, ucap`` (blocks x capacities).
+    ``demand``: kg/h per block; ``caps_kg``: capacities, shape ``(m,)`` for
+    the same sizes in every block or ``(blocks, 1)`` for one size per block.
+    The walk runs hour by hour over all blocks and capacities of the batch at
+    once.  Returns ``a`` (per block) and ``lo, hi, u0, ucap`` (blocks x sizes).
     """
-    n, m = len(inflows), len(caps_kg)
-    lens = np.fromiter((len(x) for x in inflows), dtype=np.int64, count=n)
-    width = int(lens.max()) if n else 0
-    d = np.zeros((n, width))
-    for i, x in enumerate(inflows):
-        d[i, :lens[i]] = x
-    d -= demand[:, None]
-    present = np.arange(width)[None, :] < lens[:, None]
-    cap = np.broadcast_to(caps_kg[None, :], (n, m))
-    lo, hi = np.zeros((n, m)), cap.copy()
-    u0, ucap = np.zeros((n, m)), np.zeros((n, m))
-    for j in range(width):
-        step, on = d[:, j:j + 1], present[:, j:j + 1]
-        n_lo, n_hi = lo + step, hi + step
+    x, present = _padded(inflows)
+    n = len(inflows)
+    cap = np.broadcast_to(np.atleast_2d(caps_kg), (n, np.atleast_2d(caps_kg).shape[1]))
+    dem = demand[:, None]
+    lo, hi = np.zeros(cap.shape), cap.copy()
+    u0, ucap = np.zeros(cap.shape), np.zeros(cap.shape)
+    a = np.zeros(n)
+    for j in range(x.shape[1]):
+        step, on = x[:, j:j + 1], present[:, j:j + 1]
+        n_lo, n_hi = lo + step - dem, hi + step - dem
         u0 += np.where(on, np.maximum(-n_lo, 0.0), 0.0)
         ucap += np.where(on, np.maximum(-n_hi, 0.0), 0.0)
         lo = np.where(on, np.minimum(np.maximum(n_lo, 0.0), cap), lo)
         hi = np.where(on, np.minimum(np.maximum(n_hi, 0.0), cap), hi)
-    return np.where(present, d, 0.0).sum(axis=1), lo, hi, u0, ucap
+        a = np.where(on[:, 0], a + step[:, 0] - demand, a)
+    return a, lo, hi, u0, ucap
+
+
+def block_replay(inflows: list, demand: np.ndarray, caps_kg: np.ndarray, opening: np.ndarray):
+    """Hour-by-hour level, unmet demand and overflow of each block from its opening level.
+
+    Returns three lists with one array per block, as long as its inflows.
+    """
+    x, present = _padded(inflows)
+    level = opening.astype(float).copy()
+    out = np.zeros((3,) + x.shape)
+    for j in range(x.shape[1]):
+        on = present[:, j]
+        net = level + x[:, j] - demand
+        level = np.where(on, np.minimum(np.maximum(net, 0.0), caps_kg), level)
+        out[0, :, j] = level
+        out[1, :, j] = np.maximum(-net, 0.0)
+        out[2, :, j] = np.maximum(net - caps_kg, 0.0)
+    lens = present.sum(axis=1)
+    return [[out[k, i, :lens[i]] for i in range(len(inflows))] for k in range(3)]
 
 
 def _summary_udf(caps_kg: list[float]):
