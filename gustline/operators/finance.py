@@ -94,3 +94,32 @@ def internal_rate_of_return(flows: DataFrame) -> DataFrame:
     return (grouped
             .withColumn("_bracket", F.expr(f"IF({bracketed}, {step}, NULL)"))
             .select(*KEYS, ((F.col("_bracket.lo") + F.col("_bracket.hi")) / 2.0).alias("irr")))
+
+
+def annuity_factor(rate: F.Column, years: F.Column) -> F.Column:
+    """Present value of 1 EUR a year for ``years`` years at ``rate``: sum of (1 + r)^-t, t = 1..n."""
+    n = years.cast("double")
+    return F.when(rate == 0, n).otherwise((F.lit(1.0) - F.pow(F.lit(1.0) + rate, -n)) / rate)
+
+
+def breakeven_capex(uplift: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Highest CAPEX at which the electrolyzer investment still breaks even (NPV 0).
+
+    With yearly uplift ``U``, OPEX share ``f`` of CAPEX and annuity factor
+    ``A`` of the lifetime at the WACC, the NPV is linear in the CAPEX ``K``:
+    ``NPV(K) = A * U - K * (1 + f * A)``, so it is zero at
+    ``K* = A * U / (1 + f * A)``.  Also per kW of electrolyzer (NULL for a
+    zero-sized one) and as headroom over the scenario's CAPEX per kW.
+    """
+    params = scenarios.select("scenario_id", "wacc", "lifetime_years", "opex_frac",
+                              "electrolyzer_mw", "capex_eur_kw")
+    x = uplift.join(checked_broadcast(params), "scenario_id").withColumn(
+        "annuity_factor", annuity_factor(F.col("wacc"), F.col("lifetime_years")))
+    k = F.col("annuity_factor") * F.col("uplift_eur") / (1.0 + F.col("opex_frac") * F.col("annuity_factor"))
+    x = x.withColumn("breakeven_capex_eur", k).withColumn(
+        "breakeven_capex_eur_kw",
+        F.when(F.col("electrolyzer_mw") > 0, F.col("breakeven_capex_eur") / (F.col("electrolyzer_mw") * 1000.0)))
+    headroom = F.when(F.col("capex_eur_kw") != 0,
+                      100.0 * (F.col("breakeven_capex_eur_kw") - F.col("capex_eur_kw")) / F.col("capex_eur_kw"))
+    return x.select(*KEYS, "uplift_eur", "annuity_factor", "breakeven_capex_eur", "breakeven_capex_eur_kw",
+                    "capex_eur_kw", headroom.alias("capex_headroom_pct"))

@@ -182,6 +182,36 @@ def internal_rate_of_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.internal_rate_of_return(project_cash_flows(spark, data_dir))
 
 
+def breakeven_capex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest electrolyzer CAPEX (total and per kW) at which NPV is zero, per farm and scenario.
+
+    The price a project can pay for its electrolyzer: above it, the NPV at the
+    scenario's WACC turns negative; the headroom compares it with the CAPEX
+    per kW the scenario assumes.
+    """
+    return V.breakeven_capex(_uplift(spark, data_dir), scenarios(spark, data_dir))
+
+
+def electrolyzer_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating hours, full-load hours and utilization of the electrolyzer per farm, scenario and month.
+
+    Full-load hours (energy taken over rated size) drive the cost of hydrogen;
+    utilization is that energy over what the electrolyzer could take in the
+    hours observed.  ``month`` is the first day of the UTC month.
+    """
+    agg = dispatch_rows(spark, data_dir).groupBy(*KEYS, F.trunc("ts", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(F.col("electrolyzer_mw") > 0).alias("operating_hours"),
+        F.sum("electrolyzer_mw").alias("energy_mwh"),
+        F.sum("h2_kg").alias("h2_kg"))
+    sizes = checked_broadcast(scenarios(spark, data_dir).select("scenario_id", F.col("electrolyzer_mw").alias("_size")))
+    size = F.col("_size")
+    return agg.join(sizes, "scenario_id").select(
+        *KEYS, "month", "hours", "operating_hours", "energy_mwh", "h2_kg",
+        F.when(size > 0, F.col("energy_mwh") / size).alias("full_load_hours"),
+        F.when(size > 0, 100.0 * F.col("energy_mwh") / (size * F.col("hours"))).alias("utilization_pct"))
+
+
 def top_sites_by_npv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` farms with the highest NPV in each scenario (ties to the smaller site id)."""
     npv = net_present_value(spark, data_dir)
@@ -460,3 +490,30 @@ r AS (
 SELECT r.site_id, r.base_scenario_id AS scenario_id, r.parameter, r.factor, r.value, r.uplift_eur, r.npv_eur,
        r.uplift_eur - b.uplift_eur AS uplift_change_eur, r.npv_eur - b.npv_eur AS npv_change_eur
 FROM r JOIN r b ON b.site_id = r.site_id AND b.base_scenario_id = r.base_scenario_id AND b.parameter = 'base'"""
+
+BREAKEVEN_CAPEX_SQL = f"""WITH {DISPATCH_SQL}, a AS (
+  SELECT u.site_id, u.scenario_id, u.uplift_eur, s.opex_frac, s.electrolyzer_mw, s.capex_eur_kw,
+         CASE WHEN s.wacc = 0 THEN CAST(s.lifetime_years AS DOUBLE)
+              ELSE (1 - pow(1 + s.wacc, -s.lifetime_years)) / s.wacc END AS af
+  FROM uplift u JOIN h2_scenarios s USING (scenario_id)
+), b AS (
+  SELECT *, af * uplift_eur / (1 + opex_frac * af) AS k FROM a
+)
+SELECT site_id, scenario_id, uplift_eur, af AS annuity_factor, k AS breakeven_capex_eur,
+       CASE WHEN electrolyzer_mw > 0 THEN k / (electrolyzer_mw * 1000.0) END AS breakeven_capex_eur_kw,
+       capex_eur_kw,
+       CASE WHEN capex_eur_kw <> 0 AND electrolyzer_mw > 0
+            THEN 100.0 * (k / (electrolyzer_mw * 1000.0) - capex_eur_kw) / capex_eur_kw END AS capex_headroom_pct
+FROM b"""
+
+ELECTROLYZER_UTILIZATION_SQL = f"""WITH {DISPATCH_SQL}, m AS (
+  SELECT site_id, scenario_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS hours,
+         count(*) FILTER (WHERE electrolyzer_mw > 0) AS operating_hours,
+         sum(electrolyzer_mw) AS energy_mwh, sum(h2_kg) AS h2_kg
+  FROM dispatch GROUP BY ALL
+)
+SELECT m.site_id, m.scenario_id, m.month, m.hours, m.operating_hours, m.energy_mwh, m.h2_kg,
+       CASE WHEN s.electrolyzer_mw > 0 THEN m.energy_mwh / s.electrolyzer_mw END AS full_load_hours,
+       CASE WHEN s.electrolyzer_mw > 0 THEN 100.0 * m.energy_mwh / (s.electrolyzer_mw * m.hours) END
+         AS utilization_pct
+FROM m JOIN h2_scenarios s USING (scenario_id)"""

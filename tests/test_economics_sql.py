@@ -29,6 +29,8 @@ CASES = [
     (E.notable_months, E.NOTABLE_MONTHS_SQL),
     (E.fleet_scenario_summary, E.FLEET_SCENARIO_SUMMARY_SQL),
     (E.scenario_sensitivity, E.SCENARIO_SENSITIVITY_SQL),
+    (E.breakeven_capex, E.BREAKEVEN_CAPEX_SQL),
+    (E.electrolyzer_utilization, E.ELECTROLYZER_UTILIZATION_SQL),
 ]
 
 

@@ -202,3 +202,19 @@ def test_scenario_variants_vary_one_parameter(spark):
             assert changed == ([r.parameter] if o[r.parameter] != 0 else [])
             assert close(r[r.parameter], o[r.parameter] * r.factor) and close(r.value, r[r.parameter])
         assert r.wacc == o.wacc and r.kwh_per_kg == o.kwh_per_kg
+
+
+@pytest.mark.parametrize("wacc", [0.07, 0.0])
+def test_breakeven_capex_gives_zero_npv(spark, wacc):
+    s = scen(spark, wacc=wacc)
+    uplift = spark.createDataFrame([(1, 1, 9.0e6), (2, 1, -1.0e6)], "site_id long, scenario_id long, uplift_eur double")
+    got = {r.site_id: r for r in V.breakeven_capex(uplift, s).collect()}
+    for site, r in got.items():
+        # Re-appraise the same farm with the break-even CAPEX per kW: its NPV is zero.
+        at_breakeven = s.withColumn("capex_eur_kw", F.lit(r.breakeven_capex_eur_kw))
+        flows = V.cash_flows(uplift.filter(F.col("site_id") == site), at_breakeven)
+        npv = V.net_present_value(flows).collect()[0].npv_eur
+        assert close(npv, 0.0, abs_=1e-3)
+    assert got[1].breakeven_capex_eur > 0 > got[2].breakeven_capex_eur
+    if wacc == 0.0:
+        assert got[1].annuity_factor == 20.0
