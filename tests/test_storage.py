@@ -59,8 +59,10 @@ def test_reliability_never_falls_with_capacity(spark):
 
 @pytest.mark.parametrize("job,sql", [(ST.storage_balance, ST.STORAGE_BALANCE_SQL),
                                      (ST.supply_reliability, ST.SUPPLY_RELIABILITY_SQL),
-                                     (ST.storage_sizing_study, ST.STORAGE_SIZING_STUDY_SQL)],
-                         ids=["storage_balance", "supply_reliability", "storage_sizing_study"])
+                                     (ST.storage_sizing_study, ST.STORAGE_SIZING_STUDY_SQL),
+                                     (ST.storage_monthly_summary, ST.STORAGE_MONTHLY_SUMMARY_SQL)],
+                         ids=["storage_balance", "supply_reliability", "storage_sizing_study",
+                              "storage_monthly_summary"])
 def test_matches_recursive_sql(spark, sf001, duck001, job, sql):
     assert assert_same_rows(job(spark, sf001), duck001, sql, rel=1e-6) > 0
 
