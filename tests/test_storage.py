@@ -98,3 +98,34 @@ def test_sweep_matches_step_by_step_walk(spark, block_hours):
                 level = min(max(n, 0.0), cap)
             r = got[(site, c)]
             assert r.hours == len(xs) and close(r.unmet_kg, unmet, abs_=1e-6)
+
+
+def test_ledger_matches_step_by_step_walk_on_random_flows(spark):
+    import random
+    rnd = random.Random(5)
+    t0 = dt.datetime(2024, 1, 1)
+    cases = []
+    for key in range(1, 7):
+        n = rnd.choice([1, 2, 23, 24, 25, 200])
+        cap = rnd.choice([0.0, 500.0, 1000.0, 20000.0])
+        start = rnd.choice([0.0, cap / 2.0, cap])
+        flows = [rnd.choice([0.0, 0.0, 100.0, 699.0, 700.0, 1500.0, 50000.0]) for _ in range(n)]
+        cases.append((key, cap, start, flows))
+    rows = [(k, k, t0 + dt.timedelta(hours=3 * i), x) for k, _, _, xs in cases for i, x in enumerate(xs)]
+    flows_df = spark.createDataFrame(rows, "site_id long, scenario_id long, ts timestamp, inflow_kg double")
+    params = spark.createDataFrame([(k, cap, 700.0, start) for k, cap, start, _ in cases],
+                                   "scenario_id long, cap_kg double, demand_kg_h double, start_kg double")
+    for bh in (1, 24, 72):
+        got = {}
+        for r in S.bounded_ledger(flows_df, params, ["site_id", "scenario_id"], ["scenario_id"], bh).collect():
+            got.setdefault(r.site_id, []).append(r)
+        for k, cap, start, xs in cases:
+            led = sorted(got[k], key=lambda r: r.ts)
+            assert len(led) == len(xs)
+            level = start
+            for r, x in zip(led, xs):
+                net = level + x - 700.0
+                level = min(max(net, 0.0), cap)
+                assert close(r.storage_level_kg, level, abs_=1e-6)
+                assert close(r.unmet_demand_kg, max(-net, 0.0), abs_=1e-6)
+                assert close(r.overflow_kg, max(net - cap, 0.0), abs_=1e-6)
