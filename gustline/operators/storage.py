@@ -131,7 +131,13 @@ def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_k
     vectorized Pandas UDFs over Arrow batches of block arrays; the openings
     are plain Spark work over the small triples.
     """
-    blocks = block_arrays(flows, keys, block_hours).join(
+    return ledger_from_blocks(block_arrays(flows, keys, block_hours), params, keys, param_key)
+
+
+def ledger_from_blocks(blocks: DataFrame, params: DataFrame, keys: list[str],
+                       param_key: list[str]) -> DataFrame:
+    """The hourly ledger from block arrays made by ``block_arrays`` (see ``bounded_ledger``)."""
+    blocks = blocks.join(
         checked_broadcast(params.select(*param_key, F.col("cap_kg").alias("_cap"),
                                   F.col("demand_kg_h").alias("_demand"),
                                   F.col("start_kg").alias("_start"))), param_key)
@@ -237,7 +243,13 @@ def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[floa
     (all sizes at once); the block arrays are built by one shuffle, and only
     small per-size summaries are shuffled after that.
     """
-    blocks = block_arrays(flows, keys, block_hours).join(
+    return unmet_from_blocks(block_arrays(flows, keys, block_hours), params, capacities, keys, param_key)
+
+
+def unmet_from_blocks(blocks: DataFrame, params: DataFrame, capacities: list[float],
+                      keys: list[str], param_key: list[str]) -> DataFrame:
+    """The sizing sweep from block arrays made by ``block_arrays`` (see ``unmet_by_capacity``)."""
+    blocks = blocks.join(
         checked_broadcast(params.select(*param_key, F.col("demand_kg_h").alias("_demand"))), param_key)
     caps_kg = [float(c) * 1000.0 for c in capacities]
     summarize = _summary_udf(caps_kg)
