@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.plans.common import CLEAN_WIND_SQL, mean_speeds, ramp_hours, ramp_sql, zone_prices
+from gustline.plans.common import CLEAN_WIND_SQL, PRICES_SQL, mean_speeds, ramp_hours, ramp_sql, zone_prices
 from gustline.session import new_run_dir
 from gustline.sources.orders import latest_orders
 from gustline.sources.sinks import write_csv
@@ -62,6 +62,24 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_q")[1].alias("p50_eur_mwh"), F.col("_q")[2].alias("p95_eur_mwh")))
 
 
+def zone_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-ahead price shape per zone, month of year and UTC hour of day.
+
+    Hours, mean, lowest and highest price and the share of negative-price
+    hours for each hour of the day: when in the day an electrolyzer can buy
+    power cheaply, month by month.  The same month of different years is
+    merged.
+    """
+    price = F.col("price_eur_mwh")
+    agg = zone_prices(spark, data_dir).groupBy(
+        "zone_id", F.month("ts").alias("month"), F.hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg(price).alias("mean_eur_mwh"),
+        F.min(price).alias("min_eur_mwh"), F.max(price).alias("max_eur_mwh"),
+        F.count_if(price < 0).alias("_neg"))
+    return agg.select("zone_id", "month", "hour", "n_hours", "mean_eur_mwh", "min_eur_mwh", "max_eur_mwh",
+                      (100.0 * F.col("_neg") / F.col("n_hours")).alias("negative_pct"))
+
+
 def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct grid cells and hours per farm (HyperLogLog sketches)."""
     w = read_table(spark, data_dir, "wind_obs")
@@ -197,3 +215,9 @@ GROUP BY s.site_id, s.day, s.hour"""
 WIND_SPEED_EXPORT_SQL = f"""WITH {CLEAN_WIND_SQL}
 SELECT site_id, ts AS valid_time, wind_speed_ms AS wind_speed, CAST(hour(ts) AS INTEGER) AS hour,
        CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(month(ts) AS INTEGER) AS month FROM mean_speed"""
+
+ZONE_PRICE_PROFILE_SQL = f"""WITH {PRICES_SQL}
+SELECT zone_id, CAST(month(ts) AS INTEGER) AS month, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_hours,
+       avg(price_eur_mwh) AS mean_eur_mwh, min(price_eur_mwh) AS min_eur_mwh, max(price_eur_mwh) AS max_eur_mwh,
+       100.0 * count(*) FILTER (WHERE price_eur_mwh < 0) / count(*) AS negative_pct
+FROM prices GROUP BY ALL"""

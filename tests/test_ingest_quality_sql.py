@@ -23,6 +23,7 @@ CASES = [
     (Q.coverage_profile, Q.COVERAGE_PROFILE_SQL),
     (Q.late_delivery_report, Q.LATE_DELIVERY_REPORT_SQL),
     (Q.wind_speed_distribution, Q.WIND_SPEED_DISTRIBUTION_SQL),
+    (Q.zone_price_profile, Q.ZONE_PRICE_PROFILE_SQL),
     (Q.capacity_factor, Q.CAPACITY_FACTOR_SQL),
     (Q.order_revisions, Q.ORDER_REVISIONS_SQL),
     (Q.decision_heatmap, Q.DECISION_HEATMAP_SQL),
