@@ -256,30 +256,57 @@ def all_parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def with_node(documents: DataFrame) -> DataFrame:
+    """Adds ``node``: a 64-bit hash that equal texts share; null for a null text or one without a word."""
+    return documents.withColumn("node", F.when(F.col("text").rlike(r"(?U)\w"), F.xxhash64("text")))
+
+
+def class_members(rows: DataFrame) -> DataFrame:
+    """(node, class_id, chosen_id) of the texts in classes of two rows and more, from (doc_id, text, node) rows.
+
+    ``chosen_id`` is the id of the row that stands for the class, null in all texts but one.
+    """
+    folder = new_run_dir(rows.sparkSession, "duplicates")
+    texts = rows.where("node is not null").groupBy("node").agg(F.first("text").alias("text"))
+    signed = stored(text_signatures(texts), f"{folder}/signed")
+    copies = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    placed = copies.join(near_links(signed, folder), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = F.min(F.struct(F.col("least_id").isNull().alias("unnamed"), "least_id", "node")).alias("first")
+    classes = placed.groupBy("component").agg(first, F.sum("copies").alias("copies")).where("copies > 1")
+    return placed.select("node", "component").join(classes, "component").select(
+        "node", F.col("first.least_id").alias("class_id"), F.when(F.col("node") == F.col("first.node"), F.col("first.least_id")).alias("chosen_id")
+    )
+
+
 def duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, kept) of every (doc_id, text) row.
 
     A class holds equal texts and texts linked by near duplicates; its id is its smallest doc_id, and that row is
-    kept.  Equal texts are joined to one node first.  Null texts and texts without a word are copies of nothing; a
-    null id never names a class that has other ids.
+    kept.  Null texts and texts without a word are copies of nothing.  Rows that repeat both id and text are kept or
+    not together; rows without an id are kept only outside classes.
     """
-    folder = new_run_dir(documents.sparkSession, "duplicates")
-    rows = documents.toDF("doc_id", "text").withColumn("node", F.when(F.col("text").rlike(r"(?U)\w"), F.xxhash64("text")))
-    copies = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("text").alias("text"))
-    signed = stored(text_signatures(copies.select("node", "text")), f"{folder}/signed")
-    parts = near_links(signed, folder)
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
-    placed = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    classes = placed.groupBy("component").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("copies")).where("copies > 1")
-    members = placed.select("node", "component").join(classes, "component").select("node", "class_id")
-    return (
-        rows.select("doc_id", "node")
-        .join(members, "node", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    rows = with_node(documents.toDF("doc_id", "text"))
+    found = rows.select("doc_id", "node").join(class_members(rows).withColumn("copied", F.lit(True)), "node", "left")
+    return found.select(
+        "doc_id",
+        F.when(F.col("copied"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
+        (F.col("copied").isNull() | F.coalesce(F.col("doc_id") == F.col("chosen_id"), F.lit(False))).alias("kept"),
     )
 
 
+def without_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents with one row of each class of copies; all columns stay.
+
+    A class without any id keeps one of its rows as well.
+    """
+    rows = with_node(documents)
+    members = stored(class_members(rows.select("doc_id", "text", "node")), f"{new_run_dir(documents.sparkSession, 'members')}")
+    alone = rows.join(members.select("node"), "node", "left_anti")
+    chosen = members.where("chosen_id is not null or class_id is null").select("node", "chosen_id")
+    kept = rows.join(chosen, "node").where(F.col("doc_id").eqNullSafe(F.col("chosen_id"))).dropDuplicates(["node"])
+    return alone.select(documents.columns).union(kept.select(documents.columns))
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact and near copies among all documents (five-word shingles, similarity of 0.8 or more), by class."""
     return duplicate_classes(table(spark, data_dir, "documents").select("doc_id", "text"))
