@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gustline.llm.texts import table, text_column
 
 FEATURES = 2**16
-LENGTHS = (3, 4, 5)
+LENGTHS = (3, 4)
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: (rule, verdict): a host with its subdomains, then the start of the path.
@@ -25,6 +25,26 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
+#: Labelled addresses (host and path) of kinds of sites that corpora leave out, and of ordinary ones.
+UNWANTED = """
+    online-casino.net/slots  casino-royal.com/bonus  www.best-casino.org/en/12  play-poker.com/table/3  poker-win.net/
+    sports-bets.com/odds  free-betting.net/tips  m.bets-today.com/live.html  lottery-win.org/jackpot  big-win.com/free-spins
+    cheap-viagra.com/order  buy-pills.net/en/77  pills-online.org/shop  cheap-meds.com/de/5  diet-pills.com/fr/910.html
+    adult-videos.com/watch  www.adult-chat.net/en/4  xxx-movies.com/hd  sexy-girls.net/gallery  x-cams.com/live
+    ads-server.net/click  ad-tracker.com/pixel.gif  track-clicks.net/r  adserver.com/banner/3  m.track-ads.org/en/8
+    spam-blog.net/post/1  seo-spam.com/links  link-farm.net/page/2  content-farm.org/en/31  backlinks-farm.com/es/6
+    free-followers.com/get  payday-loans.net/apply  free-gift-cards.com/claim  cheap-watches.net/replica  warez-crack.com/keygen
+""".split()
+ORDINARY = """
+    www.city-library.com/catalogue  news.daily-post.com/en/2041  university.net/courses/12  blog.gardening.net/2021/roses.html
+    museum.com/de/ausstellung  www.weather.com/forecast  docs.python.org/3/tutorial  en.encyclopedia.net/wiki/Winter
+    m.train-times.com/en/318  recipes.net/fr/tarte.html  shop.books.com/item/5512  www.hospital.com/en/4033/
+    forum.cycling.net/en/981  school.net/es/7731  blog.travel-notes.com/fr/404.html  www.parliament.gov/bills/77
+    science-journal.com/en/6650  music-school.net/lessons  www.farmers-market.com/stalls  hotel-alpen.com/de/zimmer
+    m.chess.net/en/10  theatre.com/en/9  photos.net/album/81  www.bank.com/branches  history.org/fr/2210  maps.net/de/5104.html
+    research.edu/papers/1999  blog.astronomy.com/en/3302.html  www.football.net/results  cinema.com/es/1288  m.radio.net/fr/63
+    www.thesaurus.com/browse/thing  translation.net/en/4470  the-history.com/de/1207  winter-sports.com/en/815  station.com/fr/96
+""".split()
 
 
 def host_of(url: Column) -> Column:
@@ -85,7 +105,7 @@ def with_rules(rules: Sequence[tuple[str, str]]) -> UrlFilter:
     return UrlFilter(by_host, np.zeros(FEATURES))
 
 
-def learn_urls(addresses: Sequence[str], blocked: Sequence[bool], rules: Sequence[tuple[str, str]], epochs: int = 5, rate: float = 0.5) -> UrlFilter:
+def learn_urls(addresses: Sequence[str], blocked: Sequence[bool], rules: Sequence[tuple[str, str]], epochs: int = 30, rate: float = 0.5) -> UrlFilter:
     """Logistic regression by stochastic gradient steps over a small labelled table of host + path."""
     model = with_rules(rules)
     found = [features(a) for a in addresses]
@@ -97,19 +117,13 @@ def learn_urls(addresses: Sequence[str], blocked: Sequence[bool], rules: Sequenc
     return model
 
 
-def page_verdicts(spark: SparkSession, data_dir: str, most_labelled: int = 10_000) -> DataFrame:
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the URL of every page: page_id, host, path, rule, verdict, score.
 
-    The rules decide where one fits.  Pages with a rule also form the small labelled table, about ``most_labelled``
-    rows picked by a hash of the URL, from which the regression for all other URLs is trained.  A null URL, or one
-    without ://, has an empty host and path and gets the regression's verdict too.
+    The rules decide where one fits; the regression, trained on the labelled addresses above, judges all other URLs.
+    A null URL, or one without ://, has an empty host and path and gets the regression's verdict too.
     """
+    model = learn_urls([*UNWANTED, *ORDINARY], [True] * len(UNWANTED) + [False] * len(ORDINARY), RULES)
     pages = table(spark, data_dir, "pages").select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    by_rule = with_rules(RULES).column(F.col("host"), F.col("path"))
-    rate = most_labelled / max(pages.count(), 1)
-    sample = pages.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < rate * 1_000_000)
-    labelled = sample.select(F.concat("host", "path").alias("address"), by_rule.alias("found")).where("found.rule is not null")
-    rows = labelled.select("address", (F.col("found.verdict") == "block").alias("blocked")).orderBy("address", "blocked").toArrow()
-    model = learn_urls(rows["address"].to_pylist(), rows["blocked"].to_pylist(), RULES)
     judged = pages.withColumn("found", model.column(F.col("host"), F.col("path")))
     return judged.select("page_id", "host", "path", "found.rule", "found.verdict", "found.score")
