@@ -35,9 +35,22 @@ def build_session(app_name: str = "gustline", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    share_package(spark)
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Put the folder of this package on the import path of the Python workers.
+
+    Functions that run on executors import the package there; this lets a session find it that was started from
+    another folder.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, paths)])
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session zone to UTC; calendar work is defined on UTC instants."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
