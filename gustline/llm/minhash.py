@@ -299,12 +299,12 @@ def without_duplicates(documents: DataFrame) -> DataFrame:
 
     A class without any id keeps one of its rows as well.
     """
-    rows = with_node(documents)
+    rows = with_node(documents.select("doc_id", "text", F.struct(*documents.columns).alias("document")))
     members = stored(class_members(rows.select("doc_id", "text", "node")), f"{new_run_dir(documents.sparkSession, 'members')}")
     alone = rows.join(members.select("node"), "node", "left_anti")
     chosen = members.where("chosen_id is not null or class_id is null").select("node", "chosen_id")
     kept = rows.join(chosen, "node").where(F.col("doc_id").eqNullSafe(F.col("chosen_id"))).dropDuplicates(["node"])
-    return alone.select(documents.columns).union(kept.select(documents.columns))
+    return alone.select("document.*").union(kept.select("document.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

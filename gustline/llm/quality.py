@@ -93,7 +93,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 20_0
         .select(text_column(lambda: statistics, "array<double>")(F.col("text")).alias("x"), F.col("label").cast("double").alias("y"))
         .toArrow()
     )
-    x = np.array(rows["x"].to_pylist(), np.float64).reshape(rows.num_rows, -1)
+    x = np.array(rows["x"].to_pylist(), np.float64).reshape(-1, document_statistics([]).shape[1])
     return train(x, rows["y"].to_numpy())
 
 

@@ -11,11 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.session import share_package
+
 SLICE_BYTES = 1_000_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
+    share_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
