@@ -19,13 +19,18 @@ PRICE_SPACE_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 REDISPATCH_FORM = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2})?[+-]\d{2}:\d{2}$"
 
 
+def stripped(text: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"(?U)^\s+|\s+$", "")
+
+
 def _ts(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(text, F.lit(pattern))
 
 
 def price_export_instant(date_text: Column | str) -> Column:
     """UTC instant of a price-export time text, NULL when it does not parse."""
-    t = F.trim(F.col(date_text) if isinstance(date_text, str) else date_text)
+    t = stripped(date_text)
     return (F.when(t.rlike(PRICE_T_OFFSET), _ts(t, "yyyy-MM-dd'T'HH:mmXXX"))
             .when(t.rlike(PRICE_SPACE_OFFSET), _ts(t, "yyyy-MM-dd HH:mm:ssXXX"))
             .when(t.rlike(PRICE_SPACE_UTC),
@@ -34,7 +39,7 @@ def price_export_instant(date_text: Column | str) -> Column:
 
 def redispatch_instant(date_text: Column | str) -> Column:
     """UTC instant of a redispatch time text, NULL when it does not parse."""
-    t = F.trim(F.col(date_text) if isinstance(date_text, str) else date_text)
+    t = stripped(date_text)
     norm = F.regexp_replace(t, " ", "T")
     return (F.when(t.rlike(REDISPATCH_FORM),
                    F.coalesce(_ts(norm, "yyyy-MM-dd'T'HH:mmXXX"),

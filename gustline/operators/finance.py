@@ -69,21 +69,22 @@ def net_present_value(flows: DataFrame) -> DataFrame:
             .withColumn("profitable", F.col("npv_eur") > 0))
 
 
-# NPV of the key's flow array at rate r, as a Spark SQL lambda body.
-_NPV = "aggregate(flows, 0D, (acc, f) -> acc + f.cf / power(1D + {r}, f.year))"
+# NPV at rate r of the key's yearly flows, last year first, as a Spark SQL lambda body.  Dividing once per year
+# never divides by a power that has shrunk to zero, however long the project.
+_NPV = "aggregate(flows, 0D, (acc, f) -> acc / (1D + {r}) + f.cf)"
 _LO, _HI, _STEPS = -0.999999, 1.0e6, 200
 
 
 def internal_rate_of_return(flows: DataFrame) -> DataFrame:
-    """Rate r > -1 at which the NPV of a key's flows is 0; NULL if there is none.
+    """Rate r > -1 at which the NPV of a key's flows (one per year, from year 0) is 0; NULL if there is none.
 
     Bisection on [-0.999999, 1e6] for a fixed number of halvings, far past the
     1e-9 accuracy asked of the rate.  Flows whose NPV has the same sign at both
     ends of the bracket (no repayment, or all flows zero) have no rate.
     """
     grouped = flows.groupBy(*KEYS).agg(
-        F.collect_list(F.struct(F.col("year").alias("year"),
-                                F.col("cash_flow_eur").alias("cf"))).alias("flows"))
+        F.sort_array(F.collect_list(F.struct(F.col("year").alias("year"), F.col("cash_flow_eur").alias("cf"))),
+                     asc=False).alias("flows"))
     npv_lo = _NPV.format(r=f"{_LO}D")
     npv_hi = _NPV.format(r=f"{_HI}D")
     mid = "((s.lo + s.hi) / 2D)"

@@ -12,11 +12,18 @@ from gustline.plans.common import (CLEAN_WIND_SQL, PRICES_SQL, ramp_hours, ramp_
 from gustline.session import new_run_dir
 from gustline.sources.redispatch import parse_redispatch, redispatch_rows
 from gustline.sources.sinks import write_parquet
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_table, table_path
+
+
+def redispatch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The redispatch log with only those declared columns that its files hold, so a missing one is noticed."""
+    found = spark.read.parquet(table_path(data_dir, "redispatch_log")).columns
+    log = read_table(spark, data_dir, "redispatch_log")
+    return log.select([c for c in log.columns if c in found])
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return redispatch_rows(read_table(spark, data_dir, "redispatch_log"))
+    return redispatch_rows(redispatch_log(spark, data_dir))
 
 
 def ingest_redispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +100,7 @@ def congestion_study(spark: SparkSession, data_dir: str) -> DataFrame:
     and the curtailment rate per farm.
     """
     run = new_run_dir(spark, "congestion_study", data_dir)
-    parsed = parse_redispatch(read_table(spark, data_dir, "redispatch_log"))
+    parsed = parse_redispatch(redispatch_log(spark, data_dir))
     write_parquet(parsed.filter(F.col("reason").isNotNull()).drop("ts", "curtailment_mw"),
                   f"{run}/dropped_rows")
     write_parquet(parsed.filter(F.col("reason").isNotNull()).groupBy("region_id", "reason")

@@ -54,7 +54,7 @@ def build_hourly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = hourly_facts(spark, data_dir).withColumn("month", F.date_format("ts", "yyyy-MM"))
     path = write_parquet(hourly, new_run_dir(spark, "hourly_table", data_dir) + "/hourly",
                          partition_by=["site_id", "month"])
-    return spark.read.parquet(path).select(*M.HOURLY_COLUMNS)
+    return spark.read.schema(hourly.schema).parquet(path).select(*M.HOURLY_COLUMNS)
 
 
 def baseline_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

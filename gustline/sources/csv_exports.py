@@ -30,16 +30,16 @@ CURTAILMENT_HEADERS = ("DE (TenneT) Load decrease (current-induced)",
 # Substrings that together identify a price column when no header is named.
 PRICE_HEADER_PARTS = ("Price", "EUR")
 
-#: Widest file the readers accept (columns).
-MAX_COLUMNS = 64
-
 
 def _positional(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+    """Every row of every file as an array of trimmed fields, as wide as the widest line."""
+    lines = spark.read.option("pathGlobFilter", file_glob).text(folder)
+    width = lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     raw = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
            .option("pathGlobFilter", file_glob).csv(folder))
     return raw.select(F.col("_metadata.file_path").alias("source_file"),
-                      F.array(*[F.trim(F.col(f"c{i}")) for i in range(MAX_COLUMNS)]).alias("fields"))
+                      F.array(*[F.trim(F.col(f"c{i}")) for i in range(width)]).alias("fields"))
 
 
 def _is_header(fields: str = "fields") -> F.Column:
@@ -48,9 +48,12 @@ def _is_header(fields: str = "fields") -> F.Column:
 
 
 def _headers(rows: DataFrame) -> DataFrame:
-    """One header row per file: the row holding the time column's header."""
-    return (rows.filter(_is_header())
-            .groupBy("source_file").agg(F.max("fields").alias("header")))
+    """One header row per file: the row holding the time column's header.  Fails naming files that have none."""
+    heads = rows.groupBy("source_file").agg(F.max(F.when(_is_header(), F.col("fields"))).alias("header"))
+    lost = [r["source_file"] for r in heads.filter("header IS NULL").limit(5).collect()]
+    if lost:
+        raise ValueError(f"no column {TIME_HEADER!r} in {lost}")
+    return heads
 
 
 def _pick(position: str, cast: str | None = None) -> F.Column:

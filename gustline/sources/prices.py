@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.timeparse import price_export_instant
+from gustline.functions.timeparse import price_export_instant, stripped
 
 
 def classify_price_rows(ticks: DataFrame) -> DataFrame:
     """Add ``ts`` (UTC instant or NULL) and ``reason`` (NULL for kept rows)."""
-    text = F.trim(F.col("date_text"))
+    text = stripped("date_text")
     ts = price_export_instant("date_text")
     reason = (F.when(F.col("date_text").isNull() | (text == ""), F.lit("units"))
               .when(ts.isNull(), F.lit("bad_time"))

@@ -47,14 +47,17 @@ class WindTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def log(self) -> DataFrame:
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        """One of the table's folders; empty while it does not exist yet."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def committed(self, batch_id: int) -> bool:
-        return self.log().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def log(self) -> DataFrame:
+        return self._stored("log", LOG_SCHEMA)
 
     def _current_versions(self) -> DataFrame:
         per_date = self.log().select("seq", "version", F.explode("dates").alias("valid_date"))
@@ -64,22 +67,17 @@ class WindTable:
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch, with ``wind_speed_ms``."""
-        try:
-            parts = self.spark.read.schema(PARTS_SCHEMA).parquet(f"{self.path}/parts")
-        except AnalysisException:
-            parts = self.spark.createDataFrame([], PARTS_SCHEMA)
-        rows = parts.join(checked_broadcast(self._current_versions()), ["valid_date", "version"])
+        rows = self._stored("parts", PARTS_SCHEMA).join(checked_broadcast(self._current_versions()), ["valid_date", "version"])
         return rows.select(*WIND_COLUMNS,
                            F.sqrt(F.col("u100") ** 2 + F.col("v100") ** 2).alias("wind_speed_ms"))
 
-    def merge(self, deliveries: DataFrame, batch_id: int) -> bool:
-        """Merge one batch of deliveries; returns False if the batch was already committed.
+    def merge(self, deliveries: DataFrame, batch_id: int) -> None:
+        """Merge one batch of deliveries.
 
         Unusable rows never reach the table.  Only the dates present in the
-        batch are read back and rewritten.
+        batch are read back and rewritten.  A batch id seen before is merged
+        like any other: repeated rows change nothing, new ones are not lost.
         """
-        if self.committed(batch_id):
-            return False
         incoming = _best(usable_wind(deliveries).select(*WIND_COLUMNS)) \
             .withColumn("valid_date", F.to_date("valid_time"))
         last = self.log().agg(F.max("seq")).first()[0]
@@ -92,14 +90,13 @@ class WindTable:
         current = self.read().withColumn("valid_date", F.to_date("valid_time")) \
             .join(checked_broadcast(dates), "valid_date", "left_semi").select(*WIND_COLUMNS, "valid_date")
         merged = _best(current.unionByName(incoming)).withColumn("version", F.lit(version))
-        (merged.repartition("valid_date").write.mode("append")
+        (merged.hint("rebalance", "valid_date").write.mode("append")
          .partitionBy("valid_date", "version").parquet(f"{self.path}/parts"))
         entry = dates.agg(F.collect_list("valid_date").alias("dates")).select(
             F.lit(batch_id).cast("long").alias("batch_id"), F.lit(seq).cast("long").alias("seq"),
             F.lit(version).alias("version"),
             "dates")
         entry.write.mode("append").parquet(f"{self.path}/log")
-        return True
 
 
 def received_batches(wind: DataFrame, batch_days: int = 7) -> DataFrame:

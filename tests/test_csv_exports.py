@@ -97,3 +97,16 @@ def test_price_file_without_price_column_fails(spark):
     folder = _folder({"prices_1_x.csv": "Date (GMT+1),Volume\n2024-01-01T01:00+01:00,3\n"})
     with pytest.raises(ValueError, match="price column"):
         read_price_csv(spark, folder)
+
+
+def test_wide_files_and_files_without_header(spark, tmp_path):
+    import pytest
+    from gustline.sources.csv_exports import TIME_HEADER, read_price_csv
+    names = [TIME_HEADER, *(f"column {i}" for i in range(80)), "Price (EUR/MWh)"]
+    row = ["2024-01-01T00:00+01:00", *("0" for _ in range(80)), "12.5"]
+    (tmp_path / "prices_4_wide.csv").write_text(",".join(names) + "\n" + ",".join(row) + "\n")
+    got = read_price_csv(spark, str(tmp_path)).collect()
+    assert [(r.zone_id, r.day_ahead_eur_mwh) for r in got] == [(4, 12.5)]
+    (tmp_path / "prices_5_other.csv").write_text("Zeit,Price (EUR/MWh)\n2024-01-01T00:00+01:00,3\n")
+    with pytest.raises(ValueError, match="prices_5_other"):
+        read_price_csv(spark, str(tmp_path)).collect()

@@ -218,3 +218,50 @@ def test_breakeven_capex_gives_zero_npv(spark, wacc):
     assert got[1].breakeven_capex_eur > 0 > got[2].breakeven_capex_eur
     if wacc == 0.0:
         assert got[1].annuity_factor == 20.0
+
+
+def test_rate_of_return_of_a_long_project(spark):
+    from gustline.operators.finance import internal_rate_of_return
+    rows = [(1, 1, y, -1000.0 if y == 0 else 100.0) for y in range(61)] + [(2, 1, y, -1000.0 if y == 0 else 10.0) for y in range(61)]
+    flows = spark.createDataFrame(rows, "site_id long, scenario_id long, year int, cash_flow_eur double")
+    for r in internal_rate_of_return(flows).collect():
+        yearly = 100.0 if r.site_id == 1 else 10.0
+        assert abs(sum(yearly / (1 + r.irr) ** y for y in range(1, 61)) - 1000.0) < 1e-4
+
+
+def test_white_space_around_times_is_ignored(spark):
+    from gustline.functions.timeparse import price_export_instant
+    from gustline.sources.prices import classify_price_rows
+    rows = [("\t2024-03-31T03:00+02:00 \t",), ("2024-03-31T03:00+02:00",)]
+    got = spark.createDataFrame(rows, "t string").select(price_export_instant("t")).distinct().collect()
+    assert len(got) == 1 and got[0][0] is not None
+    blank = spark.createDataFrame([("\t", 1.0)], "date_text string, day_ahead_eur_mwh double")
+    assert classify_price_rows(blank).first().reason == "units"
+
+
+def test_hourly_table_keeps_wide_site_ids(spark, sf001):
+    from gustline.plans.economics import build_hourly_table
+    assert dict(build_hourly_table(spark, sf001).dtypes)["site_id"] == "bigint"
+
+
+def test_redispatch_without_curtailment_column_fails(spark, sf001, tmp_path):
+    import pytest
+    from gustline.plans.congestion import ingest_redispatch
+    log = spark.read.parquet(f"{sf001}/redispatch_log.parquet").drop("load_decrease", "load_decrease_mw")
+    log.write.parquet(str(tmp_path / "redispatch_log.parquet"))
+    with pytest.raises(ValueError, match="curtailment"):
+        ingest_redispatch(spark, str(tmp_path))
+
+
+def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    from gustline.sources.sinks import write_parquet
+    from pyspark.sql import functions as F
+    rows = spark.range(400_000).select(F.lit(1).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("value")).repartition(8)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4m")
+    try:
+        write_parquet(rows, str(tmp_path / "days"), partition_by=["day"])
+    finally:
+        spark.conf.set(key, before)
+    assert len(list((tmp_path / "days" / "day=1").glob("*.parquet"))) > 2

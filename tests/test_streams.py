@@ -108,3 +108,18 @@ def test_stream_hourly_power_restart(spark):
                               "stream_daily_energy"])
 def test_matches_sql(spark, sf001, duck001, job, sql):
     assert assert_same_rows(job(spark, sf001), duck001, sql) > 0
+
+
+@pytest.mark.parametrize("job", [ST.stream_wind_upsert, ST.stream_hourly_power, ST.stream_daily_energy])
+def test_feed_in_part_files_gives_the_same_rows(spark, sf001, tmp_path, job):
+    """A large table is a folder of part files; the streams read all of it."""
+    spark.read.parquet(f"{sf001}/wind_obs.parquet").coalesce(1).write.parquet(str(tmp_path / "wind_obs.parquet"))
+    spark.read.parquet(f"{sf001}/farm_sites.parquet").write.parquet(str(tmp_path / "farm_sites.parquet"))
+    assert _rows(job(spark, str(tmp_path))) == _rows(job(spark, sf001))
+
+
+def test_new_rows_under_a_used_batch_id_are_merged(spark):
+    table = WindTable(spark, tempfile.mkdtemp(prefix="tbl-"))
+    for rows in FEED:
+        table.merge(spark.createDataFrame(rows, WIND_OBS), 7)
+    assert _rows(table.read()) == _rows(_expected(spark, FEED))
