@@ -61,7 +61,7 @@ def first_cell_speed(wind: DataFrame) -> DataFrame:
     """Hourly speed per site at its first cell: ``site_id, ts, wind_speed_ms``.
 
     The cell filter runs before the de-duplication, so only first-cell rows
-    are shuffled for the window.
+    are sorted for the window.
     """
     usable = usable_wind(wind)
     at_cell = usable.join(first_cells(usable), ["site_id", "latitude", "longitude"], "left_semi")
