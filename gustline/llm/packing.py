@@ -14,6 +14,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,12 @@ class WordTokens:
         return [b"".join(map(known.__getitem__, each)) if each or not t else self.encode([t])[0] for each, t in zip(words, texts)]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of this worker process, so later tasks find the words of earlier ones."""
+    return WordTokens(path)
+
+
 class Packer:
     """Fills sequences with pieces (length, document, start); ``sequences`` holds those that are full."""
 
@@ -119,7 +126,7 @@ def packed_sequences(documents: DataFrame, tokenizer: str, longest: int = LONGES
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokens(tokenizer), Packer(longest)
+        words, packer = word_tokens(tokenizer), Packer(longest)
         number = TaskContext.get().partitionId() << 33
         held: dict[int, tuple[int | None, bytes]] = {}
         count = 0
