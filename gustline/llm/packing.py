@@ -10,11 +10,11 @@ that each group gets a like mix of single documents and many short ones.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,9 @@ from gustline.llm.texts import slices, table
 LONGEST = 2048
 END_OF_DOCUMENT = np.array([1], "<u4").tobytes()
 STEP_SEQUENCES = 32
-MOST_CACHED = 600_000
+MOST_CACHED = 1_500_000
 #: Control characters that Python counts as white space and the tokenizer does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, context int, step_group long"
 )
@@ -56,8 +56,8 @@ class WordTokens:
         known = self.known
         if len(known) > MOST_CACHED:
             known.clear()
-        words = [[] if SEPARATORS.search(t) else t.split() for t in texts]
-        new = list({w for each in words for w in each if w not in known})
+        words = [[] if any(map(t.__contains__, SEPARATORS)) else t.split() for t in texts]
+        new = list(set(chain.from_iterable(words)).difference(known))
         known.update(zip(new, self.encode(new)))
         return [b"".join(map(known.__getitem__, each)) if each or not t else self.encode([t])[0] for each, t in zip(words, texts)]
 
