@@ -1,4 +1,4 @@
-"""Per-key least-squares trend fits (polynomials of low degree) and their error metrics.
+"""Per-key least-squares trend fits (polynomials) and their error metrics.
 
 A fleet has one fit per farm, so fitting one MLlib model per farm does not
 suit.  Instead Spark aggregates the normal-equation sums per key (x scaled to
@@ -22,21 +22,18 @@ from pyspark.sql import functions as F
 # workers run it without the package being installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_DEGREE = 3
-_COEFS = [f"c{k}" for k in range(MAX_DEGREE + 1)]
-
-
 def _scaled(x: str) -> F.Column:
     lo, hi = F.col("_xlo"), F.col("_xhi")
     return F.when(hi > lo, (2.0 * F.col(x) - lo - hi) / (hi - lo)).otherwise(F.lit(0.0))
 
 
 def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Solve each key's normal equations for its degree (columns s0..s6, t0..t3, degree)."""
+    """Solve each key's normal equations for its degree (power sums s0.., moments t0.. of y, degree)."""
     for pdf in batches:
-        out = np.zeros((len(pdf), MAX_DEGREE + 1))
-        s = pdf[[f"s{k}" for k in range(2 * MAX_DEGREE + 1)]].to_numpy(dtype=float)
-        t = pdf[[f"t{k}" for k in range(MAX_DEGREE + 1)]].to_numpy(dtype=float)
+        top = sum(c.startswith("t") for c in pdf.columns) - 1
+        out = np.zeros((len(pdf), top + 1))
+        s = pdf[[f"s{k}" for k in range(2 * top + 1)]].to_numpy(dtype=float)
+        t = pdf[[f"t{k}" for k in range(top + 1)]].to_numpy(dtype=float)
         deg = pdf["degree"].to_numpy()
         for d in np.unique(deg):
             rows = np.nonzero(deg == d)[0]
@@ -50,7 +47,7 @@ def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 sol = np.stack([np.linalg.lstsq(a[i], b[i], rcond=None)[0] for i in range(len(rows))])
             out[rows, : d + 1] = sol
         res = pdf[[c for c in pdf.columns if c.startswith("_k")]].copy()
-        for k in range(MAX_DEGREE + 1):
+        for k in range(top + 1):
             res[f"c{k}"] = out[:, k]
         yield res
 
@@ -61,27 +58,29 @@ def poly_fit(points: DataFrame, keys: list[str], x: str, y: str, max_degree: int
 
     Degree per key is ``min(max_degree, distinct x - 1)`` (0: the mean).
     ``weight`` counts each point as that many observations (for points that
-    stand for several rows with the same x).  Adds ``degree`` too.
+    stand for several rows with the same x); a point of weight 0 does not
+    shape the fit but gets its fitted value.  Adds ``degree`` too.
     """
     w = F.col(weight) if weight else F.lit(1.0)
+    coefficients = [f"c{k}" for k in range(max_degree + 1)]
     bounds = points.groupBy(*keys).agg(F.min(x).alias("_xlo"), F.max(x).alias("_xhi"),
-                                       F.count_distinct(x).alias("_nx"))
+                                       F.count_distinct(F.when(w > 0, F.col(x))).alias("_nx"))
     p = points.join(bounds, keys).withColumn("_z", _scaled(x))
-    sums = [F.sum(w * F.pow("_z", k)).alias(f"s{k}") for k in range(2 * MAX_DEGREE + 1)]
-    sums += [F.sum(w * F.pow("_z", k) * F.col(y)).alias(f"t{k}") for k in range(MAX_DEGREE + 1)]
+    sums = [F.sum(w * F.pow("_z", k)).alias(f"s{k}") for k in range(2 * max_degree + 1)]
+    sums += [F.sum(w * F.pow("_z", k) * F.col(y)).alias(f"t{k}") for k in range(max_degree + 1)]
     stats = (p.groupBy(*keys).agg(*sums, F.first("_nx").alias("_nx"))
              .withColumn("degree", F.least(F.lit(max_degree), F.col("_nx") - 1).cast("int")))
     renamed = stats.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                           *[f"s{k}" for k in range(2 * MAX_DEGREE + 1)],
-                           *[f"t{k}" for k in range(MAX_DEGREE + 1)], "degree")
+                           *[f"s{k}" for k in range(2 * max_degree + 1)],
+                           *[f"t{k}" for k in range(max_degree + 1)], "degree")
     schema = ", ".join([f"_k{i} {renamed.schema[f'_k{i}'].dataType.simpleString()}"
-                        for i in range(len(keys))] + [f"c{k} double" for k in range(MAX_DEGREE + 1)])
+                        for i in range(len(keys))] + [f"c{k} double" for k in range(max_degree + 1)])
     coefs = renamed.mapInPandas(_solve, schema).select(
-        *[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], *_COEFS)
-    fitted = sum((F.col(f"c{k}") * F.pow("_z", k) for k in range(MAX_DEGREE + 1)), F.lit(0.0))
+        *[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], *coefficients)
+    fitted = sum((F.col(f"c{k}") * F.pow("_z", k) for k in range(max_degree + 1)), F.lit(0.0))
     return (p.join(coefs, keys).join(stats.select(*keys, "degree"), keys)
             .withColumn(name, fitted)
-            .drop("_xlo", "_xhi", "_nx", "_z", *_COEFS))
+            .drop("_xlo", "_xhi", "_nx", "_z", *coefficients))
 
 
 def fit_metrics(fitted: DataFrame, keys: list[str], y: str, f: str) -> DataFrame:

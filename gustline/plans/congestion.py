@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +12,22 @@ from gustline.plans.common import (CLEAN_WIND_SQL, PRICES_SQL, ramp_hours, ramp_
                                    zone_prices)
 from gustline.session import new_run_dir
 from gustline.sources.redispatch import parse_redispatch, redispatch_rows
+from gustline.sources.schemas import REDISPATCH_LOG
 from gustline.sources.sinks import write_parquet
 from gustline.sources.tables import read_table, table_path
 
 
 def redispatch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The redispatch log with only those declared columns that its files hold, so a missing one is noticed."""
-    found = spark.read.parquet(table_path(data_dir, "redispatch_log")).columns
+    """The redispatch log with only those declared columns that its files hold, so a missing one is noticed.
+
+    Without a log, or with an empty folder, there are no rows: nothing was curtailed.
+    """
+    try:
+        found = spark.read.parquet(table_path(data_dir, "redispatch_log")).columns
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], REDISPATCH_LOG)
     log = read_table(spark, data_dir, "redispatch_log")
     return log.select([c for c in log.columns if c in found])
 

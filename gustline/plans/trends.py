@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,30 @@ def daily_poly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.select("site_id", "day", "degree", "fitted_mwh")
 
 
+def degree_errors(daily: DataFrame, max_degree: int) -> DataFrame:
+    """Errors of the trends of degree 1 to ``max_degree`` per farm, on the days they were fitted to and on held-out days.
+
+    Every fourth day is held out.  A degree needs at least two fitted days more than itself; a farm with fewer than
+    four days has no rows.  ``is_best`` marks the degree with the least error on held-out days, ties to the lowest.
+    """
+    days = daily.select("site_id", "day_index", "energy_mwh", F.when(F.col("day_index") % 4 == 3, 0.0).otherwise(1.0).alias("used"))
+    error = (F.col("energy_mwh") - F.col("fitted_mwh")) ** 2
+    used = F.col("used") == 1
+    fits = [poly_fit(days, ["site_id"], "day_index", "energy_mwh", d, weight="used", name="fitted_mwh").groupBy("site_id").agg(
+        F.lit(d).alias("degree"), F.count_if(used).alias("n_fit"), F.count_if(~used).alias("n_holdout"),
+        F.sqrt(F.avg(F.when(used, error))).alias("fit_rmse_mwh"), F.sqrt(F.avg(F.when(~used, error))).alias("holdout_rmse_mwh"))
+        for d in range(1, max_degree + 1)]
+    best = Window.partitionBy("site_id").orderBy("holdout_rmse_mwh", "degree")
+    return (reduce(DataFrame.unionByName, fits).where((F.col("degree") + 1 < F.col("n_fit")) & (F.col("n_holdout") > 0))
+            .withColumn("is_best", F.row_number().over(best) == 1))
+
+
+def trend_degree_selection(spark: SparkSession, data_dir: str, max_degree: int = 6) -> DataFrame:
+    """Which polynomial degree predicts each farm's daily energy best on days it was not fitted to."""
+    daily = write_parquet(daily_rows(curve_hours(spark, data_dir)), new_run_dir(spark, "trend_degree_selection", data_dir) + "/daily")
+    return degree_errors(spark.read.parquet(daily), max_degree)
+
+
 def hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and cubic fits of hourly farm power on month number, one value per hour.
 
