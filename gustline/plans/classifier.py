@@ -75,8 +75,8 @@ def store_classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = store_labels(spark, data_dir)
     write_parquet(labels, f"{run}/labels")
     labels = spark.read.parquet(f"{run}/labels")
-    write_csv(store_hour_rows(labels), f"{run}/store_hours", sort_by=["site_id", "valid_time"])
-    write_csv(store_day_rows(labels), f"{run}/store_days", sort_by=["site_id", "store_day"])
+    write_csv(store_hour_rows(labels), f"{run}/store_hours")
+    write_csv(store_day_rows(labels), f"{run}/store_days")
     write_decision_table(decision_table(labels), f"{run}/decisions")
     model, pred = fit_and_predict(spark, labels, f"{run}/model")
     write_parquet(K.coefficients(spark, model), f"{run}/coefficients")

@@ -63,8 +63,8 @@ def store_day_rows(labels: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_store_hours")))
 
 
-def _csv_round_trip(spark: SparkSession, df: DataFrame, path: str, sort_by: list[str]) -> DataFrame:
-    write_csv(df, path, sort_by=sort_by)
+def _csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    write_csv(df, path)
     return (spark.read.schema(df.schema).option("header", True)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
@@ -73,14 +73,14 @@ def store_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write time and price of every STORE hour as a CSV file set; return it read back."""
     rows = store_hour_rows(store_labels(spark, data_dir))
     path = new_run_dir(spark, "store_hours", data_dir) + "/store_hours"
-    return _csv_round_trip(spark, rows, path, ["site_id", "valid_time"])
+    return _csv_round_trip(spark, rows, path)
 
 
 def store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the UTC dates with at least one STORE hour per farm; return them read back."""
     rows = store_day_rows(store_labels(spark, data_dir))
     path = new_run_dir(spark, "store_days", data_dir) + "/store_days"
-    return _csv_round_trip(spark, rows, path, ["site_id", "store_day"])
+    return _csv_round_trip(spark, rows, path)
 
 
 def decision_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def production_trend_study(spark: SparkSession, data_dir: str) -> DataFrame:
     energy with both fitted values; returns R2, RMSE and MAE per farm and model.
     """
     run = new_run_dir(spark, "production_trend_study", data_dir)
-    write_csv(wind_speed_rows(spark, data_dir), f"{run}/wind_speed", sort_by=["site_id", "valid_time"])
+    write_csv(wind_speed_rows(spark, data_dir), f"{run}/wind_speed")
     monthly = monthly_rows(curve_hours(spark, data_dir))
     write_parquet(monthly, f"{run}/monthly_energy")
     monthly = spark.read.parquet(f"{run}/monthly_energy")

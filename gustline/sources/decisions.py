@@ -26,9 +26,8 @@ def decision_table(rows: DataFrame, power: str = "farm_power_mw", price: str = "
 
 
 def write_decision_table(table: DataFrame, path: str) -> str:
-    """Write as CSV with a header, range-sorted by farm, date and hour."""
-    (table.orderBy("site_id", "date", "hour").write.mode("errorifexists")
-     .option("header", True).csv(path))
+    """Write as CSV with a header, in no particular row order."""
+    table.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 

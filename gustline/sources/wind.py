@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.physics import usable_components, wind_speed
+from gustline.operators.dims import checked_broadcast
+from gustline.session import new_run_dir
+from gustline.sources.sinks import write_parquet
 
 CELL_KEY = ["site_id", "valid_time", "latitude", "longitude"]
 WIND_COLUMNS = ["site_id", "valid_time", "latitude", "longitude", "u100", "v100", "received_at"]
@@ -60,11 +63,13 @@ def first_cells(usable: DataFrame) -> DataFrame:
 def first_cell_speed(wind: DataFrame) -> DataFrame:
     """Hourly speed per site at its first cell: ``site_id, ts, wind_speed_ms``.
 
-    The cell filter runs before the de-duplication, so only first-cell rows
-    are sorted for the window.
+    The cells, one row per site, are written first and then broadcast (up to a
+    checked size), so the feed is filtered where it is read and only
+    first-cell rows are shuffled for the de-duplication.
     """
-    usable = usable_wind(wind)
-    at_cell = usable.join(first_cells(usable), ["site_id", "latitude", "longitude"], "left_semi")
+    spark, usable = wind.sparkSession, usable_wind(wind)
+    cells = spark.read.parquet(write_parquet(first_cells(usable), new_run_dir(spark, "first_cells")))
+    at_cell = usable.join(checked_broadcast(cells), ["site_id", "latitude", "longitude"], "left_semi")
     return latest_deliveries(at_cell).select(
         "site_id", F.col("valid_time").alias("ts"), "wind_speed_ms")
 

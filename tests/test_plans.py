@@ -6,7 +6,7 @@ import pytest
 
 from gustline.plans import classifier, congestion, decisions, economics, ingest, quality, storage, trends
 from gustline.sources.tables import read_table
-from gustline.sources.wind import latest_deliveries, usable_wind
+from gustline.sources.wind import first_cell_speed, latest_deliveries, usable_wind
 
 JOBS = [economics.economics_study, economics.monthly_revenue, economics.top_sites_by_npv,
         economics.first_hours_preview, congestion.congestion_study, congestion.congestion_first_dispatch,
@@ -27,6 +27,17 @@ def test_duplicates_collapse_before_the_shuffle(spark, sf001):
     assert any("WindowGroupLimit" in line for line in lines[first_exchange + 1:]), plan
 
 
+def test_first_cell_is_picked_before_the_shuffle(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(first_cell_speed(read_table(spark, sf001, "wind_obs")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line]) == 1, plan
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_plan_is_distributed(spark, sf001, job):
     plan = _plan(job(spark, sf001))
