@@ -9,10 +9,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from gustline.plans import (classifier, congestion, decisions, economics, ingest, quality, storage,
-                            streams, trends)
+from gustline.plans import (availability, classifier, congestion, decisions, economics, ingest, investment, quality,
+                            storage, streams, trends)
 
-JOB_MODULES = [economics, ingest, congestion, quality, decisions, storage, trends, classifier, streams]
+JOB_MODULES = [economics, ingest, congestion, quality, decisions, storage, trends, classifier, streams, investment,
+               availability]
 
 
 def jobs() -> dict:

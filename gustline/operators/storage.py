@@ -43,14 +43,15 @@ BLOCK_HOURS = 24
 
 
 
-def block_arrays(flows: DataFrame, keys: list[str], block_hours: int = BLOCK_HOURS) -> DataFrame:
-    """Per key and time block, the block's ``(ts, inflow_kg)`` rows sorted by time."""
+def block_arrays(flows: DataFrame, keys: list[str], block_hours: int = BLOCK_HOURS,
+                 values: tuple[str, ...] = ("inflow_kg",)) -> DataFrame:
+    """Per key and time block, the block's rows (``ts`` and the values) sorted by time."""
     block = F.floor(F.unix_seconds("ts") / F.lit(block_hours * 3600)).cast("long")
     present = F.col("ts").isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
     return flows.filter(present).groupBy(*keys, block.alias("block")).agg(
-        F.array_sort(F.collect_list(F.struct("ts", "inflow_kg"))).alias("rows"))
+        F.array_sort(F.collect_list(F.struct("ts", *values))).alias("rows"))
 
 
 # Compose triple t, then triple m (SQL fragment): the result is again a triple.
@@ -228,7 +229,8 @@ def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[floa
                       block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Total unmet demand and hours per key and tank capacity (a what-if sweep).
 
-    ``capacities``: tank sizes in tonnes; each starts half full.
+    ``capacities``: tank sizes in tonnes; each starts half full, or as full as
+    the column ``fill_frac`` of ``params`` says.
     ``params``: ``param_key, demand_kg_h``.  ``inflow_kg`` must not be NULL.
 
     A block's total unmet demand, as a function of its opening level ``x`` in
@@ -249,11 +251,12 @@ def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[floa
 def unmet_from_blocks(blocks: DataFrame, params: DataFrame, capacities: list[float],
                       keys: list[str], param_key: list[str]) -> DataFrame:
     """The sizing sweep from block arrays made by ``block_arrays`` (see ``unmet_by_capacity``)."""
-    blocks = blocks.join(
-        checked_broadcast(params.select(*param_key, F.col("demand_kg_h").alias("_demand"))), param_key)
+    fill = F.col("fill_frac") if "fill_frac" in params.columns else F.lit(0.5)
+    blocks = blocks.join(checked_broadcast(params.select(
+        *param_key, F.col("demand_kg_h").alias("_demand"), fill.alias("_fill"))), param_key)
     caps_kg = [float(c) * 1000.0 for c in capacities]
     summarize = _summary_udf(caps_kg)
-    summ = blocks.select(*keys, "block", F.size("rows").alias("_n"), summarize(
+    summ = blocks.select(*keys, "block", "_fill", F.size("rows").alias("_n"), summarize(
         F.transform("rows", lambda r: r["inflow_kg"]), F.col("_demand")).alias("_s"))
     per_size = F.transform(F.sequence(F.lit(0), F.lit(len(caps_kg) - 1)), lambda i: F.struct(
         F.array(*[F.lit(float(c)) for c in capacities])[i].alias("capacity_t"),
@@ -262,8 +265,8 @@ def unmet_from_blocks(blocks: DataFrame, params: DataFrame, capacities: list[flo
                  F.col("_s.hi")[i].alias("hi")).alias("_triple"),
         F.col("_s.u0")[i].alias("_u0"), F.col("_s.ucap")[i].alias("_ucap")))
     skeys = [*keys, "capacity_t"]
-    triples = (summ.select(*keys, "block", "_n", F.inline(per_size))
-               .withColumn("_start", F.col("_cap") / 2.0))
+    triples = (summ.select(*keys, "block", "_n", "_fill", F.inline(per_size))
+               .withColumn("_start", F.col("_cap") * F.col("_fill")))
     opened = _openings(triples, skeys, carry={"_n": "INT", "_u0": "DOUBLE", "_ucap": "DOUBLE"})
     unmet = F.greatest(F.col("_u0") - F.col("_open"), F.col("_ucap"))
     return opened.groupBy(*skeys).agg(F.sum(unmet).alias("unmet_kg"),

@@ -80,6 +80,23 @@ DISPATCH_ORDERS = T.StructType([
     T.StructField("issued_at", T.TimestampType()),
 ])
 
+H2_DEMAND = T.StructType([
+    T.StructField("site_id", T.LongType()),
+    T.StructField("offtaker_id", T.LongType()),
+    T.StructField("delivery_hour", T.TimestampType()),
+    T.StructField("demand_kg", T.DoubleType()),
+    T.StructField("sent_at", T.TimestampType()),
+])
+
+TURBINE_OUTAGES = T.StructType([
+    T.StructField("outage_id", T.LongType()),
+    T.StructField("site_id", T.LongType()),
+    T.StructField("turbine_no", T.IntegerType()),
+    T.StructField("start_at", T.TimestampType()),
+    T.StructField("end_at", T.TimestampType()),
+    T.StructField("cause", T.StringType()),
+])
+
 TABLES = {
     "wind_obs": WIND_OBS,
     "farm_sites": FARM_SITES,
@@ -88,4 +105,6 @@ TABLES = {
     "redispatch_log": REDISPATCH_LOG,
     "h2_scenarios": H2_SCENARIOS,
     "dispatch_orders": DISPATCH_ORDERS,
+    "h2_demand": H2_DEMAND,
+    "turbine_outages": TURBINE_OUTAGES,
 }

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["wind_obs", "farm_sites", "power_curves", "price_ticks", "redispatch_log",
-          "h2_scenarios", "dispatch_orders"]
+          "h2_scenarios", "dispatch_orders", "h2_demand", "turbine_outages"]
 
 
 def data_dir(sf: str) -> str:

@@ -129,3 +129,29 @@ def test_ledger_matches_step_by_step_walk_on_random_flows(spark):
                 assert close(r.storage_level_kg, level, abs_=1e-6)
                 assert close(r.unmet_demand_kg, max(-net, 0.0), abs_=1e-6)
                 assert close(r.overflow_kg, max(net - cap, 0.0), abs_=1e-6)
+
+
+def test_offtake_matches_step_by_step_walk(spark, sf001, duck001):
+    import numpy as np
+    flows = duck001.execute(ST.OFFTAKE_FLOWS_SQL).df()
+    scen = duck001.execute("SELECT * FROM h2_scenarios ORDER BY scenario_id").df()
+    # Per scenario: its own tank first, then the tanks of the sweep.
+    caps = np.column_stack([scen.tank_t * 1000.0, *(np.full(len(scen), t * 1000.0) for t in ST.capacity_grid())])
+    found = {(r.site_id, r.scenario_id): r for r in ST.hydrogen_offtake_study(spark, sf001).collect()}
+    assert len(found) == flows.site_id.nunique() * len(scen) > 0
+    for site, rows in flows.groupby("site_id"):
+        h2, kg = (rows[c].to_numpy().reshape(-1, len(scen)) for c in ("h2_kg", "demand_kg"))
+        level = caps * scen.initial_fill_frac.to_numpy()[:, None]
+        unmet, overflow, total = np.zeros(caps.shape), np.zeros(caps.shape), kg[:, 0].sum()
+        for flow in h2 - kg:
+            n = level + flow[:, None]
+            unmet += np.maximum(-n, 0)
+            overflow += np.maximum(n - caps, 0)
+            level = np.clip(n, 0, caps)
+        for i, s in enumerate(scen.itertuples()):
+            r, share = found[site, s.scenario_id], 100 * (total - unmet[i]) / total
+            assert close(r.demand_kg, total) and close(r.unmet_kg, unmet[i, 0], abs_=1e-3)
+            assert close(r.overflow_kg, overflow[i, 0], abs_=1e-3) and close(r.reliability_pct, share[0])
+            assert r.meets_target == (share[0] >= 100 * s.target_reliability)
+            enough = [t for t, x in zip(ST.capacity_grid(), share[1:]) if x >= 100 * s.target_reliability]
+            assert r.smallest_tank_t == (min(enough) if enough else None)
