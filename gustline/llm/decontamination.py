@@ -8,6 +8,7 @@ diagonal bands, and what reaches the bound is aligned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -77,6 +78,41 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     return bool(row[len(b) - len(a) + most] <= most)
 
 
+def stretches(in_text: np.ndarray, in_item: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int]]:
+    """Stretches of shared q-grams at least so long, as first and last position in the item and in the text.
+
+    A phrase that recurs in an item also matches its other occurrences, so q-grams are first joined to runs on one
+    diagonal.  Each run then continues the chain that becomes longest with it, less the change of diagonal.  Of a
+    chain, the whole is given and, from each run on, the shortest part that is long enough: a passage may go on in
+    text that only resembles the item.
+    """
+    order = np.lexsort((in_item, in_text - in_item))
+    item, shift = in_item[order], (in_text - in_item)[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(item) > 1)]))
+    start, end, shift = item[first], item[np.append(first[1:], len(item)) - 1], shift[first]
+    order = np.lexsort((end, start))
+    start, end, shift = start[order], end[order], shift[order]
+    reach, before = end - start, np.full(len(start), -1)
+    for run in range(1, len(start)):
+        turn = np.abs(shift[run] - shift[:run])
+        near = np.flatnonzero((start[:run] < start[run]) & (end[:run] < end[run]) & (start[run] - end[:run] <= 3 * Q) & (turn <= 4 * Q))
+        if len(near):
+            joined = reach[near] + end[run] - end[near] - turn[near]
+            if joined.max() >= reach[run]:
+                reach[run], before[run] = joined.max(), near[joined.argmax()]
+    tried = set()
+    for last in np.setdiff1d(np.arange(len(start)), before):
+        chain = [int(last)]
+        while before[chain[-1]] >= 0:
+            chain.append(int(before[chain[-1]]))
+        chain.reverse()
+        parts = np.searchsorted(end[chain], start[chain] + least)
+        for a, b in [(chain[0], chain[-1]), *((a, chain[part]) for a, part in zip(chain, parts) if part < len(chain))]:
+            if end[b] - start[a] >= least and (a, b) not in tried:
+                tried.add((a, b))
+                yield int(start[a]), int(end[b]), int(start[a] + shift[a]), int(end[b] + shift[b])
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """Q-grams of benchmark items: sorted hashes with their places, and a table that tells quickly if one is known."""
@@ -130,16 +166,14 @@ class PassageIndex:
         return [sorted(int(self.item_ids[i]) for i in items) for items in out]
 
     def aligned(self, text: np.ndarray, item: int, in_text: np.ndarray, in_item: np.ndarray) -> bool:
-        """Whether the longest stretch of shared q-grams without a wide gap is a passage within the edit budget."""
-        order = np.lexsort((in_text, in_item))
-        in_text, in_item = in_text[order], in_item[order]
-        cuts = np.flatnonzero((np.diff(in_item) > 3 * Q) | (np.abs(np.diff(in_text)) > 4 * Q)) + 1
-        edges = [0, *cuts.tolist(), len(in_item)]
-        start, end = max(zip(edges, edges[1:]), key=lambda e: in_item[e[1] - 1] - in_item[e[0]])
-        one = self.codes[self.bounds[item] + in_item[start] : self.bounds[item] + in_item[end - 1] + Q]
-        two = text[in_text[start] : in_text[end - 1] + Q]
+        """Whether any stretch of shared q-grams is a passage within the edit budget."""
         whole = int(self.bounds[item + 1] - self.bounds[item])
-        return len(one) >= (1 - EDITS) * min(whole, PASSAGE) and edits_within(one, two, max(int(EDITS * len(one)), 1))
+        least = (1 - EDITS) * min(whole, PASSAGE)
+        for start, end, text_start, text_end in stretches(in_text, in_item, least - Q):
+            one = self.codes[self.bounds[item] + start : self.bounds[item] + end + Q]
+            if edits_within(one, text[text_start : text_end + Q], max(int(EDITS * len(one)), 1)):
+                return True
+        return False
 
 
 def passage_index(items: list[tuple[int, str]]) -> PassageIndex:
