@@ -1,10 +1,12 @@
 """Packs tokenized documents into training sequences of several context sizes, without padding.
 
-Context sizes are the powers of two up to the longest.  A document that fills the longest window is cut into such
-windows; what remains is routed to the tier of its length.  Long remainders open a window, and its gap is filled from
+Context sizes are powers of two, from the shortest to the longest.  A document that fills the longest window is cut
+into such windows; what remains belongs to the tier of its length, the smallest context size that holds it.  Each tier
+is packed into windows of its own size.  The longest remainder of a tier opens a window, and its gap is filled from
 the shorter tiers with the longest piece that fits; the last gap is closed by cutting the shortest piece that is
-longer.  What a task has left at its end goes to windows of the smaller sizes.  Windows are dealt to step groups so
-that each group gets a like mix of single documents and many short ones.
+longer.  The tiers take turns, so that the gaps of long windows do not use up the short documents.  Only what a task
+has left at its end may go to windows below the shortest context size.  Windows are dealt to step groups so that each
+group gets a like mix of context sizes, and of single documents and many short ones.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.llm.texts import slices, table
 
-LONGEST = 2048
+SHORTEST, LONGEST = 256, 2048
 END_OF_DOCUMENT = np.array([1], "<u4").tobytes()
 STEP_SEQUENCES = 32
 MOST_CACHED = 1_500_000
@@ -72,7 +74,7 @@ class Packer:
     """Fills sequences with pieces (length, document, start); ``sequences`` holds those that are full."""
 
     def __init__(self, longest: int = LONGEST) -> None:
-        self.longest = longest
+        self.longest = self.size = longest
         self.waiting: list[tuple[int, int, int]] = []
         self.tokens = 0
         self.sequences: list[list[tuple[int, int, int]]] = []
@@ -92,6 +94,13 @@ class Packer:
         self.tokens -= self.waiting[at][0]
         return self.waiting.pop(at)
 
+    def next_size(self) -> int:
+        """Context size of the next tier below the last one that has a piece waiting, or else of the longest piece."""
+        shorter = bisect_right(self.waiting, (self.size // 2, 1 << 62, 0)) if self.size > SHORTEST else 0
+        length = self.waiting[shorter - 1][0] if shorter else self.waiting[-1][0]
+        self.size = min(max(1 << (length - 1).bit_length(), SHORTEST), self.longest)
+        return self.size
+
     def fill(self, size: int) -> None:
         """One sequence of exactly ``size`` tokens; at least as many must wait."""
         pieces, gap = [], size
@@ -109,9 +118,9 @@ class Packer:
     def pack(self, last: bool = False) -> list[list[tuple[int, int, int]]]:
         """Full sequences so far; with ``last``, also smaller ones that hold all the rest."""
         while self.tokens >= self.longest:
-            self.fill(self.longest)
+            self.fill(self.next_size())
         while last and self.tokens:
-            self.fill(1 << self.tokens.bit_length() - 1)
+            self.fill(min(self.next_size(), 1 << self.tokens.bit_length() - 1))
         done, self.sequences = self.sequences, []
         return done
 
@@ -135,8 +144,9 @@ def packed_sequences(documents: DataFrame, tokenizer: str, longest: int = LONGES
             nonlocal number, held
             sequences, out = packer.pack(last), []
             groups = -(-len(sequences) // STEP_SEQUENCES)
-            for rank, i in enumerate(sorted(range(len(sequences)), key=lambda i: len(sequences[i]))):
-                offset, context = 0, sum(length for length, _, _ in sequences[i])
+            contexts = [sum(length for length, _, _ in pieces) for pieces in sequences]
+            for rank, i in enumerate(sorted(range(len(sequences)), key=lambda i: (contexts[i], len(sequences[i])))):
+                offset, context = 0, contexts[i]
                 for length, document, start in sequences[i]:
                     doc_id, ids = held[document]
                     crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
