@@ -24,8 +24,15 @@ SHORTEST_VALUE = 6
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Characters of each class and the entropy, in bits, from which a window of the class counts as random.
-CLASSES = ((re.compile(r"[0-9A-F]{20,}"), 3.2), (re.compile(r"[A-Za-z0-9]{20,}"), 3.9), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 4.0))
+#: Characters of each class and the entropy, in bits, from which a window of the class counts as random.  99 in 100
+#: random windows of digits and letters of one case reach 3.4; long words do too, so digits must stand in two places.
+CLASSES = (
+    (re.compile(r"[0-9A-F]{20,}"), 3.2),
+    (re.compile(r"(?=[a-z]*[0-9]+[a-z]+[0-9])[a-z0-9]{20,}"), 3.4),
+    (re.compile(r"(?=[A-Z]*[0-9]+[A-Z]+[0-9])[A-Z0-9]{20,}"), 3.4),
+    (re.compile(r"[A-Za-z0-9]{20,}"), 3.9),
+    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 4.0),
+)
 #: Harmless strings: UUIDs, plain words and paths or names made of words, numbers.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
