@@ -3,7 +3,7 @@
 Texts are compared by their letters and digits in small letters.  A passage of m characters with at most e edits
 shares at least m - q + 1 - q * e of its q-grams with the original, all near one diagonal.  Windows of a document
 with too few known q-grams are left at once; in the others, shared q-grams are counted per item in overlapping
-diagonal bands, and what reaches the bound is aligned.
+diagonal bands, and what reaches the bound is aligned.  Items too short for that are found as whole words, unchanged.
 """
 
 from __future__ import annotations
@@ -34,11 +34,13 @@ def compared_characters() -> np.ndarray:
     return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 
 
-def normalized(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letters and digits of all texts in small letters, and the texts' offsets."""
+def normalized(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letters and digits of all texts in small letters, the texts' offsets, and whether each character starts a word."""
     codes, bounds = code_points([t.lower() for t in texts])
     kept = compared_characters()[codes]
-    return codes[kept], np.concatenate([[0], np.cumsum(per_text(kept, bounds))]).astype(np.int64)
+    inside = np.concatenate([[False], kept])
+    inside[bounds] = False
+    return codes[kept], np.concatenate([[0], np.cumsum(per_text(kept, bounds))]).astype(np.int64), ~inside[:-1][kept]
 
 
 def grams(codes: np.ndarray) -> np.ndarray:
@@ -123,14 +125,39 @@ class PassageIndex:
     hashes: np.ndarray
     places: np.ndarray
     known: np.ndarray
+    #: Ids of the short items, by their length and then their characters.
+    phrases: dict[int, dict[bytes, set[int]]]
 
     def found(self, texts: list[str | None]) -> list[list[int]]:
-        """Items of which each text holds a passage."""
-        out: list[set[int]] = [set() for _ in texts]
-        codes, bounds = normalized([t or "" for t in texts])
+        """Items of which each text holds a passage, and short items that it holds whole."""
+        codes, bounds, starts = normalized([t or "" for t in texts])
+        return [sorted(a | b) for a, b in zip(self.passages(codes, bounds), self.whole(codes, bounds, starts))]
+
+    def whole(self, codes: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> list[set[int]]:
+        """Short items that stand in each text from the start of a word to the end of one.
+
+        Sums of mixed characters, equal for equal strings, tell which places to compare.
+        """
+        out: list[set[int]] = [set() for _ in bounds[1:]]
+        if not self.phrases:
+            return out
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64)))])
+        heads, edges = np.flatnonzero(starts), np.append(starts, True)
+        text = np.searchsorted(bounds, heads, "right") - 1
+        for length, items in self.phrases.items():
+            fit = np.flatnonzero(heads + length <= bounds[text + 1])
+            fit = fit[edges[heads[fit] + length]]
+            wanted = [mix(np.frombuffer(item, codes.dtype).astype(np.uint64)).sum() for item in items]
+            for at in fit[np.isin(sums[heads[fit] + length] - sums[heads[fit]], np.array(wanted, np.uint64))]:
+                out[text[at]] |= items.get(codes[heads[at] : heads[at] + length].tobytes(), set())
+        return out
+
+    def passages(self, codes: np.ndarray, bounds: np.ndarray) -> list[set[int]]:
+        """Longer items of which each text holds a passage."""
+        out: list[set[int]] = [set() for _ in bounds[1:]]
         hashes = grams(codes)
         if not len(hashes) or not len(self.hashes):
-            return [[] for _ in texts]
+            return out
         hit = self.known[hashes >> np.uint64(64 - SLOTS)]
         owner_end = np.repeat(bounds[1:], np.diff(bounds))[: len(hit)]
         hit &= np.arange(len(hit)) + Q <= owner_end
@@ -163,7 +190,7 @@ class PassageIndex:
                     members = order[start : start + size]
                     if self.aligned(codes[bounds[t] : bounds[t + 1]], i, positions[members] - bounds[t], entries[members] - self.bounds[i]):
                         out[t].add(i)
-        return [sorted(int(self.item_ids[i]) for i in items) for items in out]
+        return [{int(self.item_ids[i]) for i in items} for items in out]
 
     def aligned(self, text: np.ndarray, item: int, in_text: np.ndarray, in_item: np.ndarray) -> bool:
         """Whether any stretch of shared q-grams is a passage within the edit budget."""
@@ -177,8 +204,12 @@ class PassageIndex:
 
 
 def passage_index(items: list[tuple[int, str]]) -> PassageIndex:
-    """Index of (id, text) items with at least ``SHORTEST`` letters and digits; shorter ones occur by chance."""
-    codes, bounds = normalized([text for _, text in items])
+    """Index of (id, text) items; those with fewer than ``SHORTEST`` letters and digits are kept whole."""
+    codes, bounds, _ = normalized([text for _, text in items])
+    phrases: dict[int, dict[bytes, set[int]]] = {}
+    for i in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < SHORTEST)):
+        phrase = codes[bounds[i] : bounds[i + 1]]
+        phrases.setdefault(len(phrase), {}).setdefault(phrase.tobytes(), set()).add(items[i][0])
     fit = np.flatnonzero(np.diff(bounds) >= SHORTEST)
     codes = np.concatenate([np.zeros(0, codes.dtype), *(codes[bounds[i] : bounds[i + 1]] for i in fit)])
     bounds = np.concatenate([[0], np.cumsum(np.diff(bounds)[fit])]).astype(np.int64)
@@ -188,14 +219,14 @@ def passage_index(items: list[tuple[int, str]]) -> PassageIndex:
     places = places[order]
     known = np.zeros(2**SLOTS, bool)
     known[hashes[places] >> np.uint64(64 - SLOTS)] = True
-    return PassageIndex(np.array([items[i][0] for i in fit], np.int64), codes, bounds, hashes[places], places, known)
+    return PassageIndex(np.array([items[i][0] for i in fit], np.int64), codes, bounds, hashes[places], places, known, phrases)
 
 
 def benchmark_items(benchmark: DataFrame, text: Column) -> Column:
     """Sorted ids of the (item_id, text) benchmark rows of which a text column holds a passage.
 
-    The benchmark is indexed in blocks of bounded size, each sent to the tasks on its own.  Null and short items are
-    left out, repeated ones are reported once; a null text holds nothing.
+    The benchmark is indexed in blocks of bounded size, each sent to the tasks on its own.  Null items and
+    those without a letter or digit are left out, repeated ones are reported once; a null text holds nothing.
     """
     items = benchmark.toDF("id", "text").dropna()
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS) + 1
