@@ -257,8 +257,8 @@ def all_parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def with_node(documents: DataFrame) -> DataFrame:
-    """Adds ``node``: a 64-bit hash that equal texts share; null for a null text or one without a word."""
-    return documents.withColumn("node", F.when(F.col("text").rlike(r"(?U)\w"), F.xxhash64("text")))
+    """Adds ``node``: a 64-bit hash that equal texts share; null for a null text."""
+    return documents.withColumn("node", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
 
 
 def class_members(rows: DataFrame) -> DataFrame:
@@ -282,8 +282,8 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, kept) of every (doc_id, text) row.
 
     A class holds equal texts and texts linked by near duplicates; its id is its smallest doc_id, and that row is
-    kept.  Null texts and texts without a word are copies of nothing.  Rows that repeat both id and text are kept or
-    not together; rows without an id are kept only outside classes.
+    kept.  A text without a word is a copy of equal texts only, a null text of nothing.  Rows that repeat both id and
+    text are kept or not together; rows without an id are kept only outside classes.
     """
     rows = with_node(documents.toDF("doc_id", "text"))
     found = rows.select("doc_id", "node").join(class_members(rows).withColumn("copied", F.lit(True)), "node", "left")
