@@ -37,7 +37,9 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     codes, bounds = code_points([f" {t.lower()} " for t in texts])
     slots = np.where(letters()[codes], codes % (SLOTS - 1) + 1, 0).astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    kept = np.flatnonzero((slots > 0) | (np.concatenate([[1], slots[:-1]]) > 0))
+    edge = np.concatenate([[0], slots[:-1]]) > 0
+    edge[bounds[:-1]] = True
+    kept = np.flatnonzero((slots > 0) | edge)
     slots, owner = slots[kept], owner[kept]
     grams = (slots[:-2] << 20) | (slots[1:-1] << 10) | slots[2:]
     inside = (slots[1:-1] > 0) & (owner[:-2] == owner[2:])
