@@ -8,6 +8,8 @@ reported unless an allow-list pattern fits the whole string.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections.abc import Iterable
 from math import log2
 
 import pyarrow as pa
@@ -24,40 +26,58 @@ SHORTEST_VALUE = 6
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Characters of each class and the entropy, in bits, from which a window of the class counts as random.  99 in 100
+#: Characters of each class, what a run of them must hold, and the entropy, in bits, from which a window is random.  99 in 100
 #: random windows of digits and letters of one case reach 3.4; long words do too, so digits must stand in two places.
 CLASSES = (
-    (re.compile(r"[0-9A-F]{20,}"), 3.2),
-    (re.compile(r"(?=[a-z]*[0-9]+[a-z]+[0-9])[a-z0-9]{20,}"), 3.4),
-    (re.compile(r"(?=[A-Z]*[0-9]+[A-Z]+[0-9])[A-Z0-9]{20,}"), 3.4),
-    (re.compile(r"[A-Za-z0-9]{20,}"), 3.9),
-    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 4.0),
+    (re.compile(r"[0-9A-F]{20,}"), None, 3.2),
+    (re.compile(r"[a-z0-9]{20,}"), re.compile(r"[0-9][a-z]+[0-9]"), 3.4),
+    (re.compile(r"[A-Z0-9]{20,}"), re.compile(r"[0-9][A-Z]+[0-9]"), 3.4),
+    (re.compile(r"[A-Za-z0-9]{20,}"), None, 3.9),
+    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), None, 4.0),
 )
+SYMBOLS = "+/_=-"
+MOST_ENCLOSED = 8
 #: Harmless strings: UUIDs, plain words and paths or names made of words, numbers.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"[A-Za-z]+"),
     re.compile(r"([A-Za-z]+|[0-9]{1,8})([+/_=-]+([A-Za-z]+|[0-9]{1,8}))*[+/_=-]*"),
     re.compile(r"[0-9+/_=-]+"),
-    re.compile(r"[+/_=-]+.{0,8}[+/_=-]+"),
 )
 TERMS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
+def allowed(string: str) -> bool:
+    """Whether the allow-list fits: one of its patterns, or a few characters between rows of symbols."""
+    enclosed = string[0] in SYMBOLS and string[-1] in SYMBOLS and len(string.strip(SYMBOLS)) <= MOST_ENCLOSED
+    return enclosed or any(pattern.fullmatch(string) for pattern in ALLOWED)
+
+
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, overlapping ones as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def random_stretches(text: str, limit: float) -> list[tuple[int, int]]:
     """Joined windows of the text whose entropy reaches the limit."""
     counts: dict[str, int] = {}
     total, found = 0.0, []
     for end, new in enumerate(text, 1):
-        n = counts.get(new, 0)
-        total += TERMS[n + 1] - TERMS[n]
-        counts[new] = n + 1
         if end > WINDOW:
             old = text[end - WINDOW - 1]
             n = counts[old]
             total += TERMS[n - 1] - TERMS[n]
             counts[old] = n - 1
+        n = counts.get(new, 0)
+        total += TERMS[n + 1] - TERMS[n]
+        counts[new] = n + 1
         if end >= WINDOW and log2(WINDOW) - total / WINDOW >= limit:
             if found and end - WINDOW <= found[-1][1]:
                 found[-1] = (found[-1][0], end)
@@ -71,24 +91,21 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= SHORTEST_VALUE]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = merged((start, end) for start, _, end in found)
     for candidate in CANDIDATE.finditer(text):
-        start, string = candidate.start(), candidate.group()
-        if any(p.fullmatch(string) for p in ALLOWED):
+        if allowed(candidate.group()):
             continue
         stretches = {
-            (start + run.start() + s, start + run.start() + e)
-            for characters, limit in CLASSES
-            for run in characters.finditer(string)
+            (candidate.start() + run.start() + s, candidate.start() + run.start() + e)
+            for characters, held, limit in CLASSES
+            for run in characters.finditer(candidate.group())
+            if held is None or held.search(run.group())
             for s, e in random_stretches(run.group(), limit)
         }
-        widest: list[tuple[int, int]] = []
-        for s, e in sorted(stretches, key=lambda x: (x[0], -x[1])):
-            if widest and s < widest[-1][1]:
-                widest[-1] = (widest[-1][0], max(e, widest[-1][1]))
-            else:
-                widest.append((s, e))
-        found += [(s, 3, e) for s, e in widest if not any(a < e and s < b for a, _, b in known)]
+        for s, e in merged(stretches):
+            after = bisect_right(known, s, key=lambda span: span[1])
+            if after == len(known) or known[after][0] >= e:
+                found.append((s, 3, e))
     return sorted(found)
 
 
