@@ -16,10 +16,11 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,7 @@ from gustline.llm.texts import slices, table
 SHORTEST, LONGEST = 256, 2048
 END_OF_DOCUMENT = np.array([1], "<u4").tobytes()
 STEP_SEQUENCES = 32
+SLICE_BYTES = 3_000_000
 MOST_CACHED = 1_500_000
 #: Control characters that Python counts as white space and the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -39,8 +41,8 @@ PIECES = (
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit bytes.
 
-    The tokenizer drops white space and never joins what it separates, so ids are kept per word; recent words are
-    cached, up to a bound.
+    The tokenizer drops white space and never joins what it separates, so ids are kept per word, up to a bound.  A
+    word is known by its 128-bit digest and all ids lie in one array, which takes about 40 bytes a word.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,20 +50,48 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.digests = np.zeros((2, 0), np.uint64)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where each of the distinct words is kept; new ones are encoded and added in order of their digests."""
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2).T
+        order = np.lexsort(digests[::-1])
+        digests = digests[:, order]
+        at = np.searchsorted(self.digests[0], digests[0])
+        met = at < len(self.starts)
+        met[met] = (self.digests[:, at[met]] == digests[:, met]).all(axis=0)
+        new = np.flatnonzero(~met)
+        found = self.encode([words[i] for i in order[new]])
+        sizes = np.array([len(ids) for ids in found], np.int64)
+        self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.digests = np.insert(self.digests, at[new], digests[:, new], axis=1)
+        self.ids = np.concatenate([self.ids, *found])
+        places = np.empty(len(order), np.int64)
+        places[order] = at + np.cumsum(~met) - ~met
+        return places
 
     def tokens(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
-        known = self.known
-        if len(known) > MOST_CACHED:
-            known.clear()
-        words = [[] if any(map(t.__contains__, SEPARATORS)) else t.split() for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(known))
-        known.update(zip(new, self.encode(new)))
-        return [b"".join(map(known.__getitem__, each)) if each or not t else self.encode([t])[0] for each, t in zip(words, texts)]
+        if len(self.starts) > MOST_CACHED:
+            self.forget()
+        whole = {i: self.encode([t])[0].tobytes() for i, t in enumerate(texts) if any(map(t.__contains__, SEPARATORS))}
+        words = pc.utf8_split_whitespace(pa.array(["" if i in whole else t for i, t in enumerate(texts)], pa.string()))
+        coded = words.flatten().dictionary_encode()
+        at = self.places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        sizes = self.sizes[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)]
+        bounds = ends[words.offsets.to_numpy()].tolist()
+        return [whole.get(i) or ids[start:end].tobytes() for i, (start, end) in enumerate(zip(bounds, bounds[1:]))]
 
 
 @lru_cache(maxsize=1)
@@ -161,7 +191,7 @@ def packed_sequences(documents: DataFrame, tokenizer: str, longest: int = LONGES
 
         for batch in batches:
             at, doc_ids = 0, batch.column("doc_id").to_pylist()
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 for doc_id, ids in zip(doc_ids[at : at + len(texts)], words.tokens([t or "" for t in texts])):
                     held[count] = doc_id, ids + END_OF_DOCUMENT
                     packer.add(count, len(ids) // 4 + 1)
