@@ -1,29 +1,33 @@
 """Finds benchmark passages in documents by q-gram filtering and banded alignment.
 
-Texts are compared by their letters and digits in small letters.  A passage of m characters with at most e edits
-shares at least m - q + 1 - q * e of its q-grams with the original, all near one diagonal.  Windows of a document
-with too few known q-grams are left at once; in the others, shared q-grams are counted per item in overlapping
-diagonal bands, and what reaches the bound is aligned.  Items too short for that are found as whole words, unchanged.
+Texts are compared by their letters and digits in small letters.  A text holds a passage of an item if a stretch of
+the item, as long as the item or ``PASSAGE`` characters, occurs in it with at most ``EDITS`` of its length as edits.
+A stretch of m characters with e edits shares at least m - q + 1 - q * e of its q-grams with the text, all within e
+diagonals.  Parts of a text without any window that such a stretch must fill are left at once; near the others, shared
+q-grams are counted per item in overlapping diagonal bands, and stretches that reach the bound are aligned within the
+band.  Items too short for that are found as whole words, unchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.llm.components import stored
 from gustline.llm.minhash import mix
 from gustline.llm.texts import code_points, per_text, table, text_column
+from gustline.session import new_run_dir
 
 Q = 8
 EDITS = 0.08
 PASSAGE = 100
 SHORTEST = 40
+WINDOW = SHORTEST - Q + 1
 SLOTS = 22
 BLOCK_CHARACTERS = 20_000_000
 
@@ -58,61 +62,42 @@ def needed(length: int) -> int:
     return max(length - Q + 1 - Q * int(EDITS * length), 1)
 
 
-def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
-    """Whether the edit distance of two strings is at most ``most``, from a band of the alignment table."""
-    if abs(len(a) - len(b)) > most:
-        return False
-    if len(a) == len(b) and (a != b).sum() <= most:
-        return True
-    width = 2 * most + 1
-    steps = np.arange(width)
-    padded = np.concatenate([np.zeros(most, np.int64), b.astype(np.int64), np.zeros(width, np.int64)])
-    row = np.where(steps >= most, steps - most, most + 1)
-    for i, character in enumerate(a, 1):
-        column = i + steps - most
-        change = row + (padded[i - 1 : i - 1 + width] != character)
-        drop = np.append(row[1:], most + 1) + 1
-        row = np.where(column > 0, np.minimum(change, drop), np.where(column == 0, i, most + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-        row = np.where((column >= 0) & (column <= len(b)), row, most + 1)
-        if row.min() > most:
-            return False
-    return bool(row[len(b) - len(a) + most] <= most)
+def least_in_window() -> int:
+    """Shared q-grams that some window of ``WINDOW`` positions holds in any passage within its edits.
+
+    The densest of the windows that cover a passage holds at least its share, and one window misses only the
+    positions outside it.
+    """
+    lengths = range(SHORTEST, PASSAGE + 1)
+    return min(max(-(-needed(m) // -(-(m - Q + 1) // WINDOW)), needed(m) - (m - Q + 1 - WINDOW)) for m in lengths)
 
 
-def stretches(in_text: np.ndarray, in_item: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int]]:
-    """Stretches of shared q-grams at least so long, as first and last position in the item and in the text.
+def occurs(item: np.ndarray, text: np.ndarray, lowest: int, starts: np.ndarray, length: int, most: int) -> bool:
+    """Whether a stretch of the item from one of the starts occurs in the text with at most ``most`` edits.
 
-    A phrase that recurs in an item also matches its other occurrences, so q-grams are first joined to runs on one
-    diagonal.  Each run then continues the chain that becomes longest with it, less the change of diagonal.  Of a
-    chain, the whole is given and, from each run on, the shortest part that is long enough: a passage may go on in
-    text that only resembles the item.
+    Only alignments within ``2 * most`` diagonals from the lowest one count; text position less item position is the
+    diagonal.  All stretches are aligned at once, row by row, and leave when they exceed the edits.
     """
-    order = np.lexsort((in_item, in_text - in_item))
-    item, shift = in_item[order], (in_text - in_item)[order]
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(item) > 1)]))
-    start, end, shift = item[first], item[np.append(first[1:], len(item)) - 1], shift[first]
-    order = np.lexsort((end, start))
-    start, end, shift = start[order], end[order], shift[order]
-    reach, before = end - start, np.full(len(start), -1)
-    for run in range(1, len(start)):
-        turn = np.abs(shift[run] - shift[:run])
-        near = np.flatnonzero((start[:run] < start[run]) & (end[:run] < end[run]) & (start[run] - end[:run] <= 3 * Q) & (turn <= 4 * Q))
-        if len(near):
-            joined = reach[near] + end[run] - end[near] - turn[near]
-            if joined.max() >= reach[run]:
-                reach[run], before[run] = joined.max(), near[joined.argmax()]
-    tried = set()
-    for last in np.setdiff1d(np.arange(len(start)), before):
-        chain = [int(last)]
-        while before[chain[-1]] >= 0:
-            chain.append(int(before[chain[-1]]))
-        chain.reverse()
-        parts = np.searchsorted(end[chain], start[chain] + least)
-        for a, b in [(chain[0], chain[-1]), *((a, chain[part]) for a, part in zip(chain, parts) if part < len(chain))]:
-            if end[b] - start[a] >= least and (a, b) not in tried:
-                tried.add((a, b))
-                yield int(start[a]), int(end[b]), int(start[a] + shift[a]), int(end[b] + shift[b])
+    width = 2 * most
+    columns = np.arange(int(starts[0]), int(starts[-1]) + length + width) + lowest
+    inside = (columns >= 0) & (columns < len(text))
+    near = np.where(inside, text[np.clip(columns, 0, len(text) - 1)], -1).astype(np.int64)
+    offsets, steps = starts - starts[0], np.arange(width)
+    differ = np.stack([near[d : d + len(near) - width] != item[starts[0] : starts[-1] + length] for d in range(width)])
+    sums = np.concatenate([np.zeros((width, 1), np.int64), np.cumsum(differ, axis=1)], axis=1)
+    if (sums[:, offsets + length] - sums[:, offsets]).min() <= most:
+        return True
+    cost = np.zeros((len(starts), width), np.int64)
+    for row in range(length):
+        cost = cost + differ[:, offsets + row].T
+        skipped = np.pad(previous[:, 1:] + 1, ((0, 0), (0, 1)), constant_values=length) if row else cost
+        cost = np.minimum.accumulate(np.minimum(cost, skipped) - steps, axis=1) + steps
+        live = cost.min(axis=1) <= most
+        cost, offsets = cost[live], offsets[live]
+        if not len(offsets):
+            return False
+        previous = cost
+    return True
 
 
 @dataclass(frozen=True)
@@ -125,6 +110,7 @@ class PassageIndex:
     hashes: np.ndarray
     places: np.ndarray
     known: np.ndarray
+    longest: int
     #: Ids of the short items, by their length and then their characters.
     phrases: dict[int, dict[bytes, set[int]]]
 
@@ -162,11 +148,10 @@ class PassageIndex:
         owner_end = np.repeat(bounds[1:], np.diff(bounds))[: len(hit)]
         hit &= np.arange(len(hit)) + Q <= owner_end
         sums = np.concatenate([[0], np.cumsum(hit)])
-        span = SHORTEST - Q + 1
-        dense = sums[span:] - sums[:-span] >= min(needed(SHORTEST), needed(PASSAGE) * span // (PASSAGE - Q + 1))
+        dense = np.flatnonzero(sums[WINDOW:] - sums[:-WINDOW] >= least_in_window())
         near = np.zeros(len(hit) + 1, np.int64)
-        near[: len(dense)] += dense
-        near[span : span + len(dense)] -= dense[: len(near) - span]
+        np.add.at(near, np.maximum(dense - PASSAGE, 0), 1)
+        np.add.at(near, np.minimum(dense + WINDOW + PASSAGE, len(hit)), -1)
         at = np.flatnonzero(hit & (np.cumsum(near)[:-1] > 0))
         first, last = np.searchsorted(self.hashes, hashes[at], "left"), np.searchsorted(self.hashes, hashes[at], "right")
         counts = last - first
@@ -174,33 +159,34 @@ class PassageIndex:
         entries = self.places[np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)]
         item = np.searchsorted(self.bounds, entries, "right") - 1
         text = np.searchsorted(bounds, positions, "right") - 1
-        diagonal = (positions - bounds[text]) - (entries - self.bounds[item]) + (1 << 12)
-        lengths = np.diff(self.bounds)
-        most = np.maximum((EDITS * lengths[item]).astype(np.int64), 1)
+        lengths = np.minimum(np.diff(self.bounds), PASSAGE)
+        most = (EDITS * lengths[item]).astype(np.int64)
+        in_item = entries - self.bounds[item]
+        diagonal = (positions - bounds[text]) - in_item + 2 * most * (self.longest + 1)
         for shift in (0, 1):
             band = (diagonal + shift * most) // (2 * most)
-            key = np.stack([text, item, band])
-            order = np.lexsort(key)
-            ordered = key[:, order]
-            starts = np.flatnonzero(np.concatenate([[True], (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)])) if len(order) else order
+            order = np.lexsort((in_item, band, item, text))
+            key = np.stack([text, item, band])[:, order]
+            starts = np.flatnonzero(np.concatenate([[True], (key[:, 1:] != key[:, :-1]).any(axis=0)])) if len(order) else order
             sizes = np.diff(np.append(starts, len(order)))
-            for start, size in zip(starts, sizes):
-                t, i = int(ordered[0, start]), int(ordered[1, start])
-                if size >= needed(min(int(lengths[i]), PASSAGE)) and i not in out[t]:
-                    members = order[start : start + size]
-                    if self.aligned(codes[bounds[t] : bounds[t + 1]], i, positions[members] - bounds[t], entries[members] - self.bounds[i]):
+            enough = sizes >= np.array([needed(int(m)) for m in lengths])[key[1, starts]]
+            for start, size in zip(starts[enough], sizes[enough]):
+                t, i, part = key[:, start].tolist()
+                if i not in out[t]:
+                    edits = int(most[order[start]])
+                    lowest = 2 * edits * (part - self.longest - 1) - shift * edits
+                    if self.held(i, codes[bounds[t] : bounds[t + 1]], lowest, in_item[order[start : start + size]]):
                         out[t].add(i)
         return [{int(self.item_ids[i]) for i in items} for items in out]
 
-    def aligned(self, text: np.ndarray, item: int, in_text: np.ndarray, in_item: np.ndarray) -> bool:
-        """Whether any stretch of shared q-grams is a passage within the edit budget."""
-        whole = int(self.bounds[item + 1] - self.bounds[item])
-        least = (1 - EDITS) * min(whole, PASSAGE)
-        for start, end, text_start, text_end in stretches(in_text, in_item, least - Q):
-            one = self.codes[self.bounds[item] + start : self.bounds[item] + end + Q]
-            if edits_within(one, text[text_start : text_end + Q], max(int(EDITS * len(one)), 1)):
-                return True
-        return False
+    def held(self, item: int, text: np.ndarray, lowest: int, shared: np.ndarray) -> bool:
+        """Whether the text holds a passage of the item in a band, given the item's shared q-grams there, in order."""
+        codes = self.codes[self.bounds[item] : self.bounds[item + 1]]
+        length, shared = min(len(codes), PASSAGE), np.unique(shared)
+        starts = np.arange(len(codes) - length + 1)
+        counts = np.searchsorted(shared, starts + length - Q, "right") - np.searchsorted(shared, starts)
+        starts = starts[counts >= needed(length)]
+        return bool(len(starts)) and occurs(codes, text, lowest, starts, length, int(EDITS * length))
 
 
 def passage_index(items: list[tuple[int, str]]) -> PassageIndex:
@@ -219,27 +205,39 @@ def passage_index(items: list[tuple[int, str]]) -> PassageIndex:
     places = places[order]
     known = np.zeros(2**SLOTS, bool)
     known[hashes[places] >> np.uint64(64 - SLOTS)] = True
-    return PassageIndex(np.array([items[i][0] for i in fit], np.int64), codes, bounds, hashes[places], places, known, phrases)
+    item_ids, longest = np.array([items[i][0] for i in fit], np.int64), int(np.diff(bounds).max(initial=0))
+    return PassageIndex(item_ids, codes, bounds, hashes[places], places, known, longest, phrases)
 
 
-def benchmark_items(benchmark: DataFrame, text: Column) -> Column:
-    """Sorted ids of the (item_id, text) benchmark rows of which a text column holds a passage.
+def benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(document, found): each row as a struct, with the sorted ids of the benchmark items of which ``text`` holds a passage.
 
-    The benchmark is indexed in blocks of bounded size, each sent to the tasks on its own.  Null items and
-    those without a letter or digit are left out, repeated ones are reported once; a null text holds nothing.
+    The benchmark is indexed in blocks of bounded size.  Each block is sent to the tasks in a pass of its own over the
+    documents, whose result is written before the next.  Null items and those without a letter or digit are left out,
+    repeated ones are reported once; a null text holds nothing.  Repeated documents stay repeated.
     """
-    items = benchmark.toDF("id", "text").dropna()
+    items = benchmark.select("item_id", "text").toDF("id", "text").dropna()
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS) + 1
-    found = []
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.lit(None).cast("array<long>").alias("found"))
+    folder = new_run_dir(documents.sparkSession, "benchmark_items") if blocks > 1 else ""
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
-        index = passage_index([(row["id"], row["text"]) for row in rows])
-        found.append(text_column(lambda index=index: lambda texts: pa.array(index.found(texts), pa.list_(pa.int64())), "array<long>")(text))
-    return F.array_sort(F.array_distinct(F.flatten(F.array(*found))))
+        if block:
+            rows = stored(rows, f"{folder}/{block}")
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
+        index = passage_index([(row["id"], row["text"]) for row in own])
+        find = text_column(lambda index=index: lambda texts: pa.array(index.found(texts), pa.list_(pa.int64())), "array<long>")
+        found = find(F.col("document.text"))
+        rows = rows.select("document", (F.array_union("found", found) if block else found).alias("found"))
+    return rows.select("document", F.array_sort("found").alias("found"))
+
+
+def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no passage of the benchmark; all columns stay."""
+    return benchmark_items(documents, benchmark).where(F.size("found") == 0).select("document.*")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark passages in every document: doc_id, contaminated, item_ids."""
+    """Benchmark passages in every document: doc_id, contaminated, item_ids.  Repeated rows stay repeated."""
     documents, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
-    found = documents.select("doc_id", benchmark_items(benchmark.select("item_id", "text"), F.col("text")).alias("item_ids"))
-    return found.select("doc_id", (F.size("item_ids") > 0).alias("contaminated"), "item_ids")
+    found = benchmark_items(documents.select("doc_id", "text"), benchmark)
+    return found.select("document.doc_id", (F.size("found") > 0).alias("contaminated"), F.col("found").alias("item_ids"))
