@@ -30,8 +30,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    benchmark = table(spark, sf_dir, "benchmark").select("item_id", "text")
-    return docs.where(F.size(decontamination.benchmark_items(benchmark, F.col("text"))) == 0)
+    return decontamination.without_passages(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
