@@ -39,12 +39,24 @@ def build_session(app_name: str = "gustline", master: str | None = None,
     return spark
 
 
+#: Allocator settings of the Python workers: large freed blocks go back to the machine instead of staying reserved, since
+#: workers live on from stage to stage and share an executor's memory with its heap.
+WORKER_MEMORY = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": "1000000",
+    "MALLOC_TRIM_THRESHOLD_": "1000000",
+    "MALLOC_ARENA_MAX": "2",
+}
+
+
 def share_package(spark: SparkSession) -> None:
-    """Put the folder of this package on the import path of the Python workers.
+    """Put the folder of this package on the import path of the Python workers, and set how they give back memory.
 
     Functions that run on executors import the package there; this lets a session find it that was started from
-    another folder.
+    another folder.  Settings that the session already has stay.
     """
+    for name, value in WORKER_MEMORY.items():
+        spark.sparkContext.environment.setdefault(name, value)
     folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if folder not in paths:
