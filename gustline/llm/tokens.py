@@ -81,7 +81,8 @@ def token_counts(texts: DataFrame, tokenizer: str, cache: str, by_word: bool = F
                 at += len(part)
                 yield pa.RecordBatch.from_arrays([own, pa.array(count(part), pa.int64())], ["content", "n_tokens"])
 
-    misses = rows.join(stored_counts(spark, folder), "content", "left_anti").groupBy("content").agg(F.first("text").alias("text"))
+    distinct = rows.groupBy("content").agg(F.first("text").alias("text"))
+    misses = distinct.join(stored_counts(spark, folder), "content", "left_anti")
     misses.select("content", "text").mapInArrow(encode, ENTRIES).write.mode("append").parquet(folder)
     sizes = rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
     return sizes.join(stored_counts(spark, folder), "content").select("id", "n_bytes", "n_tokens")
