@@ -74,6 +74,7 @@ def read_redispatch_csv(spark: SparkSession, folder: str, region_id: int | None
     The region is ``region_id`` or, if not given, the number the file name
     holds (``region_pattern``).  Fails if no file has either spelling of the
     curtailment column; a file missing it contributes rows without a value.
+    An empty folder gives no rows.
     """
     rows = _positional(spark, folder, file_glob)
     pos = _headers(rows).select(
@@ -81,7 +82,7 @@ def read_redispatch_csv(spark: SparkSession, folder: str, region_id: int | None
         F.array_position("header", TIME_HEADER).alias("_t"),
         F.array_position("header", CURTAILMENT_HEADERS[0]).alias("_v1"),
         F.array_position("header", CURTAILMENT_HEADERS[1]).alias("_v2"))
-    if pos.filter((F.col("_v1") > 0) | (F.col("_v2") > 0)).limit(1).count() == 0:
+    if pos.head(1) and not pos.filter((F.col("_v1") > 0) | (F.col("_v2") > 0)).head(1):
         raise ValueError(f"no file under {folder} has a curtailment column {list(CURTAILMENT_HEADERS)}")
     data = rows.filter(~_is_header()).join(checked_broadcast(pos), "source_file")
     region = F.lit(region_id).cast("long") if region_id is not None else _key_from_name(region_pattern)
@@ -97,7 +98,7 @@ def read_price_csv(spark: SparkSession, folder: str, zone_id: int | None = None,
 
     The price column is ``price_header`` if named, else the first header that
     contains both "Price" and "EUR" (case-sensitive).  Fails naming the headers
-    seen if no file has a price column.
+    seen if no file has a price column.  An empty folder gives no rows.
     """
     rows = _positional(spark, folder, file_glob)
     if price_header is not None:
@@ -110,7 +111,7 @@ def read_price_csv(spark: SparkSession, folder: str, zone_id: int | None = None,
     heads = _headers(rows)
     pos = heads.select("source_file", F.array_position("header", TIME_HEADER).alias("_t"),
                        price_pos.alias("_p"))
-    if pos.filter(F.col("_p") > 0).limit(1).count() == 0:
+    if pos.head(1) and not pos.filter(F.col("_p") > 0).head(1):
         seen = [h for r in heads.limit(3).collect() for h in r.header if h]
         raise ValueError(f"no price column under {folder}; headers seen include {seen}")
     data = rows.filter(~_is_header()).join(checked_broadcast(pos), "source_file")

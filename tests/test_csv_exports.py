@@ -9,6 +9,7 @@ import pytest
 from compare import close
 from gustline.operators.congestion import grid_stress, redispatch_hourly
 from gustline.sources.csv_exports import read_price_csv, read_redispatch_csv
+from gustline.sources.export_folder import import_exports
 from gustline.sources.prices import hourly_prices
 from gustline.sources.redispatch import redispatch_rows
 
@@ -110,3 +111,45 @@ def test_wide_files_and_files_without_header(spark, tmp_path):
     (tmp_path / "prices_5_other.csv").write_text("Zeit,Price (EUR/MWh)\n2024-01-01T00:00+01:00,3\n")
     with pytest.raises(ValueError, match="prices_5_other"):
         read_price_csv(spark, str(tmp_path)).collect()
+
+
+# Made-up exports: one file each of prices and redispatch in its own layout, an empty one and one without a time column.
+MIXED = {
+    "redispatch_7_2024_01.csv": REDISPATCH["redispatch_7_2024_03_mw.csv"],
+    "prices_3_2024_01.csv": (
+        'Load,"Day Ahead Price (EUR/MWh, DE)", Date (GMT+1) ,Intraday Price (EUR)\n'
+        ",EUR,,EUR\n"
+        "1,-5.5,2024-01-01T01:00+01:00,9\n"
+        "1,7,2024-01-01 01:00:00,9\n"
+        "1,7,2024-01-01 01:00:00,9\n"
+        "1,,2024-01-01 02:00:00,9\n"),
+    "notes.csv": "note\nfirst\nsecond\n",
+    "empty_4_.csv": "",
+}
+
+
+def test_folder_of_mixed_exports_is_imported(spark, tmp_path):
+    folder = _folder(MIXED)
+    report = import_exports(spark, folder, str(tmp_path / "one"), strict=False)
+    hour = lambda *at: dt.datetime(2024, *at)
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("price", 3, "prices_3_2024_01.csv", 5, 3, hour(1, 1, 0), hour(1, 1, 1), 8.5),
+        ("redispatch", 7, "redispatch_7_2024_01.csv", 5, 4, hour(3, 31, 0, 45), hour(10, 27, 1, 30), -180.0),
+        ("unknown", 0, "empty_4_.csv", 0, 0, None, None, None),
+        ("unknown", 0, "notes.csv", 2, 0, None, None, None)]
+    prices = spark.read.parquet(str(tmp_path / "one" / "prices"))
+    assert sorted((r.zone_id, r.price_eur_mwh) for r in prices.collect()) == [(3, -5.5), (3, 7.0), (3, 7.0)]
+
+
+def test_strict_import_names_text_and_file(spark, tmp_path):
+    assert import_exports(spark, _folder(MIXED), str(tmp_path / "fine"), strict=True).count() == 4
+    junk = {**MIXED, "redispatch_7_2024_02.csv": REDISPATCH["redispatch_7_2024_01.csv"]}
+    with pytest.raises(ValueError, match="'not a date' in redispatch_7_2024_02.csv"):
+        import_exports(spark, _folder(junk), str(tmp_path / "bad"), strict=True)
+
+
+def test_empty_folder_gives_empty_typed_tables(spark, tmp_path):
+    assert import_exports(spark, _folder({}), str(tmp_path / "none")).collect() == []
+    assert spark.read.parquet(str(tmp_path / "none" / "prices")).columns == ["zone_id", "ts", "price_eur_mwh", "source_file"]
+    assert read_price_csv(spark, _folder({})).dtypes[0] == ("zone_id", "bigint")
+    assert hourly_prices(read_price_csv(spark, _folder({}))).count() == redispatch_rows(read_redispatch_csv(spark, _folder({}))).count() == 0
