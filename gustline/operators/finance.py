@@ -69,32 +69,30 @@ def net_present_value(flows: DataFrame) -> DataFrame:
             .withColumn("profitable", F.col("npv_eur") > 0))
 
 
-# NPV at rate r of the key's yearly flows, last year first, as a Spark SQL lambda body.  Dividing once per year
-# never divides by a power that has shrunk to zero, however long the project.
-_NPV = "aggregate(flows, 0D, (acc, f) -> acc / (1D + {r}) + f.cf)"
-_LO, _HI, _STEPS = -0.999999, 1.0e6, 200
+# NPV at growth q = 1 + r of the yearly flows, last year first, as a Spark SQL lambda body.  Dividing once per year never
+# divides by a power that has shrunk to zero, however long the project.
+_NPV = "aggregate(flows, 0D, (acc, f) -> acc / {q} + f.cf)"
+_STEPS = 100
 
 
 def internal_rate_of_return(flows: DataFrame) -> DataFrame:
-    """Rate r > -1 at which the NPV of a key's flows (one per year, from year 0) is 0; NULL if there is none.
+    """Rate r > -1 at which the NPV of a key's flows (one per year, from year 0) is 0.
 
-    Bisection on [-0.999999, 1e6] for a fixed number of halvings, far past the
-    1e-9 accuracy asked of the rate.  Flows whose NPV has the same sign at both
-    ends of the bracket (no repayment, or all flows zero) have no rate.
+    With a CAPEX K in year 0 and later flows of at least 0, the first of them a and the largest m, the NPV falls with
+    q = 1 + r, is not below 0 at q = a / K and not above 0 at q = 1 + m / K.  Bisection between these finds the rate
+    for any lifetime.  All other flows, also those that never repay anything, have no rate: NULL.
     """
     grouped = flows.groupBy(*KEYS).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("year").alias("year"), F.col("cash_flow_eur").alias("cf"))),
-                     asc=False).alias("flows"))
-    npv_lo = _NPV.format(r=f"{_LO}D")
-    npv_hi = _NPV.format(r=f"{_HI}D")
+        F.sort_array(F.collect_list(F.struct(F.col("year").alias("year"), F.col("cash_flow_eur").alias("cf"))), asc=False).alias("flows"),
+        (-F.max(F.when(F.col("year") == 0, F.col("cash_flow_eur")))).alias("capex"),
+        F.max(F.when(F.col("year") == 1, F.col("cash_flow_eur"))).alias("first"),
+        F.min(F.when(F.col("year") > 0, F.col("cash_flow_eur"))).alias("least"),
+        F.max(F.when(F.col("year") > 0, F.col("cash_flow_eur"))).alias("most"))
     mid = "((s.lo + s.hi) / 2D)"
-    step = (f"aggregate(sequence(1, {_STEPS}), named_struct('lo', {_LO}D, 'hi', {_HI}D), "
-            f"(s, i) -> IF(sign({_NPV.format(r=mid)}) = sign({_NPV.format(r='s.lo')}), "
-            f"named_struct('lo', {mid}, 'hi', s.hi), named_struct('lo', s.lo, 'hi', {mid})))")
-    bracketed = f"sign({npv_lo}) * sign({npv_hi}) < 0"
-    return (grouped
-            .withColumn("_bracket", F.expr(f"IF({bracketed}, {step}, NULL)"))
-            .select(*KEYS, ((F.col("_bracket.lo") + F.col("_bracket.hi")) / 2.0).alias("irr")))
+    bracket = (f"aggregate(sequence(1, {_STEPS}), named_struct('lo', first / capex, 'hi', 1D + most / capex), "
+               f"(s, i) -> IF({_NPV.format(q=mid)} > 0, named_struct('lo', {mid}, 'hi', s.hi), named_struct('lo', s.lo, 'hi', {mid})))")
+    return (grouped.withColumn("_bracket", F.expr(f"IF(capex > 0 AND least >= 0 AND most > 0, {bracket}, NULL)"))
+            .select(*KEYS, ((F.col("_bracket.lo") + F.col("_bracket.hi")) / 2.0 - 1.0).alias("irr")))
 
 
 def annuity_factor(rate: F.Column, years: F.Column) -> F.Column:

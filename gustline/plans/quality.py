@@ -32,6 +32,15 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("missing_hours", (F.floor(span) + 1 - F.col("n_hours")).cast("long"))
 
 
+def missing_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of hours without any row of a farm, between its first and last hour, to order them again."""
+    hours = read_table(spark, data_dir, "wind_obs").select("site_id", "valid_time").distinct()
+    following = F.lead("valid_time").over(Window.partitionBy("site_id").orderBy("valid_time"))
+    hour, n_hours = F.expr("INTERVAL 1 HOUR"), (F.unix_seconds("_next") - F.unix_seconds("valid_time")) / 3600 - 1
+    return (hours.withColumn("_next", following).withColumn("n_hours", n_hours.cast("long")).filter("n_hours > 0")
+            .select("site_id", (F.col("valid_time") + hour).alias("first_missing"), (F.col("_next") - hour).alias("last_missing"), "n_hours"))
+
+
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late wind rows per farm and day of data, and the largest lag in hours."""
     w = read_table(spark, data_dir, "wind_obs")
@@ -164,6 +173,14 @@ SELECT site_id, count(*) AS n_rows, count(u100) AS n_u100, count(*) FILTER (WHER
             - count(DISTINCT valid_time) AS BIGINT) AS missing_hours
 FROM wind_obs GROUP BY site_id"""
 
+MISSING_HOUR_RUNS_SQL = """
+SELECT site_id, min(missing) AS first_missing, max(missing) AS last_missing, count(*) AS n_hours
+FROM (SELECT site_id, missing, missing - row_number() OVER (PARTITION BY site_id ORDER BY missing) * INTERVAL 1 HOUR AS run
+      FROM (SELECT site_id, unnest(generate_series(min(valid_time), max(valid_time), INTERVAL 1 HOUR)) AS missing
+            FROM wind_obs GROUP BY site_id) h
+      WHERE NOT EXISTS (SELECT 1 FROM wind_obs w WHERE w.site_id = h.site_id AND w.valid_time = h.missing))
+GROUP BY site_id, run"""
+
 LATE_DELIVERY_REPORT_SQL = """
 SELECT site_id, CAST(valid_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_rows,
        count(*) FILTER (WHERE lag > 24) AS n_late_24h, count(*) FILTER (WHERE lag > 48) AS n_late_48h,

@@ -1,5 +1,7 @@
 """Ingest, congestion and quality jobs agree with independent SQL statements."""
 
+import bisect
+
 import pytest
 
 from compare import assert_same_rows
@@ -22,6 +24,7 @@ CASES = [
     (C.curtailment_recovery_monthly, C.CURTAILMENT_RECOVERY_MONTHLY_SQL),
     (Q.coverage_profile, Q.COVERAGE_PROFILE_SQL),
     (Q.late_delivery_report, Q.LATE_DELIVERY_REPORT_SQL),
+    (Q.missing_hour_runs, Q.MISSING_HOUR_RUNS_SQL),
     (Q.wind_speed_distribution, Q.WIND_SPEED_DISTRIBUTION_SQL),
     (Q.zone_price_profile, Q.ZONE_PRICE_PROFILE_SQL),
     (Q.capacity_factor, Q.CAPACITY_FACTOR_SQL),
@@ -35,3 +38,31 @@ CASES = [
 def test_matches_sql(spark, sf001, duck001, job, sql):
     n = assert_same_rows(job(spark, sf001), duck001, sql)
     assert n > 0
+
+
+def test_missing_runs_add_up_to_missing_hours(spark, sf001):
+    runs = {r[0]: r[1] for r in Q.missing_hour_runs(spark, sf001).groupBy("site_id").sum("n_hours").collect()}
+    assert runs == {r.site_id: r.missing_hours for r in Q.coverage_profile(spark, sf001).collect() if r.missing_hours}
+
+
+@pytest.mark.parametrize("job,exact,key,marks", [
+    (Q.approx_speed_quantiles, "SELECT site_id, list(wind_speed_ms ORDER BY wind_speed_ms) FROM mean_speed GROUP BY 1", ["site_id"], [0.1, 0.5, 0.9]),
+    (Q.approx_price_quantiles, "SELECT zone_id, month(ts), list(price_eur_mwh ORDER BY price_eur_mwh) FROM prices GROUP BY 1, 2", ["zone_id", "month"], [0.05, 0.5, 0.95])])
+def test_approximate_quantiles_are_near_their_ranks(spark, sf001, duck001, job, exact, key, marks):
+    from gustline.plans.common import CLEAN_WIND_SQL, PRICES_SQL
+    values = {row[:-1]: row[-1] for row in duck001.execute(f"WITH {CLEAN_WIND_SQL}, {PRICES_SQL} {exact}").fetchall()}
+    rows = job(spark, sf001).collect()
+    assert {tuple(r[k] for k in key) for r in rows} == set(values)
+    for r in rows:
+        ordered = values[tuple(r[k] for k in key)]
+        assert r["n_hours"] == len(ordered)
+        for mark, found in zip(marks, r[len(key) + 1:]):
+            low, high = bisect.bisect_left(ordered, found - 1e-9), bisect.bisect_right(ordered, found + 1e-9)
+            assert low / len(ordered) - 0.01 <= mark <= high / len(ordered) + 0.01
+
+
+def test_approximate_counts_are_near_the_exact_ones(spark, sf001, duck001):
+    exact = {r[0]: r[1:] for r in duck001.execute("SELECT site_id, count(DISTINCT (latitude, longitude)), count(DISTINCT valid_time) FROM wind_obs GROUP BY 1").fetchall()}
+    rows = Q.approx_distinct_cells(spark, sf001).collect()
+    assert len(rows) == len(exact)
+    assert all(abs(found - want) <= max(1, 0.05 * want) for r in rows for found, want in zip(r[2:], exact[r.site_id]))

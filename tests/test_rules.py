@@ -229,6 +229,19 @@ def test_rate_of_return_of_a_long_project(spark):
         assert abs(sum(yearly / (1 + r.irr) ** y for y in range(1, 61)) - 1000.0) < 1e-4
 
 
+def test_rate_of_return_exists_whenever_something_is_repaid(spark):
+    from gustline.operators.finance import internal_rate_of_return
+    cases = [(100.0, 0.00005, 1, -0.9999995), (100.0, 50.0, 1, -0.5), (1.0, 1e9, 1, 1e9 - 1), (100.0, 1e-6, 40, None), (90e6, 9.16e6, 20, 0.079902), (100.0, -1.0, 5, None)]
+    rows = [(i, 1, y, -capex if y == 0 else net) for i, (capex, net, years, _) in enumerate(cases) for y in range(years + 1)]
+    found = {r.site_id: r.irr for r in internal_rate_of_return(spark.createDataFrame(rows, "site_id long, scenario_id long, year int, cash_flow_eur double")).collect()}
+    for i, (capex, net, years, rate) in enumerate(cases):
+        if net < 0:
+            assert found[i] is None
+            continue
+        assert abs(sum(net / capex / (1 + found[i]) ** y for y in range(1, years + 1)) - 1) < 1e-5
+        assert rate is None or abs(found[i] - rate) < 1e-6 * max(1, rate)
+
+
 def test_white_space_around_times_is_ignored(spark):
     from gustline.functions.timeparse import price_export_instant
     from gustline.sources.prices import classify_price_rows

@@ -9,9 +9,9 @@ import pytest
 
 from compare import assert_same_rows
 from gustline.plans import streams as ST
+from gustline.sources.deliveries import append_deliveries, append_pending, current_wind
 from gustline.sources.schemas import WIND_OBS
 from gustline.sources.wind import latest_deliveries, usable_wind
-from gustline.sources.wind_table import WindTable
 from gustline.streaming import wind as S
 
 T0 = dt.datetime(2024, 3, 1)
@@ -64,11 +64,10 @@ def test_merge_any_batches_matches_whole_input(spark):
     want = _rows(_expected(spark, FEED).select("site_id", "valid_time", "latitude", "longitude",
                                                 "u100", "v100", "received_at"))
     for order in ([0, 1, 2], [2, 0, 1]):
-        t = WindTable(spark, tempfile.mkdtemp(prefix="tbl-"))
-        for b in order:
-            t.merge(spark.createDataFrame(FEED[b], WIND_OBS), b)
-        t.merge(spark.createDataFrame(FEED[1], WIND_OBS), 1)
-        got = _rows(t.read().select("site_id", "valid_time", "latitude", "longitude", "u100", "v100",
+        t = tempfile.mkdtemp(prefix="tbl-")
+        for b in [*order, 1]:
+            append_deliveries(spark.createDataFrame(FEED[b], WIND_OBS), t)
+        got = _rows(current_wind(spark, t).select("site_id", "valid_time", "latitude", "longitude", "u100", "v100",
                                     "received_at"))
         assert got == want
 
@@ -78,7 +77,7 @@ def test_stream_upsert_restarts_without_loss(spark):
     tbl, ck = tempfile.mkdtemp(prefix="tbl-"), tempfile.mkdtemp(prefix="ck-")
     S.stream_upsert(spark, feed, tbl, ck, max_files_per_trigger=1, once=True)
     table = S.stream_upsert(spark, feed, tbl, ck, max_files_per_trigger=1)
-    assert _rows(table.read()) == _rows(_expected(spark, FEED))
+    assert _rows(table) == _rows(_expected(spark, FEED))
 
 
 def test_stream_hourly_power_restart(spark):
@@ -118,8 +117,11 @@ def test_feed_in_part_files_gives_the_same_rows(spark, sf001, tmp_path, job):
     assert _rows(job(spark, str(tmp_path))) == _rows(job(spark, sf001))
 
 
-def test_new_rows_under_a_used_batch_id_are_merged(spark):
-    table = WindTable(spark, tempfile.mkdtemp(prefix="tbl-"))
-    for rows in FEED:
-        table.merge(spark.createDataFrame(rows, WIND_OBS), 7)
-    assert _rows(table.read()) == _rows(_expected(spark, FEED))
+def test_recorded_batches_are_appended_once(spark):
+    folder, feed = tempfile.mkdtemp(prefix="tbl-"), spark.createDataFrame([r for rows in FEED for r in rows], WIND_OBS)
+    assert current_wind(spark, folder).count() == 0
+    early = append_pending(feed.where("received_at < timestamp '2024-03-03'"), folder, 1)
+    late = append_pending(feed, folder, 1)
+    assert early and late and not set(early) & set(late)
+    assert append_pending(feed, folder, 1) == []
+    assert _rows(current_wind(spark, folder)) == _rows(_expected(spark, FEED))
