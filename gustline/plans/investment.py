@@ -13,6 +13,7 @@ from gustline.functions.calendar import LOCAL_ZONE
 from gustline.operators import dispatch as D
 from gustline.operators import finance as V
 from gustline.operators.dims import checked_broadcast
+from gustline.operators.ranking import running_totals
 from gustline.plans.common import HOURLY_SQL, hourly_facts, scenarios
 from gustline.plans.congestion import CONGESTION_FIRST_DISPATCH_SQL, CURTAILED_SQL, priced_curtailed_rows
 from gustline.plans.economics import DISPATCH_SQL, KEYS
@@ -132,6 +133,31 @@ def electrolyzer_sizing_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes
 
 
+def funded_farms(candidates: DataFrame, target: str, budget: float | None = None) -> DataFrame:
+    """Farms in order of NPV per EUR of CAPEX, with the CAPEX so far and whether the budget covers it, per scenario.
+
+    ``candidates``: scenario_id, site_id, size_mw, capex_eur, npv_eur.  Farms without CAPEX come first, ties go to the
+    smaller site_id, and the first farm that doesn't fit ends the funding.  By default the budget is a quarter of the
+    scenario's whole CAPEX.
+    """
+    cost = F.when(F.col("capex_eur") == 0, float("-inf")).otherwise(-F.col("npv_eur") / F.col("capex_eur"))
+    ranked = running_totals(candidates.withColumn("_cost", cost), "scenario_id", ["_cost", "site_id"], "capex_eur", target)
+    limit = candidates.groupBy("scenario_id").agg((F.sum("capex_eur") / 4 if budget is None else F.max(F.lit(float(budget)))).alias("_budget"))
+    return ranked.join(checked_broadcast(limit), "scenario_id").select(
+        "scenario_id", "rank", "site_id", "size_mw", "capex_eur", "npv_eur", "cumulative_capex_eur",
+        (F.col("cumulative_capex_eur") <= F.col("_budget") + 0.01).alias("funded"))
+
+
+def investment_budget_study(spark: SparkSession, data_dir: str, budget: float | None = None) -> DataFrame:
+    """Which farms to equip with an electrolyzer of their best size when the budget doesn't suffice for all."""
+    run, scen = new_run_dir(spark, "investment_budget_study", data_dir), scenarios(spark, data_dir)
+    best = electrolyzer_sizing_study(spark, data_dir).where("is_best and size_mw > 0")
+    capex = F.col("size_mw") * 1000.0 * F.col("capex_eur_kw")
+    candidates = best.join(checked_broadcast(scen.select("scenario_id", "capex_eur_kw")), "scenario_id").select(
+        "scenario_id", "site_id", "size_mw", capex.alias("capex_eur"), "npv_eur")
+    return funded_farms(candidates, f"{run}/ranked", budget)
+
+
 # ---- SQL statements of the same results (DuckDB dialect), used to check the jobs; rates of return have none ----
 
 MARKET_DAY_SETTLEMENT_SQL = f"""WITH {HOURLY_SQL}, d AS (

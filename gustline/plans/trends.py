@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gustline.operators.segments import PENALTY, level_periods
 from gustline.operators.trends import fit_metrics, poly_fit
 from gustline.plans.common import CURVE_SQL, curve_hours
 from gustline.plans.quality import wind_speed_rows
@@ -32,6 +33,11 @@ def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rows(curve_hours(spark, data_dir)).select("site_id", "day", "day_index", "energy_mwh")
 
 
+def energy_level_shifts(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+    """Periods of lasting level in each farm's daily energy, so that no trend is fitted across a shift."""
+    return level_periods(daily_energy(spark, data_dir), penalty)
+
+
 def month_of_year_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy per farm and month number."""
     return monthly_rows(curve_hours(spark, data_dir)).select("site_id", "month", "n_hours", "energy_mwh")
