@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gustline.operators.speed_summaries import add_days, period_quantiles, stored_summaries
 from gustline.plans.common import CLEAN_WIND_SQL, PRICES_SQL, mean_speeds, ramp_hours, ramp_sql, zone_prices
 from gustline.session import new_run_dir
 from gustline.sources.orders import latest_orders
@@ -62,6 +63,13 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_q")[1].alias("p50_ms"), F.col("_q")[2].alias("p90_ms")))
 
 
+def speed_quantiles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed percentiles per farm and month, quarter and year from daily summaries, which are written."""
+    folder = new_run_dir(spark, "speed_summaries", data_dir)
+    add_days(mean_speeds(spark, data_dir), folder)
+    return period_quantiles(stored_summaries(spark, folder))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of day-ahead price per zone and month."""
     q = F.percentile_approx("price_eur_mwh", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)

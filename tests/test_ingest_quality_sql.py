@@ -66,3 +66,24 @@ def test_approximate_counts_are_near_the_exact_ones(spark, sf001, duck001):
     rows = Q.approx_distinct_cells(spark, sf001).collect()
     assert len(rows) == len(exact)
     assert all(abs(found - want) <= max(1, 0.05 * want) for r in rows for found, want in zip(r[2:], exact[r.site_id]))
+
+
+def test_period_quantiles_from_daily_summaries(spark, sf001, duck001, tmp_path):
+    from gustline.operators import speed_summaries as S
+    from gustline.plans.common import CLEAN_WIND_SQL, mean_speeds
+    exact = {}
+    for period in S.PERIODS:
+        rows = duck001.execute(f"WITH {CLEAN_WIND_SQL} SELECT site_id, CAST(date_trunc('{period}', ts) AS DATE), list(wind_speed_ms ORDER BY wind_speed_ms) FROM mean_speed GROUP BY 1, 2")
+        exact |= {(site, period, start): values for site, start, values in rows.fetchall()}
+    found = Q.speed_quantiles_by_period(spark, sf001).collect()
+    assert {tuple(r[:3]) for r in found} == set(exact)
+    for r in found:
+        values, error = exact[tuple(r[:3])], max(0.01, 1 / r.n_hours)
+        assert r.n_hours == len(values) and r.p10_ms <= r.p50_ms <= r.p90_ms
+        for mark, v in zip((0.1, 0.5, 0.9), r[4:]):
+            assert bisect.bisect_left(values, v - 1e-9) / len(values) <= mark + error and bisect.bisect_right(values, v + 1e-9) / len(values) >= mark - error
+    speeds, folder = mean_speeds(spark, sf001), str(tmp_path / "days")
+    S.add_days(speeds.where("ts < '2024-02-10'"), folder)
+    S.add_days(speeds, folder)
+    S.add_days(speeds, folder)
+    assert sorted(r[:4] for r in S.period_quantiles(S.stored_summaries(spark, folder)).collect()) == sorted(r[:4] for r in found)
