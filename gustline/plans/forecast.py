@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.operators import dispatch as D
 from gustline.operators import forecast as P
 from gustline.operators.dims import checked_broadcast
-from gustline.plans.common import hourly_facts
+from gustline.plans.common import hourly_facts, scenarios
 from gustline.session import new_run_dir
 from gustline.sources.sinks import write_parquet
 from gustline.sources.tables import read_table
@@ -44,6 +45,33 @@ def day_ahead_forecasts(hourly: DataFrame, sites: DataFrame, target: str) -> Dat
     return tested
 
 
+def decided_hours(forecasts: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Earnings of every hour and scenario if STORE or SELL is decided on each of several prices.
+
+    A decision is STORE if its price is below the gross breakeven; without a price it is SELL.  What it earns depends on
+    the observed power and price.
+    """
+    rows = D.price_dispatch(forecasts.withColumn("_stored_at", F.lit(float("-inf"))), scenarios, price="_stored_at")
+    limit = checked_broadcast(scenarios.select("scenario_id", D.gross_breakeven(F.col("h2_price_eur_kg"), F.col("kwh_per_kg")).alias("breakeven")))
+    sold = F.col("power_mw") * F.col(PRICE)
+    stored = (F.col("power_mw") - F.col("electrolyzer_mw")) * F.col(PRICE) + F.col("h2_revenue_eur")
+    prices = {"day_before": f"{PRICE}_day", "forecast": f"{PRICE}_forecast", "hindsight": PRICE}
+    store = {name: F.coalesce(F.col(price) < F.col("breakeven"), F.lit(False)) for name, price in prices.items()}
+    return rows.join(limit, "scenario_id").select(
+        "site_id", "scenario_id", "ts", store["forecast"].alias("store_on_forecast"), sold.alias("sell_only_eur"),
+        *(F.when(chosen, stored).otherwise(sold).alias(f"{name}_eur") for name, chosen in store.items()))
+
+
+def forecast_value_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What deciding a day ahead on forecast prices earns per farm and scenario, against selling all, yesterday's prices
+    and hindsight; the hourly decisions are written."""
+    run = new_run_dir(spark, "forecast_value_study", data_dir)
+    forecasts = day_ahead_forecasts(hourly_facts(spark, data_dir), read_table(spark, data_dir, "farm_sites"), run)
+    decided = spark.read.parquet(write_parquet(decided_hours(forecasts, scenarios(spark, data_dir)), f"{run}/decisions"))
+    names = ("sell_only_eur", "day_before_eur", "forecast_eur", "hindsight_eur")
+    return decided.groupBy("site_id", "scenario_id").agg(F.count(F.lit(1)).alias("hours"), *(F.sum(name).alias(name) for name in names))
+
+
 def day_ahead_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and forecast power and price of every farm over the latest quarter of the hours."""
     run = new_run_dir(spark, "day_ahead_forecast_study", data_dir)

@@ -88,6 +88,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark resolves it on, so that code outside Spark's readers opens the same files."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def input_tag(path: str) -> str:
     """A short stable tag for an input folder, used to name output folders."""
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]

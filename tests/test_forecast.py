@@ -5,8 +5,9 @@ import math
 
 from pyspark.sql import functions as F
 
-from gustline.plans.common import hourly_facts
-from gustline.plans.forecast import day_ahead_forecast_study, day_ahead_forecasts
+from compare import close
+from gustline.plans.common import hourly_facts, scenarios
+from gustline.plans.forecast import day_ahead_forecast_study, day_ahead_forecasts, forecast_value_study
 from gustline.sources.tables import read_table
 
 
@@ -49,3 +50,24 @@ def test_forecasts_without_any_history(spark, tmp_path):
     sites = spark.createDataFrame([(1, 10.0)], "site_id long, capacity_mw double")
     assert [r.power_share_forecast for r in day_ahead_forecasts(hourly, sites, str(tmp_path / "one")).collect()] == [0.0]
     assert day_ahead_forecasts(hourly.limit(0), sites, str(tmp_path / "none")).count() == 0
+
+
+def test_hindsight_is_the_most_that_decisions_earn(spark, sf001):
+    found = forecast_value_study(spark, sf001).collect()
+    terms = {r.scenario_id: r for r in scenarios(spark, sf001).collect()}
+    tested = day_ahead_forecast_study(spark, sf001).select("site_id", "ts", "power_mw", "price_eur_mwh", "forecast_price_eur_mwh").collect()
+    before = {(r.site_id, r.ts): r.price_eur_mwh for r in hourly_facts(spark, sf001).collect()}
+    want = {}
+    for r in tested:
+        prices = (None, before.get((r.site_id, r.ts - dt.timedelta(days=1))), r.forecast_price_eur_mwh, r.price_eur_mwh)
+        for s in terms.values():
+            size = min(r.power_mw, s.electrolyzer_mw) if r.power_mw >= s.electrolyzer_mw * s.min_load_frac else 0.0
+            worth = 1000 / s.kwh_per_kg * s.h2_price_eur_kg
+            sums = want.setdefault((r.site_id, s.scenario_id), [0.0] * 4)
+            for i, price in enumerate(prices):
+                taken = size if price is not None and price < worth else 0.0
+                sums[i] += (r.power_mw - taken) * r.price_eur_mwh + taken * worth
+    assert len(found) == len(want)
+    for r in found:
+        assert all(close(a, b, abs_=1e-3) for a, b in zip(r[3:], want[r.site_id, r.scenario_id]))
+        assert max(r[3:6]) <= r.hindsight_eur + 1e-3
