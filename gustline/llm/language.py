@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from gustline.llm.texts import code_points, fold, letters, slices, table, text_column
 
+#: Trigrams bound at once, which keeps memory from growing with the distinct trigrams of a text.
+MOST_BOUND = 16_384
 DIMENSIONS = 1024
 SLOTS = 1024
 UNKNOWN = "und"
@@ -48,11 +50,16 @@ def text_vectors(texts: list[str]) -> np.ndarray:
         return out
     distinct, place = np.unique(keys & (2**30 - 1), return_inverse=True)
     first, second, third = rotated_letters()
-    bound = (first[distinct >> 20] * second[distinct >> 10 & 1023] * third[distinct & 1023]).astype(np.float32)
     edges = np.searchsorted(keys >> 30, np.arange(len(texts) + 1))
-    for i, (start, end) in enumerate(zip(edges, edges[1:])):
-        if end > start:
-            out[i] = counts[start:end].astype(np.float32) @ bound[place[start:end]]
+    for low in range(0, len(distinct), MOST_BOUND):
+        block = distinct[low : low + MOST_BOUND]
+        bound = (first[block >> 20] * second[block >> 10 & 1023] * third[block & 1023]).astype(np.float32)
+        for i, (start, end) in enumerate(zip(edges, edges[1:])):
+            own = place[start:end]
+            a, b = np.searchsorted(own, (low, low + len(block)))
+            for part in range(a, b, MOST_BOUND // 4):
+                until = min(part + MOST_BOUND // 4, b)
+                out[i] += counts[start + part : start + until].astype(np.float32) @ bound[own[part:until] - low]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 

@@ -15,7 +15,7 @@ import io
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.texts import table
-from gustline.session import new_run_dir
+from gustline.session import new_run_dir, shared_uri
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 256 << 20
@@ -34,8 +34,8 @@ CHUNKS = "record_id long, record_type string, refers_to long, chunk long, data b
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a path or URI."""
-    return (fs.LocalFileSystem(), urlparse(uri).path) if uri.startswith(("/", "file:")) else fs.FileSystem.from_uri(uri)
+    """File system and path of a folder given as a URI."""
+    return (fs.LocalFileSystem(), uri.removeprefix("file:")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
 
 
 def record_name(record_id: int | None) -> str:
@@ -66,6 +66,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     A row with ``refers_to`` becomes a revisit of that record.  Null payloads are empty, null ids and URIs are left
     blank.  Archives are closed at a size limit, so reading them splits into even tasks.
     """
+    folder = shared_uri(records.sparkSession, folder)
     written_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +157,7 @@ def read_archives(manifest: DataFrame, folder: str, with_data: bool = True) -> D
     """
     names = [f.split()[0] for f in CHUNKS.split(", ")]
     schema = pa.schema(zip(names, [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]))
+    folder = shared_uri(manifest.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
