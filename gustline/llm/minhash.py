@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -28,7 +28,7 @@ BANDS, BAND_ROWS = 20, 6
 WORD = re.compile(r"\w+")
 MOST_CACHED = 400_000
 LEADER_ROUNDS = 2
-BLOCK = 500
+BLOCK, BLOCK_BYTES = 500, 8_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -208,25 +208,63 @@ def crossing_links(nodes: np.ndarray, components: np.ndarray, texts: list[bytes]
     return found
 
 
+def blocks_of(texts: str, size: str) -> Column:
+    """Number of blocks for so many texts of so many bytes in all."""
+    return F.greatest(F.ceil(F.col(texts) / BLOCK), F.ceil(F.col(size) / BLOCK_BYTES), F.lit(1)).cast("int")
+
+
+def comparison_cells(placed: DataFrame) -> DataFrame:
+    """(node, component, cell) such that texts of one bucket but different components meet in a cell.
+
+    ``placed`` holds (node, band, component, size).  Buckets of the same texts count once.  Texts outside a bucket's
+    largest component go to one block each and meet all blocks of the bucket; those inside it need not meet each other,
+    so they go only where the others are.  Both kinds are cut into blocks by number and by bytes.
+    """
+    same = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"texts{seed}") for seed in (0, 1)]
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), *same)
+    largest = F.max(F.struct("n", "bytes", "component")).alias("main")
+    mixed = parts.groupBy("band").agg(
+        largest, F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), *(F.bit_xor(f"texts{seed}").alias(f"texts{seed}") for seed in (0, 1))
+    )
+    mixed = mixed.where("n > main.n").groupBy("n", "texts0", "texts1").agg(F.min(F.struct("band", "main", "bytes")).alias("b"))
+    mixed = mixed.select("b.band", "b.main", (F.col("n") - F.col("b.main.n")).alias("n"), (F.col("b.bytes") - F.col("b.main.bytes")).alias("bytes"))
+    mixed = mixed.select(
+        "band", F.col("main.component").alias("main"), blocks_of("n", "bytes").alias("outer"), blocks_of("main.n", "main.bytes").alias("inner")
+    )
+    outside = F.col("component") != F.col("main")
+    dealt = placed.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.when(outside, F.col("outer")).otherwise(F.col("inner"))))
+
+    def cell(kind: int, one: Column, two: Column) -> Column:
+        return F.xxhash64("band", F.lit(kind), one.cast("int"), two.cast("int"))
+
+    block, outer = F.col("block"), F.sequence(F.lit(0), F.col("outer") - 1)
+    with_main = F.transform(F.sequence(F.lit(0), F.col("inner") - 1), lambda i: cell(0, block, i))
+    with_others = F.transform(F.filter(outer, lambda o: o != block), lambda o: cell(1, F.least(block, o), F.greatest(block, o)))
+    cells = F.when(outside, F.concat(with_main, with_others)).otherwise(F.transform(outer, lambda o: cell(0, o, block)))
+    return dealt.select("node", "component", F.explode(cells).alias("cell"))
+
+
 def near_links(signed: DataFrame, folder: str, limit: float = SIMILARITY) -> DataFrame:
     """(node, component) of all texts linked by a similarity of at least ``limit``.
 
     ``signed`` holds (node, bands, shingles).  Texts that share a band key are candidates.  Comparing all pairs of a
     large group of copies would square its size, so two rounds first compare texts with one leader per bucket and
-    join what is alike.  The last round covers the rest: in each bucket that still holds several components, texts
-    of different components are compared, large buckets block against block.
+    join what is alike; texts whose lengths alone rule out the limit are not compared.  The last round covers the
+    rest: in each bucket that still holds several components, texts of different components are compared.
     """
     buckets = signed.select("node", F.explode("bands").alias("band"))
     crowded = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     buckets = stored(buckets.join(crowded, "band"), f"{folder}/buckets")
-    texts = stored(signed.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "shingles"), f"{folder}/shingles")
-    nodes = texts.select("node")
+    texts = signed.join(buckets.select("node").distinct(), "node", "left_semi").select("node", F.length("shingles").alias("size"), "shingles")
+    texts = stored(texts, f"{folder}/shingles")
+    nodes, texts = texts.select("node", "size"), texts.select("node", "shingles")
     parts, links = nodes.withColumn("component", F.col("node")), None
     for step in range(LEADER_ROUNDS):
         placed = buckets.join(parts, "node")
         order = F.xxhash64("node", F.lit(step)) if step else F.col("node")
-        leaders = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("leader"))
+        leaders = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "component", "size")).alias("leader"))
         pairs = placed.join(leaders, "band").where("component != leader.component")
+        pairs = pairs.where(F.least("size", "leader.size") >= limit * F.greatest("size", "leader.size"))
         pairs = pairs.groupBy("node", *(["leader.component"] if step else [])).agg(F.min("leader.node").alias("leader"))
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
@@ -234,21 +272,14 @@ def near_links(signed: DataFrame, folder: str, limit: float = SIMILARITY) -> Dat
         links = found if links is None else links.union(found)
         parts = stored(all_parts(nodes, links), f"{folder}/parts/{step}")
 
-    placed = buckets.join(parts, "node")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
-    mixed = mixed.where("least != most").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    dealt = placed.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    cells = dealt.select("*", others).withColumn("cell", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "cell"):
             found = crossing_links(group["node"].to_numpy(), group["component"].to_numpy(), group["shingles"].to_pylist(), limit)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
-    rest = cells.select("node", "component", "cell").join(texts, "node").repartition("cell").sortWithinPartitions("cell")
-    return all_parts(nodes, links.union(stored(rest.mapInArrow(compare, "a long, b long"), f"{folder}/links/rest")))
+    rest = comparison_cells(buckets.join(parts, "node")).join(texts, "node").repartition("cell").sortWithinPartitions("cell")
+    return all_parts(nodes.select("node"), links.union(stored(rest.mapInArrow(compare, "a long, b long"), f"{folder}/links/rest")))
 
 
 def all_parts(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -262,19 +293,22 @@ def with_node(documents: DataFrame) -> DataFrame:
 
 
 def class_members(rows: DataFrame) -> DataFrame:
-    """(node, class_id, chosen_id) of the texts in classes of two rows and more, from (doc_id, text, node) rows.
+    """(node, class_id, chosen, repeats) of the texts in classes of two rows and more, from (doc_id, text, node) rows.
 
-    ``chosen_id`` is the id of the row that stands for the class, null in all texts but one.
+    ``chosen`` marks the one text of a class that holds its smallest id; ``repeats`` counts the text's rows with the
+    smallest of its own ids.
     """
     folder = new_run_dir(rows.sparkSession, "duplicates")
-    texts = rows.where("node is not null").groupBy("node").agg(F.first("text").alias("text"))
-    signed = stored(text_signatures(texts), f"{folder}/signed")
-    copies = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    rows = rows.where("node is not null")
+    signed = stored(text_signatures(rows.groupBy("node").agg(F.first("text").alias("text"))), f"{folder}/signed")
+    copies = rows.groupBy("node", "doc_id").agg(F.count("*").alias("repeats")).groupBy("node").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "repeats")).alias("least"), F.sum("repeats").alias("copies")
+    )
     placed = copies.join(near_links(signed, folder), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = F.min(F.struct(F.col("least_id").isNull().alias("unnamed"), "least_id", "node")).alias("first")
-    classes = placed.groupBy("component").agg(first, F.sum("copies").alias("copies")).where("copies > 1")
-    return placed.select("node", "component").join(classes, "component").select(
-        "node", F.col("first.least_id").alias("class_id"), F.when(F.col("node") == F.col("first.node"), F.col("first.least_id")).alias("chosen_id")
+    first = F.min(F.struct("least.unnamed", "least.doc_id", "node")).alias("first")
+    classes = placed.groupBy("component").agg(first, F.sum("copies").alias("copies")).where("copies > 1").select("component", "first")
+    return placed.join(classes, "component").select(
+        "node", F.col("first.doc_id").alias("class_id"), (F.col("node") == F.col("first.node")).alias("chosen"), F.col("least.repeats").alias("repeats")
     )
 
 
@@ -286,11 +320,11 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     text are kept or not together; rows without an id are kept only outside classes.
     """
     rows = with_node(documents.toDF("doc_id", "text"))
-    found = rows.select("doc_id", "node").join(class_members(rows).withColumn("copied", F.lit(True)), "node", "left")
+    found = rows.select("doc_id", "node").join(class_members(rows), "node", "left")
     return found.select(
         "doc_id",
-        F.when(F.col("copied"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
-        (F.col("copied").isNull() | F.coalesce(F.col("doc_id") == F.col("chosen_id"), F.lit(False))).alias("kept"),
+        F.when(F.col("chosen").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        (F.col("chosen").isNull() | (F.col("chosen") & F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(False)))).alias("kept"),
     )
 
 
@@ -300,11 +334,13 @@ def without_duplicates(documents: DataFrame) -> DataFrame:
     A class without any id keeps one of its rows as well.
     """
     rows = with_node(documents.select("doc_id", "text", F.struct(*documents.columns).alias("document")))
-    members = stored(class_members(rows.select("doc_id", "text", "node")), f"{new_run_dir(documents.sparkSession, 'members')}")
-    alone = rows.join(members.select("node"), "node", "left_anti")
-    chosen = members.where("chosen_id is not null or class_id is null").select("node", "chosen_id")
-    kept = rows.join(chosen, "node").where(F.col("doc_id").eqNullSafe(F.col("chosen_id"))).dropDuplicates(["node"])
-    return alone.select("document.*").union(kept.select("document.*"))
+    members = stored(class_members(rows.select("doc_id", "text", "node")), new_run_dir(documents.sparkSession, "members"))
+    first = F.col("chosen") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    kept = rows.join(members, "node", "left").where(F.col("chosen").isNull() | (first & (F.col("repeats") == 1))).select("document.*")
+    repeated = members.where("chosen and repeats > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(rows.join(repeated, "node").where(first).dropDuplicates(["node"]).select("document.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
