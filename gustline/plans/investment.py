@@ -113,10 +113,8 @@ def dispatch_rule() -> list[F.Column]:
     return [D.gross_breakeven(F.col("h2_price_eur_kg"), F.col("kwh_per_kg")).alias("breakeven"), F.col("min_load_frac")]
 
 
-def electrolyzer_sizing_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NPV of electrolyzers from none to full farm capacity, with the best size marked and written."""
-    run, scen = new_run_dir(spark, "electrolyzer_sizing_study", data_dir), scenarios(spark, data_dir)
-    totals = size_totals(hourly_facts(spark, data_dir), read_table(spark, data_dir, "farm_sites"), scen)
+def size_values(totals: DataFrame, scen: DataFrame) -> DataFrame:
+    """Yearly hydrogen, yearly uplift and NPV of every size in ``size_totals``, per scenario."""
     terms = scen.select("scenario_id", *dispatch_rule(), "h2_price_eur_kg", "kwh_per_kg", "capex_eur_kw", "opex_frac",
                         V.annuity_factor(F.col("wacc"), F.col("lifetime_years")).alias("annuity"))
     years, capex = F.col("hours") / HOURS_PER_YEAR, F.col("size_mw") * 1000.0 * F.col("capex_eur_kw")
@@ -126,7 +124,13 @@ def electrolyzer_sizing_study(spark: SparkSession, data_dir: str) -> DataFrame:
         ((h2 * F.col("h2_price_eur_kg") - F.col("forgone_eur")) / years).alias("yearly_uplift_eur"),
         capex.alias("capex"), "opex_frac", "annuity")
     npv = F.col("annuity") * (F.col("yearly_uplift_eur") - F.col("opex_frac") * F.col("capex")) - F.col("capex")
-    rows = rows.withColumn("npv_eur", npv).drop("capex", "opex_frac", "annuity")
+    return rows.withColumn("npv_eur", npv).drop("capex", "opex_frac", "annuity")
+
+
+def electrolyzer_sizing_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NPV of electrolyzers from none to full farm capacity, with the best size marked and written."""
+    run, scen = new_run_dir(spark, "electrolyzer_sizing_study", data_dir), scenarios(spark, data_dir)
+    rows = size_values(size_totals(hourly_facts(spark, data_dir), read_table(spark, data_dir, "farm_sites"), scen), scen)
     best = Window.partitionBy(*KEYS).orderBy(F.desc("npv_eur"), "size_pct")
     sizes = spark.read.parquet(write_parquet(rows.withColumn("is_best", F.row_number().over(best) == 1), f"{run}/sizes"))
     write_parquet(sizes.where("is_best").drop("is_best"), f"{run}/best_sizes")
@@ -169,7 +173,7 @@ SELECT site_id, market_day, count(*) AS n_hours,
        sum(power_mw) AS energy_mwh, sum(eur) AS revenue_eur, count(*) FILTER (WHERE eur < 0) AS negative_hours
 FROM d GROUP BY site_id, market_day"""
 
-_PRESENT_VALUE = """(SELECT sum(({yearly} - c.opex_eur) / pow(1 + c.wacc, y))
+PRESENT_VALUE_SQL = """(SELECT sum(({yearly} - c.opex_eur) / pow(1 + c.wacc, y))
         FROM (SELECT unnest(range(1, c.lifetime_years + 1)) AS y)) - c.capex_eur"""
 
 MULTI_YEAR_APPRAISAL_SQL = f"""WITH {DISPATCH_SQL}, a AS (SELECT *, hours / 8760.0 AS years FROM uplift)
@@ -177,7 +181,7 @@ SELECT a.site_id, a.scenario_id, a.hours, a.years AS years_covered, a.uplift_eur
        a.h2_kg / a.years AS yearly_h2_kg,
        CASE WHEN a.h2_kg <> 0 THEN (c.capex_eur * c.crf + c.opex_eur + a.opportunity_cost_eur / a.years)
                                    / (a.h2_kg / a.years) END AS lcoh_eur_kg,
-       {_PRESENT_VALUE.format(yearly='a.uplift_eur / a.years')} AS npv_eur
+       {PRESENT_VALUE_SQL.format(yearly='a.uplift_eur / a.years')} AS npv_eur
 FROM a JOIN costs c USING (scenario_id)"""
 
 RECOVERY_INVESTMENT_SQL = f"""WITH k AS ({CONGESTION_FIRST_DISPATCH_SQL}),
@@ -193,7 +197,7 @@ costs AS (
   FROM h2_scenarios)
 SELECT t.site_id, t.scenario_id, t.lost_mwh, t.recovered_mwh, t.h2_kg, t.uplift_eur,
        CASE WHEN t.h2_kg <> 0 THEN (c.capex_eur * c.crf + c.opex_eur + t.forgone_eur) / t.h2_kg END AS lcoh_eur_kg,
-       {_PRESENT_VALUE.format(yearly='t.uplift_eur')} AS npv_eur
+       {PRESENT_VALUE_SQL.format(yearly='t.uplift_eur')} AS npv_eur
 FROM t JOIN costs c USING (scenario_id)"""
 
 ELECTROLYZER_SIZING_SQL = f"""WITH {HOURLY_SQL}, x AS (
@@ -214,6 +218,6 @@ costs AS (
   FROM t JOIN h2_scenarios s USING (scenario_id)),
 n AS (
   SELECT c.site_id, c.scenario_id, c.size_pct, c.size_mw, c.yearly_h2_kg, c.yearly_uplift_eur,
-         {_PRESENT_VALUE.format(yearly='c.yearly_uplift_eur')} AS npv_eur
+         {PRESENT_VALUE_SQL.format(yearly='c.yearly_uplift_eur')} AS npv_eur
   FROM costs c)
 SELECT *, row_number() OVER (PARTITION BY site_id, scenario_id ORDER BY npv_eur DESC, size_pct) = 1 AS is_best FROM n"""
