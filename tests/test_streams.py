@@ -99,6 +99,14 @@ def test_stream_hourly_power_restart(spark):
     assert (2, _h(100)) in rows and (1, _h(120)) in rows
 
 
+def test_farms_are_broadcast_to_the_hours(spark):
+    """Never the hours to the farms, even where Spark takes the hours for the smaller side, as in a batch without input."""
+    sites = spark.range(100_000).selectExpr("id AS site_id", "100D AS capacity_mw")
+    feed = spark.read.schema(WIND_OBS).parquet(_write_feed(spark, FEED))
+    plan = S.hourly_power(feed, sites)._jdf.queryExecution().sparkPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 @pytest.mark.parametrize("job,sql", [(ST.upsert_wind_deliveries, ST.UPSERT_WIND_DELIVERIES_SQL),
                                      (ST.stream_wind_upsert, ST.STREAM_WIND_UPSERT_SQL),
                                      (ST.stream_hourly_power, ST.STREAM_HOURLY_POWER_SQL),
