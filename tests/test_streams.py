@@ -107,6 +107,16 @@ def test_farms_are_broadcast_to_the_hours(spark):
     assert "BuildRight" in plan and "BuildLeft" not in plan
 
 
+def test_closed_days_are_compared_only_near_the_open_ones(spark):
+    """The days read back to find the open ones start where the feed is read again, not at its first day."""
+    feed, work = _write_feed(spark, FEED), tempfile.mkdtemp(prefix="run-")
+    sites = spark.createDataFrame([(1, 100.0), (2, 50.0)], "site_id long, capacity_mw double")
+    days = S.stream_daily_energy(spark, feed, sites, f"{work}/o", f"{work}/c")
+    plan = days._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert ">= 2024-03-0" in [line for line in plan if "Filter" in line][-1]
+    assert {(r.site_id, r.day.day) for r in days.collect()} == {(1, 1), (2, 1), (2, 5), (1, 6)}
+
+
 @pytest.mark.parametrize("job,sql", [(ST.upsert_wind_deliveries, ST.UPSERT_WIND_DELIVERIES_SQL),
                                      (ST.stream_wind_upsert, ST.STREAM_WIND_UPSERT_SQL),
                                      (ST.stream_hourly_power, ST.STREAM_HOURLY_POWER_SQL),
