@@ -145,7 +145,7 @@ def ledger_from_blocks(blocks: DataFrame, params: DataFrame, keys: list[str],
     fold, replay = _ledger_udfs()
     inflows = F.transform("rows", lambda r: r["inflow_kg"])
     triples = blocks.select(*keys, "block", "_start", "_cap",
-                            fold(inflows, F.col("_demand"), F.col("_cap")).alias("_triple"))
+                            fold(inflows, F.col("_demand"), F.col("_cap")).alias("_triple")).repartition(*keys)
     opened = blocks.join(_openings(triples, keys).hint("shuffle_hash"), [*keys, "block"])
     walked = opened.select(*keys, "rows", replay(inflows, F.col("_demand"), F.col("_cap"),
                                                  F.col("_open")).alias("_w"))
@@ -242,8 +242,9 @@ def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[floa
     openings come from the triples as in the ledger, and no block is replayed.
 
     The walk is a vectorized Pandas UDF over Arrow batches of block arrays
-    (all sizes at once); the block arrays are built by one shuffle, and only
-    small per-size summaries are shuffled after that.
+    (all sizes at once); the block arrays are built by one shuffle.  After that,
+    one row per block with the summaries of all sizes is shuffled, once: by key,
+    so that they are taken apart and composed where they are.
     """
     return unmet_from_blocks(block_arrays(flows, keys, block_hours), params, capacities, keys, param_key)
 
@@ -257,7 +258,7 @@ def unmet_from_blocks(blocks: DataFrame, params: DataFrame, capacities: list[flo
     caps_kg = [float(c) * 1000.0 for c in capacities]
     summarize = _summary_udf(caps_kg)
     summ = blocks.select(*keys, "block", "_fill", F.size("rows").alias("_n"), summarize(
-        F.transform("rows", lambda r: r["inflow_kg"]), F.col("_demand")).alias("_s"))
+        F.transform("rows", lambda r: r["inflow_kg"]), F.col("_demand")).alias("_s")).repartition(*keys)
     per_size = F.transform(F.sequence(F.lit(0), F.lit(len(caps_kg) - 1)), lambda i: F.struct(
         F.array(*[F.lit(float(c)) for c in capacities])[i].alias("capacity_t"),
         F.array(*[F.lit(c) for c in caps_kg])[i].alias("_cap"),

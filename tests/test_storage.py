@@ -20,6 +20,14 @@ def _params(spark):
                                  "scenario_id long, cap_kg double, demand_kg_h double, start_kg double")
 
 
+def test_tank_sizes_are_not_shuffled_one_by_one(spark):
+    """A sweep over many sizes moves one row per block, not one per block and size."""
+    sweep = S.unmet_by_capacity(_flows(spark, [0, 900, 2000]), _params(spark), [10.0, 20.0, 30.0],
+                                ["site_id", "scenario_id"], ["scenario_id"])
+    dealt = [x for x in sweep._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert dealt and not [x for x in dealt if "capacity_t" in x]
+
+
 @pytest.mark.parametrize("block_hours", [1, 2, 24])
 def test_worked_example(spark, block_hours):
     led = S.bounded_ledger(_flows(spark, [0, 900, 2000, 700, 0, 0]), _params(spark),
