@@ -278,3 +278,17 @@ def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert len(list((tmp_path / "days" / "day=1").glob("*.parquet"))) > 2
+
+
+def test_one_task_writes_a_top_folder_whole(spark, tmp_path):
+    """A folder with many folders below is moved in one step when it comes from one task."""
+    from gustline.sources.sinks import write_parquet
+    rows = spark.range(0, 240).selectExpr("id % 4 AS site_id", "id % 12 AS month", "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_parquet(rows, str(tmp_path / "hours"), partition_by=["site_id", "month"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for site in range(4):
+        files = list((tmp_path / "hours" / f"site_id={site}").glob("month=*/part-*.parquet"))
+        assert len(files) == 3 and len({f.name[:10] for f in files}) == 1
