@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from compare import close
 from gustline.operators import classifier as K
@@ -72,3 +73,12 @@ def test_predictions_and_laws(spark, sf001):
 def test_study_rows(spark, sf001):
     rows = {r.label: r for r in CL.store_classifier_study(spark, sf001).collect()}
     assert set(rows) == {"0", "1", "all"} and rows["all"].f1 >= 0.95
+
+
+@pytest.mark.parametrize("job", [CL.classification_report, CL.classifier_coefficients])
+def test_labels_are_computed_once(spark, sf001, monkeypatch, job):
+    """Balance, split and training read labels from files instead of deriving them from the feeds each time."""
+    seen, fit = [], CL.fit_and_predict
+    monkeypatch.setattr(CL, "fit_and_predict", lambda s, labels, path: seen.append(labels) or fit(s, labels, path))
+    assert job(spark, sf001).count() > 0
+    assert all("/labels/" in f for f in seen[0].inputFiles())
