@@ -8,30 +8,35 @@ changes all later levels.  But one step ``x -> clamp(x + d, 0, cap)`` composed
 with another is again of the form ``x -> clamp(x + a, lo, hi)``, so the ledger
 is a prefix scan over such triples:
 
-1. rows are grouped per key into time blocks (a UTC day by default) and each
-   block is folded into its triple ``(a, lo, hi)``;
+1. a key's rows are cut into blocks (24 hours by default) and each block is
+   folded into its triple ``(a, lo, hi)``;
 2. a block's opening level is the key's start level pushed through the
-   triples of the earlier blocks: block triples are composed into group
-   triples (about a month each), a per-key window over the few group triples
-   gives group openings, and each group pushes its opening through its blocks;
-3. blocks are replayed from their opening levels, in parallel.
-
-Steps 1 and 3 walk a block's hours in order; they run as vectorized Pandas
-UDFs over Arrow batches of block arrays, stepping all blocks of a batch (and
-all tank sizes of a sweep) at once.  Step 2 is Spark work over small triples.
-The same block arrays serve any number of tank capacities, and no step holds
-more than one block's rows, or one key's group triples, in one place.
+   triples of the earlier blocks;
+3. blocks are replayed from their opening levels, all at once.
+
+The ledger needs each key's hours in one partition, in time order, and streams
+them through these steps batch by batch: a key has one row an hour at most, so
+none outgrows a task, and only its last level is carried on.
+
+The sweep over many tank sizes needs totals only.  It gathers rows into blocks
+per key and UTC day and walks each block once, for all sizes; the openings are
+Spark work over the small triples, composed into group triples of about a month
+each, so that no step holds more than one block's rows, or one key's group
+triples, in one place.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gustline.operators.dims import checked_broadcast
 
@@ -101,24 +106,6 @@ def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLO
         f"'out', concat(s.out, array(named_struct('block', m.block, '_open', s.x{out_fields}))))).out")))
 
 
-def _ledger_udfs():
-    """The ledger's two block walks as Pandas UDFs: clamp triples, and the replay."""
-
-    @F.pandas_udf("a double, lo double, hi double")
-    def triples(inflows: pd.Series, demand: pd.Series, cap: pd.Series) -> pd.DataFrame:
-        c = cap.to_numpy(dtype=float)
-        a, lo, hi, _, _ = block_summaries(list(inflows), demand.to_numpy(dtype=float), c[:, None])
-        return pd.DataFrame({"a": a, "lo": lo[:, 0], "hi": hi[:, 0]})
-
-    @F.pandas_udf("level array<double>, unmet array<double>, overflow array<double>")
-    def replay(inflows: pd.Series, demand: pd.Series, cap: pd.Series, opening: pd.Series) -> pd.DataFrame:
-        level, unmet, overflow = block_replay(list(inflows), demand.to_numpy(dtype=float),
-                                              cap.to_numpy(dtype=float), opening.to_numpy(dtype=float))
-        return pd.DataFrame({"level": level, "unmet": unmet, "overflow": overflow})
-
-    return triples, replay
-
-
 def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_key: list[str],
                    block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Hour-by-hour ledger per key.
@@ -127,33 +114,79 @@ def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_k
     ``inflow_kg`` not NULL.
     ``params``: ``param_key, cap_kg, demand_kg_h, start_kg``.
     Returns ``keys, ts, inflow_kg, storage_level_kg, unmet_demand_kg, overflow_kg``.
+    """
+    return ledger_in_order(in_time_order(flows, keys), params, keys, param_key, keys, block_hours)
+
+
+def in_time_order(rows: DataFrame, keys: list[str], values: tuple[str, ...] = ()) -> DataFrame:
+    """The rows with a time and all keys, numbered per key by time, then by ``values``, in ``hour_number``.
+
+    The window leaves each key's rows in one partition and in this order, which joins with broadcast tables keep.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("ts", *values))
+    return rows.na.drop(subset=[*keys, "ts"]).withColumn("hour_number", number)
+
+
+def ledger_in_order(flows: DataFrame, params: DataFrame, keys: list[str], param_key: list[str],
+                    dealt_by: list[str], block_hours: int = BLOCK_HOURS) -> DataFrame:
+    """The hourly ledger (see ``bounded_ledger``) of flows that ``in_time_order`` numbered per ``dealt_by``.
 
-    Blocks are folded into clamp triples and replayed from their openings by
-    vectorized Pandas UDFs over Arrow batches of block arrays; the openings
-    are plain Spark work over the small triples.
+    Rows of several keys may alternate.  They stream through the walk in Arrow
+    batches; from batch to batch only each key's last level is kept.
     """
-    return ledger_from_blocks(block_arrays(flows, keys, block_hours), params, keys, param_key)
-
-
-def ledger_from_blocks(blocks: DataFrame, params: DataFrame, keys: list[str],
-                       param_key: list[str]) -> DataFrame:
-    """The hourly ledger from block arrays made by ``block_arrays`` (see ``bounded_ledger``)."""
-    blocks = blocks.join(
-        checked_broadcast(params.select(*param_key, F.col("cap_kg").alias("_cap"),
-                                  F.col("demand_kg_h").alias("_demand"),
-                                  F.col("start_kg").alias("_start"))), param_key)
-    fold, replay = _ledger_udfs()
-    inflows = F.transform("rows", lambda r: r["inflow_kg"])
-    triples = blocks.select(*keys, "block", "_start", "_cap",
-                            fold(inflows, F.col("_demand"), F.col("_cap")).alias("_triple")).repartition(*keys)
-    opened = blocks.join(_openings(triples, keys).hint("shuffle_hash"), [*keys, "block"])
-    walked = opened.select(*keys, "rows", replay(inflows, F.col("_demand"), F.col("_cap"),
-                                                 F.col("_open")).alias("_w"))
-    return walked.select(*keys, F.inline(F.transform("rows", lambda r, i: F.struct(
-        r["ts"].alias("ts"), r["inflow_kg"].alias("inflow_kg"),
-        F.col("_w.level")[i].alias("storage_level_kg"),
-        F.col("_w.unmet")[i].alias("unmet_demand_kg"),
-        F.col("_w.overflow")[i].alias("overflow_kg")))))
+    rows = flows.join(checked_broadcast(params.select(*param_key, "cap_kg", "demand_kg_h", "start_kg")), param_key)
+    rows = rows.select(*keys, "ts", F.col("inflow_kg").cast("double").alias("inflow_kg"), "hour_number", "cap_kg", "demand_kg_h", "start_kg")
+    # Costs nothing where the rows still are in order; where a join has changed it, this restores it.
+    rows = rows.sortWithinPartitions(*dealt_by, "ts")
+    added = ["storage_level_kg", "unmet_demand_kg", "overflow_kg"]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels: dict[tuple, float] = {}
+        for batch in batches:
+            if batch.num_rows:
+                kept = batch.select([*keys, "ts", "inflow_kg"])
+                found = walk_batch(batch, keys, levels, block_hours)
+                yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, found)], [*kept.schema.names, *added])
+
+    schema = StructType([*rows.select(*keys, "ts", "inflow_kg").schema, *(StructField(c, DoubleType()) for c in added)])
+    return rows.mapInArrow(walk, schema)
+
+
+def walk_batch(batch: pa.RecordBatch, keys: list[str], levels: dict[tuple, float], block_hours: int) -> np.ndarray:
+    """Level, unmet demand and overflow of each row; ``levels`` holds the last level per key and is brought up to date."""
+    owner = np.zeros(batch.num_rows, np.int64)
+    for k in keys:
+        codes = batch.column(k).dictionary_encode()
+        owner = np.unique(owner * len(codes.dictionary) + codes.indices.to_numpy(), return_inverse=True)[1]
+    order = np.lexsort((batch.column("hour_number").to_numpy(), owner))
+    sizes = np.bincount(owner)
+    starts = np.cumsum(sizes) - sizes
+    names = list(zip(*(batch.column(k).take(pa.array(order[starts])).to_pylist() for k in keys)))
+    inflow, cap, demand, start = (batch.column(c).to_numpy(zero_copy_only=False)[order]
+                                  for c in ("inflow_kg", "cap_kg", "demand_kg_h", "start_kg"))
+    level = np.array([levels.get(name, first) for name, first in zip(names, start[starts])])
+
+    # Each key's rows are cut into blocks, which are the rows of a matrix.
+    place = np.arange(len(order)) - np.repeat(starts, sizes)
+    blocks = -(-sizes // block_hours)
+    first_block = np.cumsum(blocks) - blocks
+    cell = np.repeat(first_block, sizes) + place // block_hours, place % block_hours
+    flow, present = np.zeros((blocks.sum(), min(block_hours, sizes.max()))), np.zeros((blocks.sum(), min(block_hours, sizes.max())), bool)
+    flow[cell], present[cell] = inflow, True
+    demand, cap = np.repeat(demand[starts], blocks), np.repeat(cap[starts], blocks)
+    a, lo, hi, _, _ = summaries(flow, present, demand, cap[:, None])
+    opening = np.zeros(len(flow))
+    for step in range(blocks.max()):
+        live = np.flatnonzero(blocks > step)
+        at = first_block[live] + step
+        opening[at] = level[live]
+        level[live] = np.minimum(np.maximum(level[live] + a[at], lo[at, 0]), hi[at, 0])
+    walked = replay(flow, present, demand, cap, opening)
+    out = np.empty((3, len(order)))
+    out[:, order] = walked[:, cell[0], cell[1]]
+    last = walked[0, cell[0][starts + sizes - 1], cell[1][starts + sizes - 1]]
+    levels.update(zip(names, last.tolist()))
+    return out
 
 
 def _padded(inflows: list) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +209,12 @@ def block_summaries(inflows: list, demand: np.ndarray, caps_kg: np.ndarray):
     The walk runs hour by hour over all blocks and capacities of the batch at
     once.  Returns ``a`` (per block) and ``lo, hi, u0, ucap`` (blocks x sizes).
     """
-    x, present = _padded(inflows)
-    n = len(inflows)
+    return summaries(*_padded(inflows), demand, caps_kg)
+
+
+def summaries(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: np.ndarray):
+    """``block_summaries`` of a matrix with one block per row and the mask of its hours."""
+    n = len(x)
     cap = np.broadcast_to(np.atleast_2d(caps_kg), (n, np.atleast_2d(caps_kg).shape[1]))
     dem = demand[:, None]
     lo, hi = np.zeros(cap.shape), cap.copy()
@@ -194,23 +231,17 @@ def block_summaries(inflows: list, demand: np.ndarray, caps_kg: np.ndarray):
     return a, lo, hi, u0, ucap
 
 
-def block_replay(inflows: list, demand: np.ndarray, caps_kg: np.ndarray, opening: np.ndarray):
-    """Hour-by-hour level, unmet demand and overflow of each block from its opening level.
-
-    Returns three lists with one array per block, as long as its inflows.
-    """
-    x, present = _padded(inflows)
+def replay(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: np.ndarray, opening: np.ndarray) -> np.ndarray:
+    """Level, unmet demand and overflow (3 x blocks x hours) of each block from its opening level."""
     level = opening.astype(float).copy()
     out = np.zeros((3,) + x.shape)
     for j in range(x.shape[1]):
-        on = present[:, j]
         net = level + x[:, j] - demand
-        level = np.where(on, np.minimum(np.maximum(net, 0.0), caps_kg), level)
+        level = np.where(present[:, j], np.minimum(np.maximum(net, 0.0), caps_kg), level)
         out[0, :, j] = level
         out[1, :, j] = np.maximum(-net, 0.0)
         out[2, :, j] = np.maximum(net - caps_kg, 0.0)
-    lens = present.sum(axis=1)
-    return [[out[k, i, :lens[i]] for i in range(len(inflows))] for k in range(3)]
+    return out
 
 
 def _summary_udf(caps_kg: list[float]):

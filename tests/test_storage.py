@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, close
 from gustline.operators import storage as S
@@ -41,6 +43,30 @@ def test_worked_example(spark, block_hours):
     assert close(rel.reliability_8760_pct, 99.990215, rel=1e-6)
 
 
+def test_levels_go_on_from_batch_to_batch(spark):
+    """Two tanks whose rows alternate, in batches that end within a day."""
+    rows = _flows(spark, [0, 900, 2000, 700, 0, 0]).withColumn("hour_number", F.row_number().over(Window.orderBy("ts")))
+    rows = rows.drop("scenario_id").crossJoin(spark.createDataFrame([(1,), (2,)], "scenario_id long"))
+    params = _params(spark).union(spark.createDataFrame([(2, 1000.0, 0.0, 0.0)], "a long, b double, c double, d double"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        led = S.ledger_in_order(rows, params, ["site_id", "scenario_id"], ["scenario_id"], ["site_id"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    levels = {k: [r.storage_level_kg for r in sorted(led, key=lambda r: r.ts) if r.scenario_id == k] for k in (1, 2)}
+    assert levels == {1: [0, 200, 1000, 1000, 300, 0], 2: [0, 900, 1000, 1000, 1000, 1000]}
+
+
+@pytest.mark.parametrize("job", [ST.supply_reliability])
+def test_hours_are_dealt_once_for_all_scenarios(spark, sf001, job):
+    """Hours are shuffled and sorted before scenarios multiply them, and the walk keeps that order."""
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    walk, expanded = (next(i for i, x in enumerate(plan) if name in x) for name in ("MapInArrow", "BroadcastNestedLoopJoin"))
+    assert walk < expanded and not [x for x in plan[walk:expanded] if "Exchange" in x or "Sort" in x]
+    below = next(x for x in plan[expanded:] if "Sort" in x or "Window" in x)
+    assert "Window" in below and "site_id" in below
+
+
 def test_block_size_does_not_change_levels(spark):
     import random
     rnd = random.Random(7)
