@@ -57,7 +57,7 @@ def test_levels_go_on_from_batch_to_batch(spark):
     assert levels == {1: [0, 200, 1000, 1000, 300, 0], 2: [0, 900, 1000, 1000, 1000, 1000]}
 
 
-@pytest.mark.parametrize("job", [ST.supply_reliability, ST.storage_monthly_summary])
+@pytest.mark.parametrize("job", [ST.supply_reliability, ST.storage_monthly_summary, ST.storage_balance])
 def test_hours_are_dealt_once_for_all_scenarios(spark, sf001, job):
     """Hours are shuffled and sorted before scenarios multiply them, and the walk keeps that order."""
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
