@@ -14,15 +14,10 @@ is a prefix scan over such triples:
    triples of the earlier blocks;
 3. blocks are replayed from their opening levels, all at once.
 
-The ledger needs each key's hours in one partition, in time order, and streams
-them through these steps batch by batch: a key has one row an hour at most, so
-none outgrows a task, and only its last level is carried on.
-
-The sweep over many tank sizes needs totals only.  It gathers rows into blocks
-per key and UTC day and walks each block once, for all sizes; the openings are
-Spark work over the small triples, composed into group triples of about a month
-each, so that no step holds more than one block's rows, or one key's group
-triples, in one place.
+Each key's hours must lie in one partition, in time order.  They stream through
+these steps batch by batch: a key has one row an hour at most, so none outgrows
+a task, and only its last level is carried on.  A sweep over many tank sizes
+needs totals only: it takes step 1 for all sizes at once and no replay.
 """
 
 from __future__ import annotations
@@ -31,12 +26,11 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from gustline.operators.dims import checked_broadcast
 
@@ -59,53 +53,6 @@ def block_arrays(flows: DataFrame, keys: list[str], block_hours: int = BLOCK_HOU
         F.array_sort(F.collect_list(F.struct("ts", *values))).alias("rows"))
 
 
-# Compose triple t, then triple m (SQL fragment): the result is again a triple.
-_COMPOSE = ("named_struct('a', {t}.a + {m}.a, "
-            "'lo', least(greatest({t}.lo + {m}.a, {m}.lo), {m}.hi), "
-            "'hi', least(greatest({t}.hi + {m}.a, {m}.lo), {m}.hi))")
-# Push level x through triple t.
-_APPLY = "least(greatest({x} + {t}.a, {t}.lo), {t}.hi)"
-GROUP_BLOCKS = 32
-
-
-def _openings(triples: DataFrame, keys: list[str], group_blocks: int = GROUP_BLOCKS,
-              carry: dict[str, str] | None = None) -> DataFrame:
-    """Opening level of every block: ``keys, block, _open`` (and the ``carry`` columns).
-
-    ``triples`` holds ``keys, block, _start, _cap, _triple`` (no row arrays),
-    plus the ``carry`` columns (name to SQL type), which are passed through
-    per block.
-    Block triples are composed into group triples (``group_blocks`` blocks
-    each); group openings come from a per-key window over the few group
-    triples, and block openings from pushing a group's opening through its own
-    blocks.  Per key the work is linear in the number of blocks and quadratic
-    only in the number of groups.
-    """
-    carry = carry or {}
-    out_type = ", ".join(["block: BIGINT", "_open: DOUBLE", *[f"{c}: {t}" for c, t in carry.items()]])
-    out_fields = "".join(f", '{c}', m.{c}" for c in carry)
-    members = (triples
-               .withColumn("_group", F.floor(F.col("block") / group_blocks))
-               .groupBy(*keys, "_group")
-               .agg(F.array_sort(F.collect_list(F.struct(F.col("block"), F.col("_triple").alias("t"),
-                                                          *[F.col(c) for c in carry])))
-                    .alias("_members"),
-                    F.first("_start").alias("_start"), F.first("_cap").alias("_cap")))
-    groups = members.withColumn("_gtriple", F.expr(
-        "aggregate(_members, named_struct('a', 0D, 'lo', 0D, 'hi', _cap), "
-        f"(acc, m) -> {_COMPOSE.format(t='acc', m='m.t')})"))
-    earlier = Window.partitionBy(*keys).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn(
-        "_prev", F.array_sort(F.collect_list(F.struct("_group", "_gtriple")).over(earlier)))
-    groups = groups.withColumn("_gopen", F.expr(
-        f"aggregate(_prev, _start, (x, p) -> {_APPLY.format(x='x', t='p._gtriple')})"))
-    return groups.select(*keys, F.inline(F.expr(
-        "aggregate(_members, named_struct('x', _gopen, "
-        f"'out', CAST(array() AS ARRAY<STRUCT<{out_type}>>)), "
-        f"(s, m) -> named_struct('x', {_APPLY.format(x='s.x', t='m.t')}, "
-        f"'out', concat(s.out, array(named_struct('block', m.block, '_open', s.x{out_fields}))))).out")))
-
-
 def bounded_ledger(flows: DataFrame, params: DataFrame, keys: list[str], param_key: list[str],
                    block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Hour-by-hour ledger per key.
@@ -152,68 +99,65 @@ def ledger_in_order(flows: DataFrame, params: DataFrame, keys: list[str], param_
     return rows.mapInArrow(walk, schema)
 
 
+class KeyedBlocks:
+    """The rows of a batch by key and in order, each key's flows cut into blocks, which are the rows of a matrix."""
+
+    def __init__(self, batch: pa.RecordBatch, keys: list[str], block_hours: int) -> None:
+        owner = np.zeros(batch.num_rows, np.int64)
+        for k in keys:
+            codes = batch.column(k).dictionary_encode()
+            owner = np.unique(owner * len(codes.dictionary) + codes.indices.to_numpy(), return_inverse=True)[1]
+        self.batch, self.order = batch, np.lexsort((batch.column("hour_number").to_numpy(), owner))
+        self.sizes = np.bincount(owner)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        first = pa.array(self.order[self.starts])
+        self.names = list(zip(*(batch.column(k).take(first).to_pylist() for k in keys)))
+        place = np.arange(len(self.order)) - np.repeat(self.starts, self.sizes)
+        self.blocks = -(-self.sizes // block_hours)
+        self.first_block = np.cumsum(self.blocks) - self.blocks
+        self.cell = np.repeat(self.first_block, self.sizes) + place // block_hours, place % block_hours
+        shape = self.blocks.sum(), min(block_hours, self.sizes.max())
+        self.flow, self.present = np.zeros(shape), np.zeros(shape, bool)
+        self.flow[self.cell] = batch.column("inflow_kg").to_numpy(zero_copy_only=False)[self.order]
+        self.present[self.cell] = True
+
+    def per_key(self, column: str) -> np.ndarray:
+        """A column that is the same in all rows of a key."""
+        return self.batch.column(column).to_numpy(zero_copy_only=False)[self.order[self.starts]]
+
+    def steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys that have a first, second, ... block, and the rows of these blocks in the matrix."""
+        for step in range(self.blocks.max()):
+            live = np.flatnonzero(self.blocks > step)
+            yield live, self.first_block[live] + step
+
+
 def walk_batch(batch: pa.RecordBatch, keys: list[str], levels: dict[tuple, float], block_hours: int) -> np.ndarray:
     """Level, unmet demand and overflow of each row; ``levels`` holds the last level per key and is brought up to date."""
-    owner = np.zeros(batch.num_rows, np.int64)
-    for k in keys:
-        codes = batch.column(k).dictionary_encode()
-        owner = np.unique(owner * len(codes.dictionary) + codes.indices.to_numpy(), return_inverse=True)[1]
-    order = np.lexsort((batch.column("hour_number").to_numpy(), owner))
-    sizes = np.bincount(owner)
-    starts = np.cumsum(sizes) - sizes
-    names = list(zip(*(batch.column(k).take(pa.array(order[starts])).to_pylist() for k in keys)))
-    inflow, cap, demand, start = (batch.column(c).to_numpy(zero_copy_only=False)[order]
-                                  for c in ("inflow_kg", "cap_kg", "demand_kg_h", "start_kg"))
-    level = np.array([levels.get(name, first) for name, first in zip(names, start[starts])])
-
-    # Each key's rows are cut into blocks, which are the rows of a matrix.
-    place = np.arange(len(order)) - np.repeat(starts, sizes)
-    blocks = -(-sizes // block_hours)
-    first_block = np.cumsum(blocks) - blocks
-    cell = np.repeat(first_block, sizes) + place // block_hours, place % block_hours
-    flow, present = np.zeros((blocks.sum(), min(block_hours, sizes.max()))), np.zeros((blocks.sum(), min(block_hours, sizes.max())), bool)
-    flow[cell], present[cell] = inflow, True
-    demand, cap = np.repeat(demand[starts], blocks), np.repeat(cap[starts], blocks)
-    a, lo, hi, _, _ = summaries(flow, present, demand, cap[:, None])
-    opening = np.zeros(len(flow))
-    for step in range(blocks.max()):
-        live = np.flatnonzero(blocks > step)
-        at = first_block[live] + step
+    b = KeyedBlocks(batch, keys, block_hours)
+    level = np.array([levels.get(name, start) for name, start in zip(b.names, b.per_key("start_kg"))])
+    demand, cap = np.repeat(b.per_key("demand_kg_h"), b.blocks), np.repeat(b.per_key("cap_kg"), b.blocks)
+    a, lo, hi, _, _ = block_summaries(b.flow, b.present, demand, cap[:, None])
+    opening = np.zeros(len(b.flow))
+    for live, at in b.steps():
         opening[at] = level[live]
         level[live] = np.minimum(np.maximum(level[live] + a[at], lo[at, 0]), hi[at, 0])
-    walked = replay(flow, present, demand, cap, opening)
-    out = np.empty((3, len(order)))
-    out[:, order] = walked[:, cell[0], cell[1]]
-    last = walked[0, cell[0][starts + sizes - 1], cell[1][starts + sizes - 1]]
-    levels.update(zip(names, last.tolist()))
+    walked = block_replay(b.flow, b.present, demand, cap, opening)[:, b.cell[0], b.cell[1]]
+    levels.update(zip(b.names, walked[0, b.starts + b.sizes - 1].tolist()))
+    out = np.empty(walked.shape)
+    out[:, b.order] = walked
     return out
 
 
-def _padded(inflows: list) -> tuple[np.ndarray, np.ndarray]:
-    """Ragged per-block inflow arrays as a zero-padded matrix and its mask of present hours."""
-    n = len(inflows)
-    lens = np.fromiter((len(x) for x in inflows), dtype=np.int64, count=n)
-    width = int(lens.max()) if n else 0
-    x = np.zeros((n, width))
-    for i, row in enumerate(inflows):
-        x[i, :lens[i]] = row
-    return x, np.arange(width)[None, :] < lens[:, None]
-
-
-def block_summaries(inflows: list, demand: np.ndarray, caps_kg: np.ndarray):
+def block_summaries(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: np.ndarray):
     """Per block and tank capacity: the clamp triple and the unmet demand from empty and full.
 
-    ``inflows``: one array of hourly inflows (kg, time order) per block;
+    ``x``: hourly inflows (kg, time order), one block per row; ``present``: which hours exist;
     ``demand``: kg/h per block; ``caps_kg``: capacities, shape ``(m,)`` for
     the same sizes in every block or ``(blocks, 1)`` for one size per block.
     The walk runs hour by hour over all blocks and capacities of the batch at
     once.  Returns ``a`` (per block) and ``lo, hi, u0, ucap`` (blocks x sizes).
     """
-    return summaries(*_padded(inflows), demand, caps_kg)
-
-
-def summaries(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: np.ndarray):
-    """``block_summaries`` of a matrix with one block per row and the mask of its hours."""
     n = len(x)
     cap = np.broadcast_to(np.atleast_2d(caps_kg), (n, np.atleast_2d(caps_kg).shape[1]))
     dem = demand[:, None]
@@ -231,7 +175,7 @@ def summaries(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: n
     return a, lo, hi, u0, ucap
 
 
-def replay(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: np.ndarray, opening: np.ndarray) -> np.ndarray:
+def block_replay(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: np.ndarray, opening: np.ndarray) -> np.ndarray:
     """Level, unmet demand and overflow (3 x blocks x hours) of each block from its opening level."""
     level = opening.astype(float).copy()
     out = np.zeros((3,) + x.shape)
@@ -244,17 +188,6 @@ def replay(x: np.ndarray, present: np.ndarray, demand: np.ndarray, caps_kg: np.n
     return out
 
 
-def _summary_udf(caps_kg: list[float]):
-    caps = np.asarray(caps_kg, dtype=float)
-
-    @F.pandas_udf("a double, lo array<double>, hi array<double>, u0 array<double>, ucap array<double>")
-    def summarize(inflows: pd.Series, demand: pd.Series) -> pd.DataFrame:
-        a, lo, hi, u0, ucap = block_summaries(list(inflows), demand.to_numpy(dtype=float), caps)
-        return pd.DataFrame({"a": a, "lo": list(lo), "hi": list(hi), "u0": list(u0), "ucap": list(ucap)})
-
-    return summarize
-
-
 def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[float],
                       keys: list[str], param_key: list[str],
                       block_hours: int = BLOCK_HOURS) -> DataFrame:
@@ -272,37 +205,48 @@ def unmet_by_capacity(flows: DataFrame, params: DataFrame, capacities: list[floa
     rows gives, for every size, its clamp triple, ``U0`` and ``Ucap``; the
     openings come from the triples as in the ledger, and no block is replayed.
 
-    The walk is a vectorized Pandas UDF over Arrow batches of block arrays
-    (all sizes at once); the block arrays are built by one shuffle.  After that,
-    one row per block with the summaries of all sizes is shuffled, once: by key,
-    so that they are taken apart and composed where they are.
+    Levels of all sizes are carried on together, so nothing is shuffled per size.
     """
-    return unmet_from_blocks(block_arrays(flows, keys, block_hours), params, capacities, keys, param_key)
+    return unmet_in_order(in_time_order(flows, keys), params, capacities, keys, param_key, keys, block_hours)
 
 
-def unmet_from_blocks(blocks: DataFrame, params: DataFrame, capacities: list[float],
-                      keys: list[str], param_key: list[str]) -> DataFrame:
-    """The sizing sweep from block arrays made by ``block_arrays`` (see ``unmet_by_capacity``)."""
+def unmet_in_order(flows: DataFrame, params: DataFrame, capacities: list[float], keys: list[str], param_key: list[str],
+                   dealt_by: list[str], block_hours: int = BLOCK_HOURS) -> DataFrame:
+    """The sweep of ``unmet_by_capacity`` over flows that ``in_time_order`` numbered per ``dealt_by``."""
     fill = F.col("fill_frac") if "fill_frac" in params.columns else F.lit(0.5)
-    blocks = blocks.join(checked_broadcast(params.select(
-        *param_key, F.col("demand_kg_h").alias("_demand"), fill.alias("_fill"))), param_key)
-    caps_kg = [float(c) * 1000.0 for c in capacities]
-    summarize = _summary_udf(caps_kg)
-    summ = blocks.select(*keys, "block", "_fill", F.size("rows").alias("_n"), summarize(
-        F.transform("rows", lambda r: r["inflow_kg"]), F.col("_demand")).alias("_s")).repartition(*keys)
-    per_size = F.transform(F.sequence(F.lit(0), F.lit(len(caps_kg) - 1)), lambda i: F.struct(
-        F.array(*[F.lit(float(c)) for c in capacities])[i].alias("capacity_t"),
-        F.array(*[F.lit(c) for c in caps_kg])[i].alias("_cap"),
-        F.struct(F.col("_s.a").alias("a"), F.col("_s.lo")[i].alias("lo"),
-                 F.col("_s.hi")[i].alias("hi")).alias("_triple"),
-        F.col("_s.u0")[i].alias("_u0"), F.col("_s.ucap")[i].alias("_ucap")))
-    skeys = [*keys, "capacity_t"]
-    triples = (summ.select(*keys, "block", "_n", "_fill", F.inline(per_size))
-               .withColumn("_start", F.col("_cap") * F.col("_fill")))
-    opened = _openings(triples, skeys, carry={"_n": "INT", "_u0": "DOUBLE", "_ucap": "DOUBLE"})
-    unmet = F.greatest(F.col("_u0") - F.col("_open"), F.col("_ucap"))
-    return opened.groupBy(*skeys).agg(F.sum(unmet).alias("unmet_kg"),
-                                      F.sum("_n").cast("long").alias("hours"))
+    rows = flows.join(checked_broadcast(params.select(*param_key, "demand_kg_h", fill.alias("fill_frac"))), param_key)
+    rows = rows.select(*keys, "ts", F.col("inflow_kg").cast("double").alias("inflow_kg"), "hour_number", "demand_kg_h", "fill_frac")
+    rows = rows.sortWithinPartitions(*dealt_by, "ts")
+    caps_kg = np.array(capacities, float) * 1000.0
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, tuple[np.ndarray, np.ndarray, int]] = {}
+        for batch in batches:
+            if batch.num_rows:
+                sweep_batch(batch, keys, totals, caps_kg, block_hours)
+        if totals:
+            names = [pa.array(np.repeat(np.array(k), len(caps_kg)), batch.schema.field(c).type) for c, k in zip(keys, zip(*totals))]
+            unmet, hours = np.concatenate([t[1] for t in totals.values()]), np.repeat([t[2] for t in totals.values()], len(caps_kg))
+            found = [np.tile(caps_kg / 1000.0, len(totals)), unmet, hours]
+            yield pa.RecordBatch.from_arrays([*names, *map(pa.array, found)], [*keys, "capacity_t", "unmet_kg", "hours"])
+
+    schema = StructType([*rows.select(*keys).schema, StructField("capacity_t", DoubleType()), StructField("unmet_kg", DoubleType()),
+                         StructField("hours", LongType())])
+    return rows.mapInArrow(sweep, schema)
+
+
+def sweep_batch(batch: pa.RecordBatch, keys: list[str], totals: dict[tuple, tuple[np.ndarray, np.ndarray, int]],
+                caps_kg: np.ndarray, block_hours: int) -> None:
+    """Brings ``totals`` up to date: per key the levels and the unmet demand of all tank sizes, and the hours so far."""
+    b = KeyedBlocks(batch, keys, block_hours)
+    before = [totals.get(name, (fill * caps_kg, np.zeros(len(caps_kg)), 0)) for name, fill in zip(b.names, b.per_key("fill_frac"))]
+    level, unmet = (np.array([t[i] for t in before]) for i in (0, 1))
+    a, lo, hi, u0, ucap = block_summaries(b.flow, b.present, np.repeat(b.per_key("demand_kg_h"), b.blocks), caps_kg)
+    for live, at in b.steps():
+        unmet[live] += np.maximum(u0[at] - level[live], ucap[at])
+        level[live] = np.minimum(np.maximum(level[live] + a[at, None], lo[at]), hi[at])
+    hours = [t[2] + int(n) for t, n in zip(before, b.sizes)]
+    totals.update(zip(b.names, zip(level, unmet, hours)))
 
 
 def reliability(ledger: DataFrame, keys: list[str], demand: DataFrame, param_key: list[str],

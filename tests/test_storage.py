@@ -30,6 +30,12 @@ def test_tank_sizes_are_not_shuffled_one_by_one(spark):
     assert dealt and not [x for x in dealt if "capacity_t" in x]
 
 
+def test_sweep_deals_hours_once(spark):
+    """Openings and totals of all sizes need no shuffle beyond the one that puts hours in order."""
+    sweep = S.unmet_by_capacity(_flows(spark, [0, 900, 2000]), _params(spark), [10.0, 20.0], ["site_id", "scenario_id"], ["scenario_id"])
+    assert sweep._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("block_hours", [1, 2, 24])
 def test_worked_example(spark, block_hours):
     led = S.bounded_ledger(_flows(spark, [0, 900, 2000, 700, 0, 0]), _params(spark),
