@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BooleanType, DoubleType
 
 from gustline.llm.components import connected_components, stored
 from gustline.llm.texts import slices, table
@@ -244,6 +244,27 @@ def comparison_cells(placed: DataFrame) -> DataFrame:
     return dealt.select("node", "component", F.explode(cells).alias("cell"))
 
 
+def likely_in(nodes: DataFrame) -> Column:
+    """Condition on ``node`` that holds for all given nodes and for few others.
+
+    Rows that fail it need not be shuffled to meet the given nodes.  Each node marks one bit among 16 to 32 per node, so
+    the marks take 2 to 4 bytes a node.
+    """
+    places = 1 << max(16 * nodes.count(), 1024).bit_length()
+    place = F.col("node").bitwiseAND(F.lit(places - 1))
+    marks = np.zeros(places // 8, np.uint8)
+    for batch in nodes.select(place.cast("int" if places <= 2**31 else "long").alias("place")).distinct().toArrow().to_batches():
+        at = batch.column("place").to_numpy()
+        np.bitwise_or.at(marks, at >> 3, (1 << (at & 7)).astype(np.uint8))
+
+    @F.arrow_udf(BooleanType())
+    def marked(found: pa.Array) -> pa.Array:
+        at = found.to_numpy(zero_copy_only=False)
+        return pa.array(marks[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return marked(F.coalesce(place, F.lit(0)))
+
+
 def near_links(signed: DataFrame, folder: str, limit: float = SIMILARITY) -> DataFrame:
     """(node, component) of all texts linked by a similarity of at least ``limit``.
 
@@ -255,7 +276,8 @@ def near_links(signed: DataFrame, folder: str, limit: float = SIMILARITY) -> Dat
     buckets = signed.select("node", F.explode("bands").alias("band"))
     crowded = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").select("band")
     buckets = stored(buckets.join(crowded, "band"), f"{folder}/buckets")
-    texts = signed.join(buckets.select("node").distinct(), "node", "left_semi").select("node", F.length("shingles").alias("size"), "shingles")
+    candidates = buckets.select("node").distinct()
+    texts = signed.where(likely_in(candidates)).join(candidates, "node", "left_semi").select("node", F.length("shingles").alias("size"), "shingles")
     texts = stored(texts, f"{folder}/shingles")
     nodes, texts = texts.select("node", "size"), texts.select("node", "shingles")
     parts, links = nodes.withColumn("component", F.col("node")), None
@@ -336,7 +358,9 @@ def without_duplicates(documents: DataFrame) -> DataFrame:
     rows = with_node(documents.select("doc_id", "text", F.struct(*documents.columns).alias("document")))
     members = stored(class_members(rows.select("doc_id", "text", "node")), new_run_dir(documents.sparkSession, "members"))
     first = F.col("chosen") & F.col("doc_id").eqNullSafe(F.col("class_id"))
-    kept = rows.join(members, "node", "left").where(F.col("chosen").isNull() | (first & (F.col("repeats") == 1))).select("document.*")
+    known = rows.withColumn("likely", likely_in(members))
+    kept = known.where("likely").join(members, "node", "left").where(F.col("chosen").isNull() | (first & (F.col("repeats") == 1)))
+    kept = known.where("NOT likely").select("document.*").union(kept.select("document.*"))
     repeated = members.where("chosen and repeats > 1")
     if repeated.isEmpty():
         return kept
