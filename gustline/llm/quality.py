@@ -69,15 +69,24 @@ def quality_score(model: BoostedTrees, text: Column) -> Column:
     return text_column(lambda: score, "double")(text)
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One row (labelled_id, label) per labelled id of (doc_id, label); the largest of several labels counts."""
+    return labels.toDF("labelled_id", "label").dropna().groupBy("labelled_id").agg(F.max("label").alias("label"))
+
+
+def picked_labels(rate: float) -> Column:
+    """Whether a labelled id belongs to a share of all, by its hash, so the same ones at any corpus size."""
+    return F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < rate * 1_000_000
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
     """(text, label) of about ``most_rows`` labelled documents.
 
     ``labels`` holds (doc_id, label).  Rows are picked by a hash of the id, the same at any corpus size.  The
     picked ids are bounded, so they are broadcast and the documents are not shuffled.
     """
-    known = labels.toDF("labelled_id", "label").dropna().groupBy("labelled_id").agg(F.max("label").alias("label"))
-    rate = most_rows / max(known.count(), 1)
-    picked = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < rate * 1_000_000)
+    known = known_labels(labels)
+    picked = known.where(picked_labels(most_rows / max(known.count(), 1)))
     texts = documents.select(F.col("doc_id").alias("labelled_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), "labelled_id").select("text", "label")
 

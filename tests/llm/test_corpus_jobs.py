@@ -91,6 +91,21 @@ def test_held_out_toxicity(spark):
     assert precision > 0.95 and recall > 0.9
 
 
+def test_toxicity_is_learned_from_all_documents(spark):
+    """A toxic word that stands only in documents outside the first network's share is known all the same."""
+    plain = "the river runs past old mills and fields where people walk on quiet evenings".split()
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 300 / 6000 * 1_000_000
+    toxic = F.col("doc_id") % 4 == 0
+    # Made-up texts: "grobnik" and "varluk" stand for insults.
+    word = F.when(~toxic, "garden").when(first, "grobnik").otherwise("varluk")
+    words = F.shuffle(F.array(*map(F.lit, plain)), F.lit(3))
+    rows = spark.range(6000).select(F.col("id").alias("doc_id")).select("doc_id", F.concat_ws(" ", words, word).alias("text"), toxic.cast("int").alias("toxic"))
+    model = toxicity.learn_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), 300)
+    texts = spark.createDataFrame([(w, " ".join([*plain, w])) for w in ("garden", "varluk")], "word string, text string")
+    scores = dict(map(tuple, texts.select("word", toxicity.toxicity_score(model, F.col("text"))).collect()))
+    assert scores["garden"] < toxicity.CUTOFF <= scores["varluk"]
+
+
 def test_held_out_languages(spark):
     truth = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "lang").dropna().distinct()
     rows = language.document_languages(spark, folder("sf0.01")).where("held_out").join(truth, "doc_id")
