@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.llm.minhash import likely_in
 from gustline.llm.quality import known_labels, picked_labels
 from gustline.llm.texts import fold, slices, table, text_column
 
@@ -38,6 +39,8 @@ LANGUAGE_BINS = 64
 LANGUAGE_GROUPS = 8
 MOST_CACHED = 300_000
 BATCH = 32
+#: Labelled documents that one task learns from; each task returns a share as large as the words it has seen.
+TASK_ROWS = 4000
 #: Margins are counted in steps of 0.01 from -30 to 30.
 MARGIN_STEPS = 100
 MOST_MARGIN = 30
@@ -381,6 +384,16 @@ def learn_from_all(start: Training, counts: np.ndarray, labelled: DataFrame, tox
     return model
 
 
+def with_labels(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """(text, label) of the texts (labelled_id, text) that have a label in ``known``.
+
+    Only texts that may have one are shuffled, and none are sorted: labels are the small side of each partition.
+    """
+    node = F.xxhash64("labelled_id").alias("node")
+    likely = texts.select("*", node).where(likely_in(known.select(node))).drop("node")
+    return likely.join(known.hint("shuffle_hash"), "labelled_id").select("text", "label")
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, first_rows: int = 8000) -> TextConvolution:
     """The network fitted on all labelled documents.
 
@@ -402,8 +415,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, first_rows: int = 80
     start, counts = train_convolution(index.rows, np.concatenate(found), np.concatenate(bounds), y)
     if rows <= first_rows:
         return start.model
-    # Labels are the small side of each partition, so texts are dealt once and never sorted.
-    others = texts.where(~first).join(known.where(~first).hint("shuffle_hash"), "labelled_id").select("text", "label")
+    others = with_labels(texts.where(~first), known.where(~first)).coalesce(-(-(rows - first_rows) // TASK_ROWS))
     return learn_from_all(start, counts, others, toxic_share)
 
 
@@ -419,7 +431,13 @@ def toxicity_score(model: TextConvolution, text: Column) -> Column:
                 index, embedded = WordIndex(), embedded[:0]
             numbers, bounds = index.numbers([t or "" for t in texts])
             embedded = np.concatenate([embedded, model.embed(index.rows[len(embedded) :])])
-            return pa.array(model.probability(embedded[numbers], index.rows[numbers, -1], bounds), pa.float64())
+            scores = [np.zeros(0)]
+            # A few texts at a time, so that the responses of all filters stay in the processor's cache.
+            for at in range(0, len(texts), BATCH):
+                edges = bounds[at : at + BATCH + 1]
+                own = numbers[edges[0] : edges[-1]]
+                scores.append(model.probability(embedded[own], index.rows[own, -1], edges - edges[0]))
+            return pa.array(np.concatenate(scores), pa.float64())
 
         return score
 

@@ -106,6 +106,17 @@ def test_toxicity_is_learned_from_all_documents(spark):
     assert scores["garden"] < toxicity.CUTOFF <= scores["varluk"]
 
 
+def test_texts_without_label_are_not_shuffled(spark):
+    """Before labels are joined, a filter leaves out nearly all texts that have none."""
+    texts = spark.range(20_000).select(F.col("id").alias("labelled_id"), F.col("id").cast("string").alias("text"))
+    known = texts.where("labelled_id % 100 = 0").select("labelled_id", F.lit(1).alias("label"))
+    found = toxicity.with_labels(texts, known)
+    assert sorted(int(r.text) for r in found.collect()) == list(range(0, 20_000, 100))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = next(i for i, x in enumerate(plan) if "Exchange hashpartitioning" in x)
+    assert "ArrowEvalPython" in "".join(plan[dealt : dealt + 5])
+
+
 def test_held_out_languages(spark):
     truth = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "lang").dropna().distinct()
     rows = language.document_languages(spark, folder("sf0.01")).where("held_out").join(truth, "doc_id")
